@@ -1,0 +1,12 @@
+"""Column helpers over the HTML extractors, for tools and joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+
+from parley.functions.html import html_text_col
+
+
+def page_text(html: Column) -> Column:
+    """All text of an HTML page (null for null html)."""
+    return html_text_col(html)
