@@ -71,3 +71,43 @@ def fetch_error_summary(spark: SparkSession, base: str) -> DataFrame:
                .otherwise(F.concat(F.lit("http_"), F.col("status").cast("string"))))
     return (pf.groupBy(url_host("url").alias("host"), outcome.alias("outcome"))
             .agg(F.count(F.lit(1)).alias("n"), F.max("fetched_at").alias("last_seen")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+DAILY_USAGE_SQL = """
+SELECT CAST(created_at AS DATE) AS day, count(*) AS n_exchanges,
+       count(DISTINCT sender) AS n_senders,
+       count(*) FILTER (WHERE response IS NULL) AS n_unanswered,
+       avg(length(response)) AS avg_response_chars
+FROM exchanges WHERE created_at IS NOT NULL GROUP BY 1
+"""
+SENDER_SESSIONS_SQL = """
+WITH firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY message_sid ORDER BY received_at, delivery_id) AS rn
+    FROM inbound_messages WHERE message_sid IS NOT NULL) WHERE rn = 1
+  UNION ALL
+  SELECT *, 1 FROM inbound_messages WHERE message_sid IS NULL),
+msgs AS (
+  SELECT string_split(from_addr, 'whatsapp:')[-1] AS sender, received_at, delivery_id
+  FROM firsts WHERE from_addr IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN lag(received_at) OVER w IS NULL
+                   OR received_at - lag(received_at) OVER w > INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS starts
+  FROM msgs WINDOW w AS (PARTITION BY sender ORDER BY received_at, delivery_id)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY sender ORDER BY received_at, delivery_id
+                              ROWS UNBOUNDED PRECEDING) AS session_no FROM marked)
+SELECT sender, min(received_at) AS session_start, max(received_at) AS session_end,
+       count(*) AS n_messages
+FROM numbered GROUP BY sender, session_no
+"""
+FETCH_OUTCOMES_SQL = """
+SELECT CASE WHEN strpos(url, '://') > 0
+            THEN lower(regexp_extract(url, '^.*?://([^/?#:]*)', 1)) END AS host,
+       CASE WHEN status IS NULL THEN 'no_response' WHEN status = 200 THEN 'ok'
+            ELSE 'http_' || status::VARCHAR END AS outcome,
+       count(*) AS n, max(fetched_at) AS last_seen
+FROM page_fetches GROUP BY 1, 2
+"""

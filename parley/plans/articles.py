@@ -159,3 +159,49 @@ def article_digest(spark: SparkSession, base: str, model: ModelFactory | None =
                                   .cast("long"))
     digested = complete(numbered, "_prompt", model, out_col="summary")
     return digested.select("summary_id", "day", "dependencies", "n_articles", "summary")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_FEED_RECORDS_SQL = """
+feed AS (
+  SELECT article_id, CASE WHEN trim(url) = '' THEN NULL ELSE trim(url) END AS url, email,
+         created_at, last_update
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY article_id
+          ORDER BY last_update DESC NULLS LAST, created_at DESC NULLS LAST,
+                   url ASC NULLS LAST, email ASC NULLS LAST) AS rn
+        FROM article_feed WHERE article_id IS NOT NULL) WHERE rn = 1),
+pending AS (
+  SELECT f.* FROM feed f LEFT JOIN processed_articles p ON f.article_id = p.article_id
+  WHERE p.article_id IS NULL OR p.reprocess)
+"""
+CURRENT_FEED_SQL = "WITH " + _FEED_RECORDS_SQL + \
+    "SELECT article_id, url, email, created_at, last_update FROM feed"
+PENDING_ARTICLES_SQL = "WITH " + _FEED_RECORDS_SQL + \
+    "SELECT article_id, url, last_update FROM pending"
+PENDING_FETCHES_SQL = "WITH " + _FEED_RECORDS_SQL + """,
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+                   PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+                 FROM page_fetches WHERE method = 'http') WHERE rn = 1)
+SELECT u.url, l.fetch_id, l.status, l.html,
+       CASE WHEN l.fetch_id IS NULL THEN 'not fetched' ELSE l.error END AS error
+FROM (SELECT DISTINCT url FROM pending WHERE url IS NOT NULL) u LEFT JOIN latest l
+  ON u.url = l.url
+"""
+STALE_ARTICLES_SQL = "WITH " + _FEED_RECORDS_SQL + """
+SELECT p.article_id, p.created_at AS stored_at, f.last_update
+FROM processed_articles p JOIN feed f ON p.article_id = f.article_id
+WHERE NOT p.reprocess AND f.last_update > p.created_at
+"""
+INDEX_CHANGES_SQL = """
+WITH docs AS (SELECT doc_id FROM doc_files WHERE path LIKE '%.md'),
+chunks AS (SELECT doc_id, count(*) AS n_chunks FROM chunk_index GROUP BY doc_id)
+SELECT d.doc_id, 'add' AS action, 0::BIGINT AS n_chunks FROM docs d
+WHERE d.doc_id NOT IN (SELECT doc_id FROM chunks)
+UNION ALL
+SELECT c.doc_id, 'remove', c.n_chunks FROM chunks c WHERE c.doc_id NOT IN (SELECT doc_id FROM docs)
+"""
+SKIPPED_URLS_SQL = """
+SELECT article_id, url, coalesce(url = '', true) AS skipped FROM article_feed
+"""

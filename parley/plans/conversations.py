@@ -267,3 +267,124 @@ def history_changes(stored: DataFrame, answered: DataFrame) -> DataFrame:
     j = per_sender.join(stored.select("sender", F.col("history").alias("_old")), "sender", "left")
     return j.select("sender", F.concat(F.coalesce("_old", H.empty_history()), added)
                     .alias("history"), utc_wall_time("_last").alias("updated_at"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_VALID_SQL = """
+dup AS (SELECT delivery_id FROM inbound_messages GROUP BY delivery_id HAVING count(*) > 1),
+checked AS (
+  SELECT m.*, list_filter([
+      CASE WHEN sms_message IS NULL THEN 'sms_message' END,
+      CASE WHEN num_media IS NULL THEN 'num_media' END,
+      CASE WHEN sms_sid IS NULL THEN 'sms_sid' END,
+      CASE WHEN sms_status IS NULL THEN 'sms_status' END,
+      CASE WHEN body IS NULL THEN 'body' END,
+      CASE WHEN to_addr IS NULL THEN 'to_addr' END,
+      CASE WHEN num_segments IS NULL THEN 'num_segments' END,
+      CASE WHEN message_sid IS NULL THEN 'message_sid' END,
+      CASE WHEN account_sid IS NULL THEN 'account_sid' END,
+      CASE WHEN from_addr IS NULL THEN 'from_addr' END,
+      CASE WHEN api_version IS NULL THEN 'api_version' END,
+      CASE WHEN m.delivery_id IN (SELECT delivery_id FROM dup) THEN 'duplicate_delivery_id' END],
+      lambda x: x IS NOT NULL) AS violations
+  FROM inbound_messages m),
+valid AS (SELECT *, string_split(from_addr, 'whatsapp:')[-1] AS sender FROM checked
+          WHERE len(violations) = 0)
+"""
+
+DELIVERY_VIOLATIONS_SQL = "WITH " + _VALID_SQL + """
+SELECT delivery_id, len(violations) = 0 AS valid, violations FROM checked
+"""
+BARE_SENDERS_SQL = """
+SELECT delivery_id, string_split(from_addr, 'whatsapp:')[-1] AS sender,
+       'whatsapp:' || string_split(from_addr, 'whatsapp:')[-1] AS reply_to
+FROM inbound_messages
+"""
+FIRST_DELIVERIES_SQL = """
+SELECT delivery_id, message_sid, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY message_sid ORDER BY received_at, delivery_id) AS rn
+  FROM inbound_messages WHERE message_sid IS NOT NULL) WHERE rn = 1
+UNION ALL
+SELECT delivery_id, message_sid, received_at FROM inbound_messages WHERE message_sid IS NULL
+"""
+NEXT_EXCHANGE_IDS_SQL = "WITH " + _VALID_SQL + """
+SELECT delivery_id,
+       (SELECT coalesce(max(id), 0) FROM exchanges)
+         + row_number() OVER (ORDER BY received_at, delivery_id) AS id
+FROM valid
+"""
+STORED_HISTORY_PER_DELIVERY_SQL = "WITH " + _VALID_SQL + """
+SELECT v.delivery_id, v.sender,
+       coalesce(h.history, []::STRUCT(role VARCHAR, content VARCHAR)[]) AS history,
+       len(coalesce(h.history, []::STRUCT(role VARCHAR, content VARCHAR)[]))::INTEGER AS n_turns
+FROM valid v LEFT JOIN chats_history h ON v.sender = h.sender
+"""
+REBUILT_HISTORIES_SQL = """
+WITH turns AS (
+  SELECT sender, created_at, id, 0 AS seq, 'user' AS role, message AS content
+  FROM exchanges WHERE response IS NOT NULL AND sender IS NOT NULL
+  UNION ALL
+  SELECT sender, created_at, id, 1, 'assistant', response
+  FROM exchanges WHERE response IS NOT NULL AND sender IS NOT NULL),
+hist AS (
+  SELECT sender, list({'role': role, 'content': content} ORDER BY created_at, id, seq) AS history
+  FROM turns GROUP BY sender)
+SELECT s.sender, coalesce(h.history, []::STRUCT(role VARCHAR, content VARCHAR)[]) AS history,
+       s.updated_at
+FROM (SELECT sender, max(created_at) AS updated_at FROM exchanges WHERE sender IS NOT NULL
+      GROUP BY sender) s LEFT JOIN hist h ON s.sender = h.sender
+"""
+EARLIER_TURNS_SQL = """
+WITH ex AS (SELECT * FROM exchanges WHERE sender IS NOT NULL),
+w AS (
+  SELECT id, sender,
+         list(CASE WHEN response IS NOT NULL THEN {'m': message, 'r': response} END)
+           OVER (PARTITION BY sender ORDER BY created_at, id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
+  FROM ex)
+SELECT id, sender,
+       coalesce(flatten(list_transform(list_filter(pe, lambda x: x IS NOT NULL),
+                        lambda x: [{'role': 'user', 'content': x.m},
+                              {'role': 'assistant', 'content': x.r}])),
+                []::STRUCT(role VARCHAR, content VARCHAR)[]) AS prior
+FROM w
+"""
+USER_REPLY_PAIRS_SQL = """
+WITH t AS (SELECT * FROM conversations WHERE turn IS NOT NULL),
+nxt AS (
+  SELECT u.conv_id, u.turn, u.text AS message,
+         (SELECT min(t2.turn) FROM t t2 WHERE t2.conv_id = u.conv_id AND t2.turn > u.turn) AS nt
+  FROM t u WHERE u.role = 'user')
+SELECT n.conv_id, n.turn, n.message,
+       (SELECT min(a.text) FROM t a WHERE a.conv_id = n.conv_id AND a.turn = n.nt
+          AND a.role = 'assistant') AS response
+FROM nxt n
+"""
+TURN_LOG_SQL = """
+SELECT id, 0 AS seq, sender, 'user' AS role, message AS content, created_at FROM exchanges
+UNION ALL
+SELECT id, 1, sender, 'assistant', response, created_at FROM exchanges
+"""
+NEWEST_VECTOR_PER_TEXT_SQL = """
+SELECT model, text, vec_id, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY model, text ORDER BY created_at DESC, vec_id) AS rn
+  FROM embedding_cache WHERE embedding IS NOT NULL) WHERE rn = 1
+"""
+HISTORY_AUDIT_SQL = "WITH rebuilt AS (" + REBUILT_HISTORIES_SQL.strip() + """),
+stored AS (SELECT * FROM chats_history WHERE sender IS NOT NULL)
+SELECT coalesce(s.sender, r.sender) AS sender,
+       CASE WHEN s.sender IS NULL THEN 'missing' WHEN r.sender IS NULL THEN 'orphan'
+            WHEN s.history IS NOT DISTINCT FROM r.history THEN 'match' ELSE 'differs' END
+         AS status,
+       CASE WHEN s.sender IS NOT NULL THEN len(s.history) END::INTEGER AS stored_turns,
+       CASE WHEN r.sender IS NOT NULL THEN len(r.history) END::INTEGER AS rebuilt_turns
+FROM stored s FULL OUTER JOIN rebuilt r ON s.sender = r.sender
+"""
+HISTORIES_OF_DAY_SQL = """
+SELECT h.sender, len(h.history)::INTEGER AS n_turns, h.updated_at FROM chats_history h
+WHERE h.sender IN (
+  SELECT string_split(from_addr, 'whatsapp:')[-1] FROM inbound_messages
+  WHERE CAST(received_at AT TIME ZONE 'UTC' AS DATE) = DATE '2026-03-01'
+    AND from_addr IS NOT NULL)
+"""
+QUESTION_LENGTHS_SQL = "SELECT question_id, length(text)::INTEGER AS n_chars FROM rag_questions"

@@ -203,3 +203,93 @@ def embed_text(spark: SparkSession, base: str, encoder: EncoderFactory | None =
     todo = needed.join(cached, "text", "left_anti")
     return embed_column(todo, "text", encoder).select(
         "text", F.lit(encoder.name).alias("model"), "embedding")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the
+# plain brute-force statements of what the jobs above return, used by tests.
+_QUESTION_VECTORS_SQL = """
+vec AS (
+  SELECT text, embedding FROM (
+    SELECT text, embedding, row_number() OVER (
+      PARTITION BY text ORDER BY created_at DESC, vec_id) AS rn
+    FROM embedding_cache WHERE model = 'enc-v2' AND embedding IS NOT NULL) WHERE rn = 1),
+q AS (
+  SELECT r.question_id, CASE WHEN r.k BETWEEN 1 AND 20 THEN r.k ELSE 3 END AS k,
+         v.embedding AS qv
+  FROM rag_questions r JOIN vec v ON r.text = v.text),
+c AS (SELECT chunk_id, embedding AS cv FROM chunk_index WHERE embedding IS NOT NULL),
+d AS (
+  SELECT q.question_id, q.k, c.chunk_id,
+         list_sum(list_transform(range(1, len(q.qv) + 1),
+                  lambda i: (q.qv[i]::DOUBLE - c.cv[i]::DOUBLE) * (q.qv[i]::DOUBLE - c.cv[i]::DOUBLE)))
+           AS distance
+  FROM q, c),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY distance, chunk_id) AS rank
+  FROM d),
+hits AS (SELECT question_id, rank::INTEGER AS rank, chunk_id, distance FROM ranked
+         WHERE rank <= k)
+"""
+
+NEAREST_CHUNKS_SQL = "WITH " + _QUESTION_VECTORS_SQL + "SELECT * FROM hits"
+
+NEAREST_CHUNKS_FIRST_QUESTION_SQL = "WITH " + _QUESTION_VECTORS_SQL.replace(
+    "FROM rag_questions r JOIN vec v ON r.text = v.text)",
+    "FROM rag_questions r JOIN vec v ON r.text = v.text ORDER BY r.question_id LIMIT 1)").replace(
+    "CASE WHEN r.k BETWEEN 1 AND 20 THEN r.k ELSE 3 END AS k", "3 AS k") + \
+    "SELECT rank, chunk_id, distance FROM hits"
+
+QUESTION_CONTEXTS_SQL = "WITH " + _QUESTION_VECTORS_SQL + """
+SELECT h.question_id, string_agg(c.text, chr(10) || chr(10) ORDER BY h.rank) AS context
+FROM hits h JOIN chunk_index c ON h.chunk_id = c.chunk_id GROUP BY h.question_id
+"""
+
+ANSWER_PROMPTS_SQL = "WITH " + _QUESTION_VECTORS_SQL + """,
+ctx AS (
+  SELECT h.question_id, string_agg(c.text, chr(10) || chr(10) ORDER BY h.rank) AS context
+  FROM hits h JOIN chunk_index c ON h.chunk_id = c.chunk_id GROUP BY h.question_id)
+SELECT ctx.question_id,
+       'Answer from these passages.' || chr(10) || chr(10) || ctx.context || chr(10) || chr(10)
+       || 'Question: ' || r.text AS prompt
+FROM ctx JOIN rag_questions r ON ctx.question_id = r.question_id
+"""
+
+CHUNK_LINKS_SQL = """
+SELECT chunk_id, 'https://docs.example.org/' || replace(substr(source, 10), '.md', '') AS url
+FROM chunk_index
+"""
+
+SESSION_EARLIER_QUESTIONS_SQL = """
+SELECT question_id, session_id,
+       coalesce(list(text) OVER (PARTITION BY session_id ORDER BY asked_at, question_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                []::VARCHAR[]) AS earlier
+FROM rag_questions
+"""
+
+BM25_TOP3_SQL = r"""
+WITH doc_tokens AS (
+  SELECT doc_id, list_transform(regexp_extract_all(text, '[\p{L}\p{Nd}]+'), lambda t: lower(t)) AS toks
+  FROM doc_files),
+stats AS (SELECT count(*)::DOUBLE AS n, avg(len(toks))::DOUBLE AS avgdl FROM doc_tokens),
+postings AS (
+  SELECT doc_id, term, count(*) AS tf FROM (
+    SELECT doc_id, unnest(toks) AS term FROM doc_tokens) GROUP BY doc_id, term),
+dfs AS (SELECT term, count(*) AS df FROM postings GROUP BY term),
+qterms AS (
+  SELECT DISTINCT question_id, term FROM (
+    SELECT question_id,
+           unnest(list_transform(regexp_extract_all(text, '[\p{L}\p{Nd}]+'), lambda t: lower(t))) AS term
+    FROM rag_questions WHERE text IS NOT NULL)),
+scored AS (
+  SELECT q.question_id, p.doc_id,
+         sum(ln(1 + (s.n - d.df + 0.5) / (d.df + 0.5)) * p.tf * 2.2
+             / (p.tf + 1.2 * (1 - 0.75 + 0.75 * len(dt.toks) / s.avgdl))) AS score
+  FROM qterms q JOIN postings p ON q.term = p.term JOIN dfs d ON d.term = q.term
+  JOIN doc_tokens dt ON dt.doc_id = p.doc_id, stats s
+  GROUP BY q.question_id, p.doc_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, doc_id) AS rank
+  FROM scored WHERE score > 0)
+SELECT question_id, rank::INTEGER AS rank, doc_id, score FROM ranked WHERE rank <= 3
+"""

@@ -59,3 +59,13 @@ def sql_step(spark: SparkSession, base: str, transform=lambda d: d) -> DataFrame
     out = new_work_path(spark, "step-daily_exchanges")
     log = new_work_path(spark, "step-runs")
     return S.sql_step(spark, "daily_exchanges", DAILY_EXCHANGES, out, log, transform)
+
+
+# Reference SQL (DuckDB): the same statements with their values written in.
+PRIORITY_TOTALS_SQL = PRIORITY_TOTALS.replace(
+    "o_orderstatus = ?", "o_orderstatus = 'F'").replace(
+    "o_orderdate >= ?", "o_orderdate >= TIMESTAMP '1995-01-01 00:00:00'")
+SEGMENT_CUSTOMERS_SQL = SEGMENT_CUSTOMERS.replace(":segment", "'BUILDING'").replace(
+    ":min_balance", "0")
+TOP_BALANCES_SQL = TOP_BALANCES + " LIMIT 10"
+DAILY_EXCHANGES_SQL = DAILY_EXCHANGES
