@@ -9,7 +9,7 @@ from parley.functions.text import bare_sender, utc_date
 from parley.plans.conversations import first_deliveries
 from parley.sources.tables import read_table
 
-SESSION_GAP = "30 minutes 1 microsecond"  # a gap of exactly 30 minutes continues a session
+SESSION_GAP = "30 minutes"  # windows that touch merge: a gap of exactly 30 minutes continues
 
 
 def daily_usage(spark: SparkSession, base: str) -> DataFrame:
