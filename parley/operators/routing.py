@@ -27,7 +27,6 @@ from parley.operators.vectors import COSINE, top_k_neighbors, with_vectors
 
 TOP_UTTERANCES = 5
 MAX_BROADCAST_UTTERANCES = 100_000
-MAX_BROADCAST_ROUTES = 10_000
 TIME_PLACEHOLDER = "{time}"
 
 VOTE = T.StructType([T.StructField("route", T.StringType()),
@@ -42,11 +41,6 @@ def utterance_table(routes: DataFrame, vectors: DataFrame) -> DataFrame:
                         "text", vectors)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only when the table is proven small; else a plain join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 class RouteMatrix:
     """Utterance vectors in tie-break order (route name, utterance_no)."""
 
@@ -84,15 +78,6 @@ class RouteMatrix:
         return winner, sums[winner], best[winner]
 
 
-def load_route_matrix(utterances: DataFrame) -> RouteMatrix:
-    """Collect the utterance vectors after checking that they are few."""
-    n = utterances.count()
-    if n > MAX_BROADCAST_UTTERANCES:
-        raise ValueError(f"{n} utterances exceed the broadcast bound "
-                         f"{MAX_BROADCAST_UTTERANCES}; use classify_blocked")
-    return RouteMatrix(utterances.select("route", "utterance_no", "embedding").toPandas())
-
-
 def vote_routes(messages: DataFrame, utterances: DataFrame, key: str = "delivery_id",
                 vec_col: str = "embedding", exclude_col: str | None = None) -> DataFrame:
     """Add ``vote_route``, ``vote_score`` and ``vote_best`` (before any threshold).
@@ -101,10 +86,12 @@ def vote_routes(messages: DataFrame, utterances: DataFrame, key: str = "delivery
     ``(route, utterance_no)`` struct column whose utterance is left out of
     that row's vote (leave-one-out evaluation).
     """
-    n = utterances.count()
-    if n > MAX_BROADCAST_UTTERANCES:
+    # One job both checks the size and, when small, fetches the utterances.
+    small = utterances.select("route", "utterance_no", "embedding") \
+        .limit(MAX_BROADCAST_UTTERANCES + 1).toPandas()
+    if len(small) > MAX_BROADCAST_UTTERANCES:
         return _vote_blocked(messages, utterances, key, vec_col)
-    matrix = RouteMatrix(utterances.select("route", "utterance_no", "embedding").toPandas())
+    matrix = RouteMatrix(small)
     shared = messages.sparkSession.sparkContext.broadcast(matrix)
     schema = T.StructType(messages.schema.fields + [
         T.StructField("vote_route", T.StringType()),
@@ -172,9 +159,13 @@ def apply_threshold(voted: DataFrame, threshold: float) -> DataFrame:
 
 
 def route_notes(routed: DataFrame, routes: DataFrame) -> DataFrame:
-    """Attach the stored route columns; unrouted rows keep null notes."""
+    """Attach the stored route columns; unrouted rows keep null notes.
+
+    No broadcast hint: Spark broadcasts the route table when its measured size
+    is under the broadcast threshold and shuffles otherwise.
+    """
     info = routes.select("route", "note", "admin_only", "refusal_note")
-    return routed.join(checked_broadcast(info, MAX_BROADCAST_ROUTES), "route", "left")
+    return routed.join(info, "route", "left")
 
 
 def authorized(sender: Column, admins: list[str]) -> Column:

@@ -49,16 +49,23 @@ HITS = T.StructType([
 ])
 
 
-def latest_vectors(cache: DataFrame, model: str = "enc-v2") -> DataFrame:
+def latest_vectors(cache: DataFrame, model: str = "enc-v2",
+                   texts: DataFrame | None = None) -> DataFrame:
     """``(text, embedding)``: the newest non-null vector of ``model`` per text.
 
     Texts are compared exactly.  Among several rows the latest ``created_at``
     wins, then the smallest ``vec_id``.  ``max_by`` aggregates partially
     before the shuffle, so a text cached many times costs one row per task.
+    When ``texts`` (one ``text`` column) is given, the cache is first cut to
+    those texts by a semi-join, so only the vectors actually needed are
+    shuffled and aggregated.
     """
     order = F.struct(F.col("created_at"), (-F.col("vec_id")).alias("neg_id"))
-    return (cache
-            .where((F.col("model") == F.lit(model)) & F.col("embedding").isNotNull())
+    rows = cache.where((F.col("model") == F.lit(model)) & F.col("embedding").isNotNull())
+    if texts is not None:
+        rows = rows.join(texts.select("text").where(F.col("text").isNotNull()), "text",
+                         "left_semi")
+    return (rows
             .groupBy("text")
             .agg(F.max_by(F.col("embedding"), order).alias("embedding")))
 
@@ -134,15 +141,16 @@ def top_k_neighbors(queries: DataFrame, candidates: DataFrame, k=3, *,
                  F.col(query_vec).alias("qvec"), _k_column(k).alias("k")))
     c = (candidates.where(F.col(cand_vec).isNotNull())
          .select(F.col(cand_id).cast("long").alias("cid"), F.col(cand_vec).alias("cvec")))
-    n_cand = c.count()
-    if n_cand <= broadcast_limit:
-        return _broadcast_top_k(q, c, metric)
-    return _blocked_top_k(q, c, metric, n_cand, query_block_rows, cand_block_rows)
+    # One job both checks the size and, when small, fetches the candidates.
+    small = c.limit(broadcast_limit + 1).toPandas()
+    if len(small) <= broadcast_limit:
+        return _broadcast_top_k(q, small, metric)
+    return _blocked_top_k(q, c, metric, c.count(), query_block_rows, cand_block_rows)
 
 
-def _broadcast_top_k(q: DataFrame, c: DataFrame, metric: str) -> DataFrame:
+def _broadcast_top_k(q: DataFrame, candidates: pd.DataFrame, metric: str) -> DataFrame:
     spark = q.sparkSession
-    pdf = c.toPandas().sort_values("cid", kind="stable")
+    pdf = candidates.sort_values("cid", kind="stable")
     cids = pdf["cid"].to_numpy(dtype=np.int64)
     cmat = to_matrix(pdf["cvec"].tolist())
     c_norms = norms(cmat) if metric == COSINE else None

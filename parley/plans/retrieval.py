@@ -22,8 +22,8 @@ RESTATE_TEMPLATE = ("Earlier questions of this chat:\n{earlier}\n\n"
 
 def question_vectors(spark: SparkSession, base: str, model: str = QUESTION_ENCODER) -> DataFrame:
     """Questions that have a cached vector, with their effective k."""
-    questions = read_table(spark, base, "rag_questions")
-    vectors = latest_vectors(read_table(spark, base, "embedding_cache"), model)
+    questions = read_table(spark, base, "rag_questions").select("question_id", "text", "k")
+    vectors = latest_vectors(read_table(spark, base, "embedding_cache"), model, texts=questions)
     return with_vectors(questions, "text", vectors).withColumn("k_eff", R.effective_k())
 
 
