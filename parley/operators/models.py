@@ -175,6 +175,17 @@ def first_choice_text(body: dict) -> str:
     return body["choices"][0]["message"]["content"]
 
 
+COMPLETION_BODY = T.StructType([T.StructField("choices", T.ArrayType(T.StructType([
+    T.StructField("message", T.StructType([T.StructField("role", T.StringType()),
+                                           T.StructField("content", T.StringType())]))])))])
+
+
+def first_choice_col(body_json) -> "F.Column":
+    """Text of the first choice of a completion body stored as JSON text."""
+    c = F.col(body_json) if isinstance(body_json, str) else body_json
+    return F.get(F.from_json(c, COMPLETION_BODY)["choices"], 0)["message"]["content"]
+
+
 def _post_json(url: str, payload: dict, key_env: str, timeout: float) -> dict:
     key = os.environ.get(key_env)
     if not key:

@@ -212,7 +212,7 @@ def approx_top_k_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 3
                            cand_id: str = "cid", cand_vec: str = "embedding",
                            n_lists: int | None = None, n_probe: int | None = None,
                            cand_block_rows: int = CANDIDATE_BLOCK_ROWS,
-                           seed: int = 7) -> DataFrame:
+                           seed: int = 7, max_iter: int = 8) -> DataFrame:
     """Approximate k nearest candidates by squared Euclidean distance.
 
     An inverted-file index: k-means (Spark ML) cuts the candidates into
@@ -239,7 +239,7 @@ def approx_top_k_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 3
     lists = min(lists, n_cand)
     probes = min(lists, n_probe or max(2, int(math.ceil(lists * 0.25))))
     features = c.select("cid", "cvec", array_to_vector("cvec").alias("features"))
-    model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="features",
+    model = KMeans(k=lists, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="list").fit(features)
     centres = np.vstack([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
     members = model.transform(features).select("cid", "cvec", F.col("list").cast("int"))
@@ -290,3 +290,27 @@ def approx_top_k_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 3
     exact = top_k_neighbors(short, c, k, query_id="qid", query_vec="qvec",
                             cand_id="cid", cand_vec="cvec")
     return approx.join(full, "qid", "left_semi").unionByName(exact)
+
+
+def append_to_cache(new_vectors: DataFrame, cache_path: str, created_at=None) -> DataFrame:
+    """Append ``(text, model, embedding)`` rows to the cache table at ``cache_path``.
+
+    New rows get ``vec_id`` values after the cache's largest and the given
+    (or current) time as ``created_at``; texts already cached for the same
+    model are skipped, so appending the same rows twice adds nothing.
+    Returns the appended rows.
+    """
+    spark = new_vectors.sparkSession
+    cache = spark.read.parquet(cache_path)
+    top = cache.agg(F.max("vec_id").alias("m")).first()["m"] or 0
+    fresh = new_vectors.join(cache.select("model", "text"), ["model", "text"], "left_anti")
+    stamp = F.lit(created_at).cast("timestamp_ntz") if created_at is not None else \
+        F.localtimestamp()
+    from parley.operators.records import assign_serial_ids
+    rows = assign_serial_ids(fresh, int(top), [F.col("model"), F.col("text")],
+                             F.xxhash64("model", "text") % 64, id_col="vec_id")
+    out = rows.select("vec_id", "model", "text", "embedding", stamp.alias("created_at"))
+    from parley.session import cut_lineage
+    out = cut_lineage(out)
+    out.write.mode("append").parquet(cache_path)
+    return out

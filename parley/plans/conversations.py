@@ -388,3 +388,13 @@ WHERE h.sender IN (
     AND from_addr IS NOT NULL)
 """
 QUESTION_LENGTHS_SQL = "SELECT question_id, length(text)::INTEGER AS n_chars FROM rag_questions"
+
+
+def deliver_outbox(spark: SparkSession, base: str, sender=None) -> DataFrame:
+    """Send every queued reply part of the exchange log; a status per part.
+
+    Without ``sender`` the parts go to a dry-run sender that accepts them
+    without sending, which exercises ordering, statuses and idempotence.
+    """
+    from parley.operators.outbox import DryRunSender, deliver
+    return deliver(write_outbox(spark, base), sender or DryRunSender())
