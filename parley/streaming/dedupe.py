@@ -38,30 +38,40 @@ def _carried_max(clock: BatchState, batch_id: int):
 
 def keep_first_within(candidates: DataFrame, seen: DataFrame, lateness_seconds: int) -> DataFrame:
     """Kept rows among ``candidates``: none of the same message id was kept
-    earlier (smaller delivery id) within the lateness.  Runs per message id
-    in delivery order; ``seen`` holds kept deliveries of earlier batches."""
+    earlier (smaller delivery id) within the lateness.  ``seen`` holds kept
+    deliveries of earlier batches.
+
+    Rows are hash-partitioned by message id and sorted by (message id,
+    delivery id) inside each task; one Arrow pass then scans each message's
+    rows in order, carrying the current message across batch edges.  No
+    per-message Python call and no group is ever held whole.
+    """
     rows = candidates.select("message_sid", "received_at", "delivery_id",
                              F.lit(False).alias("_old"))
     prior = seen.select("message_sid", "received_at", "delivery_id", F.lit(True).alias("_old"))
     window = pd.Timedelta(seconds=lateness_seconds)
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("delivery_id", kind="stable")
-        kept_times: list = []
-        keep = []
-        for ts, old in zip(pdf["received_at"], pdf["_old"]):
-            if old:
-                kept_times.append(ts)
-                keep.append(False)
-                continue
-            if any(abs(ts - k) <= window for k in kept_times):
-                keep.append(False)
-            else:
-                kept_times.append(ts)
-                keep.append(True)
-        return pdf[keep][["message_sid", "received_at", "delivery_id"]]
-
-    return rows.unionByName(prior).groupBy("message_sid").applyInPandas(scan, KEPT)
+    ordered = (rows.unionByName(prior).repartition("message_sid")
+               .sortWithinPartitions("message_sid", "delivery_id"))
+
+    def scan(batches):
+        current, kept_times = None, []
+        for pdf in batches:
+            keep = []
+            for sid, ts, old in zip(pdf["message_sid"], pdf["received_at"], pdf["_old"]):
+                if sid != current:
+                    current, kept_times = sid, []
+                if old:
+                    kept_times.append(ts)
+                    keep.append(False)
+                elif any(abs(ts - k) <= window for k in kept_times):
+                    keep.append(False)
+                else:
+                    kept_times.append(ts)
+                    keep.append(True)
+            mask = pd.Series(keep, index=pdf.index, dtype=bool)
+            yield pdf.loc[mask, ["message_sid", "received_at", "delivery_id"]]
+
+    return ordered.mapInPandas(scan, KEPT)
 
 
 def dedupe_batch(batch: DataFrame, batch_id: int, clock: BatchState, seen: BatchState,
@@ -74,7 +84,7 @@ def dedupe_batch(batch: DataFrame, batch_id: int, clock: BatchState, seen: Batch
     no_id = on_time.where(F.col("message_sid").isNull())
     prior = seen.before(batch_id)
     kept_ids = keep_first_within(on_time.where(F.col("message_sid").isNotNull()), prior,
-                                 lateness_seconds)
+                                 lateness_seconds).persist()
     kept = no_id.unionByName(kept_ids.select("delivery_id", "message_sid", "received_at"))
     write_batch_output(kept, sink, batch_id)
     new_max = batch.agg(F.max("received_at").alias("m")).first()["m"]
@@ -84,6 +94,7 @@ def dedupe_batch(batch: DataFrame, batch_id: int, clock: BatchState, seen: Batch
     recent = prior.unionByName(kept_ids.select(*SEEN.fieldNames())) \
         .where(F.col("received_at") >= horizon)
     seen.write(recent, batch_id)
+    kept_ids.unpersist()
 
 
 def stream_dedupe_deliveries(spark: SparkSession, base: str, work: str | None = None,
