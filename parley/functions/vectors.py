@@ -10,11 +10,11 @@ from __future__ import annotations
 import numpy as np
 
 
-def to_matrix(values, dim: int | None = None) -> np.ndarray:
-    """Stack a sequence of equal-length vectors into a float64 matrix."""
-    rows = [np.asarray(v, dtype=np.float64) for v in values]
+def to_matrix(values, dim: int | None = None, dtype=np.float64) -> np.ndarray:
+    """Stack a sequence of equal-length vectors into a matrix."""
+    rows = [np.asarray(v, dtype=dtype) for v in values]
     if not rows:
-        return np.zeros((0, dim or 0), dtype=np.float64)
+        return np.zeros((0, dim or 0), dtype=dtype)
     lengths = {len(r) for r in rows}
     if len(lengths) != 1 or (dim is not None and lengths != {dim}):
         raise ValueError(f"vectors of different dimensions: {sorted(lengths)}")
@@ -22,10 +22,14 @@ def to_matrix(values, dim: int | None = None) -> np.ndarray:
 
 
 def squared_distances(q: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distance of every row of q to every row of c."""
+    """Squared Euclidean distance of every row of q to every row of c.
+
+    ``c`` may be stored as float32 (half the memory of a broadcast matrix);
+    each column is widened to double before use, which is exact.
+    """
     out = np.zeros((q.shape[0], c.shape[0]), dtype=np.float64)
     for t in range(q.shape[1]):
-        diff = q[:, t, None] - c[None, :, t]
+        diff = q[:, t, None] - c[None, :, t].astype(np.float64)
         out += diff * diff
     return out
 
@@ -33,7 +37,8 @@ def squared_distances(q: np.ndarray, c: np.ndarray) -> np.ndarray:
 def norms(m: np.ndarray) -> np.ndarray:
     acc = np.zeros(m.shape[0], dtype=np.float64)
     for t in range(m.shape[1]):
-        acc += m[:, t] * m[:, t]
+        col = m[:, t].astype(np.float64)
+        acc += col * col
     return np.sqrt(acc)
 
 
@@ -42,7 +47,7 @@ def cosine_similarities(q: np.ndarray, c: np.ndarray,
     """Cosine similarity of every row of q with every row of c."""
     dots = np.zeros((q.shape[0], c.shape[0]), dtype=np.float64)
     for t in range(q.shape[1]):
-        dots += q[:, t, None] * c[None, :, t]
+        dots += q[:, t, None] * c[None, :, t].astype(np.float64)
     cn = norms(c) if c_norms is None else c_norms
     with np.errstate(divide="ignore", invalid="ignore"):
         return dots / (norms(q)[:, None] * cn[None, :])
@@ -55,7 +60,19 @@ def top_k_rows(scores: np.ndarray, k: int, descending: bool) -> np.ndarray:
     earlier column wins (a stable sort).
     """
     key = -scores if descending else scores
-    k = min(k, scores.shape[1])
+    n = scores.shape[1]
+    k = min(k, n)
     if k == 0:
         return np.zeros((scores.shape[0], 0), dtype=np.int64)
-    return np.argsort(key, axis=1, kind="stable")[:, :k]
+    if n <= 4 * k or n <= 64:
+        return np.argsort(key, axis=1, kind="stable")[:, :k]
+    # Partial selection: the k-th smallest key bounds the winners; every
+    # column at or below it (ties included) is sorted stably, so ties still
+    # go to the earlier column.  NaN keys sort last, as in argsort.
+    key = np.where(np.isnan(key), np.inf, key)
+    kth = np.partition(key, k - 1, axis=1)[:, k - 1:k]
+    out = np.empty((key.shape[0], k), dtype=np.int64)
+    for i in range(key.shape[0]):
+        idx = np.nonzero(key[i] <= kth[i, 0])[0]
+        out[i] = idx[np.argsort(key[i, idx], kind="stable")[:k]]
+    return out

@@ -54,26 +54,33 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
         .select("_row.*")
 
 
-def assign_serial_ids(new_rows: DataFrame, existing_max: Column | int, order: list[Column],
-                      bucket: Column, id_col: str = "id") -> DataFrame:
+def assign_serial_ids(new_rows: DataFrame, existing_max: int, order: list[Column],
+                      id_col: str = "id", partitions: int | None = None) -> DataFrame:
     """Give ``new_rows`` consecutive ids after ``existing_max`` in ``order``.
 
-    No window runs over all rows at once: rows are numbered within buckets
-    (``bucket`` must be monotone in ``order``, e.g. the day of the stamp),
-    and each bucket's offset is the running total of the smaller buckets'
-    sizes, computed over the small table of bucket counts.
+    ``order`` must be a full tie-break (unique).  The rows are range-
+    partitioned on it, so every partition holds a balanced, contiguous slice
+    of the order even when many rows share a timestamp; the partitioned rows
+    are checkpointed so that partition numbers stay fixed; each partition's
+    offset is the running total of the sizes before it (a table with one row
+    per partition); and rows are numbered inside their own partition.  No
+    step sorts all rows in one task.
     """
-    b = new_rows.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = b.withColumn("_pos", F.row_number().over(within))
-    base = existing_max if isinstance(existing_max, Column) else F.lit(existing_max)
-    return (numbered.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
-            .withColumn(id_col, (base + F.col("_offset") + F.col("_pos")).cast("long"))
-            .drop("_bucket", "_offset", "_pos"))
+    from parley.session import cut_lineage
+    spark = new_rows.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(new_rows.repartitionByRange(n_parts, *order)
+                         .withColumn("_part", F.spark_partition_id()))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    numbered = ranged.withColumn("_pos", F.row_number().over(
+        Window.partitionBy("_part").orderBy(*order)))
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn(id_col, (F.lit(int(existing_max)) + F.col("_offset") + F.col("_pos"))
+                        .cast("long"))
+            .drop("_part", "_offset", "_pos"))
 
 
 def apply_changes(store: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

@@ -26,7 +26,8 @@ from parley.functions.vectors import cosine_similarities, norms, to_matrix
 from parley.operators.vectors import COSINE, top_k_neighbors, with_vectors
 
 TOP_UTTERANCES = 5
-MAX_BROADCAST_UTTERANCES = 100_000
+# Largest utterance matrix broadcast whole, in vector cells.
+MAX_BROADCAST_CELLS = 16_000_000
 TIME_PLACEHOLDER = "{time}"
 
 VOTE = T.StructType([T.StructField("route", T.StringType()),
@@ -86,10 +87,11 @@ def vote_routes(messages: DataFrame, utterances: DataFrame, key: str = "delivery
     ``(route, utterance_no)`` struct column whose utterance is left out of
     that row's vote (leave-one-out evaluation).
     """
+    probe = utterances.select(F.size("embedding").alias("d")).first()
+    limit = MAX_BROADCAST_CELLS // max(1, probe["d"] if probe else 1)
     # One job both checks the size and, when small, fetches the utterances.
-    small = utterances.select("route", "utterance_no", "embedding") \
-        .limit(MAX_BROADCAST_UTTERANCES + 1).toPandas()
-    if len(small) > MAX_BROADCAST_UTTERANCES:
+    small = utterances.select("route", "utterance_no", "embedding").limit(limit + 1).toPandas()
+    if len(small) > limit:
         return _vote_blocked(messages, utterances, key, vec_col)
     matrix = RouteMatrix(small)
     shared = messages.sparkSession.sparkContext.broadcast(matrix)

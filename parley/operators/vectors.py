@@ -33,8 +33,9 @@ from parley.functions.vectors import (cosine_similarities, norms, squared_distan
 L2 = "l2"
 COSINE = "cosine"
 
-# Largest candidate table broadcast whole; beyond it the blocked plan runs.
-BROADCAST_CANDIDATES = 200_000
+# Largest candidate matrix broadcast whole, in vector cells (float32: 256 MB);
+# beyond it the blocked plan runs.
+BROADCAST_CELLS = 64_000_000
 # Block sizes of the blocked plan: one task scores at most this many of each.
 QUERY_BLOCK_ROWS = 20_000
 CANDIDATE_BLOCK_ROWS = 200_000
@@ -123,7 +124,7 @@ def top_k_neighbors(queries: DataFrame, candidates: DataFrame, k=3, *,
                     query_id: str = "qid", query_vec: str = "embedding",
                     cand_id: str = "cid", cand_vec: str = "embedding",
                     metric: str = L2,
-                    broadcast_limit: int = BROADCAST_CANDIDATES,
+                    broadcast_limit: int | None = None,
                     query_block_rows: int = QUERY_BLOCK_ROWS,
                     cand_block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
     """Exact k nearest candidates of every query: ``(qid, rank, cid, score)``.
@@ -132,7 +133,9 @@ def top_k_neighbors(queries: DataFrame, candidates: DataFrame, k=3, *,
     ``"cosine"`` (similarity, largest first), both in double.  Ties go to the
     smaller candidate id; ``rank`` counts from 1.  ``k`` is an int or the name
     of a per-query int column.  Null vectors never match; vectors of another
-    dimension than the candidates' are an error.
+    dimension than the candidates' are an error.  ``broadcast_limit`` caps the
+    candidate rows broadcast whole; by default it is the number of rows whose
+    vectors fit in ``BROADCAST_CELLS``.
     """
     if metric not in (L2, COSINE):
         raise ValueError(f"unknown metric {metric!r}")
@@ -141,6 +144,9 @@ def top_k_neighbors(queries: DataFrame, candidates: DataFrame, k=3, *,
                  F.col(query_vec).alias("qvec"), _k_column(k).alias("k")))
     c = (candidates.where(F.col(cand_vec).isNotNull())
          .select(F.col(cand_id).cast("long").alias("cid"), F.col(cand_vec).alias("cvec")))
+    if broadcast_limit is None:
+        probe = c.select(F.size("cvec").alias("d")).first()
+        broadcast_limit = BROADCAST_CELLS // max(1, probe["d"] if probe else 1)
     # One job both checks the size and, when small, fetches the candidates.
     small = c.limit(broadcast_limit + 1).toPandas()
     if len(small) <= broadcast_limit:
@@ -152,7 +158,7 @@ def _broadcast_top_k(q: DataFrame, candidates: pd.DataFrame, metric: str) -> Dat
     spark = q.sparkSession
     pdf = candidates.sort_values("cid", kind="stable")
     cids = pdf["cid"].to_numpy(dtype=np.int64)
-    cmat = to_matrix(pdf["cvec"].tolist())
+    cmat = to_matrix(pdf["cvec"].tolist(), dtype=np.float32)
     c_norms = norms(cmat) if metric == COSINE else None
     shared = spark.sparkContext.broadcast((cids, cmat, c_norms))
 
@@ -307,8 +313,7 @@ def append_to_cache(new_vectors: DataFrame, cache_path: str, created_at=None) ->
     stamp = F.lit(created_at).cast("timestamp_ntz") if created_at is not None else \
         F.localtimestamp()
     from parley.operators.records import assign_serial_ids
-    rows = assign_serial_ids(fresh, int(top), [F.col("model"), F.col("text")],
-                             F.xxhash64("model", "text") % 64, id_col="vec_id")
+    rows = assign_serial_ids(fresh, int(top), [F.col("model"), F.col("text")], id_col="vec_id")
     out = rows.select("vec_id", "model", "text", "embedding", stamp.alias("created_at"))
     from parley.session import cut_lineage
     out = cut_lineage(out)

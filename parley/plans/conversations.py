@@ -64,8 +64,7 @@ def dedupe_deliveries(spark: SparkSession, base: str) -> DataFrame:
 def new_exchange_ids(valid: DataFrame, existing: DataFrame) -> DataFrame:
     """Serial ids after the log's largest id, in (received_at, delivery_id) order."""
     top = existing.agg(F.max("id").alias("m")).first()["m"] or 0
-    return REC.assign_serial_ids(valid, int(top), [F.col("received_at"), F.col("delivery_id")],
-                                 utc_date("received_at"))
+    return REC.assign_serial_ids(valid, int(top), [F.col("received_at"), F.col("delivery_id")])
 
 
 def assign_ids(spark: SparkSession, base: str) -> DataFrame:

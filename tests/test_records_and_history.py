@@ -30,12 +30,15 @@ def test_first_per_key_keeps_null_keys(spark):
 
 
 def test_serial_ids_are_consecutive_across_buckets(spark):
-    rows = [(i, dt.datetime(2026, 3, 1 + (i * 7) % 5, i % 24)) for i in range(60)]
+    # A third of the rows share one timestamp: the hot value is still split.
+    rows = [(i, dt.datetime(2026, 3, 1 + (i * 7) % 5, i % 24)) for i in range(40)] + \
+        [(100 + i, dt.datetime(2026, 3, 2)) for i in range(20)]
     df = spark.createDataFrame(rows, "did long, ts timestamp_ntz")
-    out = REC.assign_serial_ids(df, 100, [F.col("ts"), F.col("did")], F.to_date("ts"))
+    out = REC.assign_serial_ids(df, 100, [F.col("ts"), F.col("did")], partitions=4)
     got = [r.did for r in out.orderBy("id").collect()]
     ids = sorted(r.id for r in out.collect())
     assert ids == list(range(101, 161))
+    assert REC.assign_serial_ids(df.limit(0), 5, [F.col("ts"), F.col("did")]).count() == 0
     assert got == [d for d, _ in sorted(rows, key=lambda r: (r[1], r[0]))]
 
 

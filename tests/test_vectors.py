@@ -118,3 +118,24 @@ def test_approximate_search_recall_and_exact_distances(spark, sf01):
     found = sum(1 for r in exact3 if round(r.score, 12) in got_dist.get(r.qid, []))
     assert found >= 0.9 * len(exact3)
     assert exact
+
+
+def test_partial_selection_equals_stable_sort():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from parley.functions.vectors import top_k_rows
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.integers(min_value=1, max_value=6), st.integers(min_value=65, max_value=200),
+           st.integers(min_value=0, max_value=10_000), st.booleans())
+    def check(k, n, seed, descending):
+        rng = np.random.default_rng(seed)
+        scores = rng.integers(0, 5, size=(3, n)).astype(np.float64)
+        scores[0, rng.integers(0, n)] = np.nan
+        key = -scores if descending else scores
+        key = np.where(np.isnan(key), np.inf, key)
+        expected = np.argsort(key, axis=1, kind="stable")[:, :k]
+        assert (top_k_rows(scores, k, descending) == expected).all()
+
+    check()
