@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from parley.functions.text import annotate, local_time
 from parley.functions.vectors import cosine_similarities, norms, to_matrix
-from parley.operators.vectors import COSINE, top_k_neighbors, with_vectors
+from parley.operators.vectors import COSINE, collect_if_small, top_k_neighbors, with_vectors
 
 TOP_UTTERANCES = 5
 # Largest utterance matrix broadcast whole, in vector cells.
@@ -35,9 +35,14 @@ VOTE = T.StructType([T.StructField("route", T.StringType()),
                      T.StructField("best", T.DoubleType())])
 
 
+def utterance_rows(routes: DataFrame) -> DataFrame:
+    """``(route, utterance_no, text)``: one row per example utterance."""
+    return routes.select("route", F.posexplode("utterances").alias("utterance_no", "text"))
+
+
 def utterance_table(routes: DataFrame, vectors: DataFrame) -> DataFrame:
     """``(route, utterance_no, text, embedding)`` for utterances with a vector."""
-    rows = routes.select("route", F.posexplode("utterances").alias("utterance_no", "text"))
+    rows = utterance_rows(routes)
     return with_vectors(rows.withColumn("utterance_no", F.col("utterance_no").cast("int")),
                         "text", vectors)
 
@@ -87,11 +92,9 @@ def vote_routes(messages: DataFrame, utterances: DataFrame, key: str = "delivery
     ``(route, utterance_no)`` struct column whose utterance is left out of
     that row's vote (leave-one-out evaluation).
     """
-    probe = utterances.select(F.size("embedding").alias("d")).first()
-    limit = MAX_BROADCAST_CELLS // max(1, probe["d"] if probe else 1)
-    # One job both checks the size and, when small, fetches the utterances.
-    small = utterances.select("route", "utterance_no", "embedding").limit(limit + 1).toPandas()
-    if len(small) > limit:
+    small = collect_if_small(utterances.select("route", "utterance_no", "embedding"),
+                             "embedding", MAX_BROADCAST_CELLS)
+    if small is None:
         return _vote_blocked(messages, utterances, key, vec_col)
     matrix = RouteMatrix(small)
     shared = messages.sparkSession.sparkContext.broadcast(matrix)

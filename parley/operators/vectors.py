@@ -50,6 +50,29 @@ HITS = T.StructType([
 ])
 
 
+MAX_DIM = 4096  # largest vector dimension assumed without looking
+
+
+def collect_if_small(df: DataFrame, vec_col: str, max_cells: int) -> pd.DataFrame | None:
+    """The rows of ``df`` as pandas when its vectors total at most ``max_cells``.
+
+    One bounded job serves tables of at most ``max_cells // MAX_DIM`` rows
+    whatever their dimension; larger tables are measured first (rows and
+    dimension in one aggregate) and collected only when they fit.  Returns
+    None when the table is too large to broadcast.
+    """
+    first = max_cells // MAX_DIM
+    small = df.limit(first + 1).toPandas()
+    if len(small) <= first:
+        dims = small[vec_col].map(lambda v: 0 if v is None else len(v))
+        if len(small) == 0 or int(dims.max()) <= MAX_DIM:
+            return small
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(vec_col)).alias("d")).first()
+    if stats["n"] * max(1, stats["d"] or 1) > max_cells:
+        return None
+    return df.toPandas()
+
+
 def latest_vectors(cache: DataFrame, model: str = "enc-v2",
                    texts: DataFrame | None = None) -> DataFrame:
     """``(text, embedding)``: the newest non-null vector of ``model`` per text.
@@ -145,11 +168,11 @@ def top_k_neighbors(queries: DataFrame, candidates: DataFrame, k=3, *,
     c = (candidates.where(F.col(cand_vec).isNotNull())
          .select(F.col(cand_id).cast("long").alias("cid"), F.col(cand_vec).alias("cvec")))
     if broadcast_limit is None:
-        probe = c.select(F.size("cvec").alias("d")).first()
-        broadcast_limit = BROADCAST_CELLS // max(1, probe["d"] if probe else 1)
-    # One job both checks the size and, when small, fetches the candidates.
-    small = c.limit(broadcast_limit + 1).toPandas()
-    if len(small) <= broadcast_limit:
+        small = collect_if_small(c, "cvec", BROADCAST_CELLS)
+    else:
+        small = c.limit(broadcast_limit + 1).toPandas()
+        small = small if len(small) <= broadcast_limit else None
+    if small is not None:
         return _broadcast_top_k(q, small, metric)
     return _blocked_top_k(q, c, metric, c.count(), query_block_rows, cand_block_rows)
 
@@ -218,7 +241,8 @@ def approx_top_k_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 3
                            cand_id: str = "cid", cand_vec: str = "embedding",
                            n_lists: int | None = None, n_probe: int | None = None,
                            cand_block_rows: int = CANDIDATE_BLOCK_ROWS,
-                           seed: int = 7, max_iter: int = 8) -> DataFrame:
+                           seed: int = 7, max_iter: int = 8,
+                           exact_below: int = 50_000) -> DataFrame:
     """Approximate k nearest candidates by squared Euclidean distance.
 
     An inverted-file index: k-means (Spark ML) cuts the candidates into
@@ -227,7 +251,9 @@ def approx_top_k_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 3
     several blocks so that no task holds a whole hot list.  Every returned
     distance is exact; only recall is approximate.  A query whose probed lists
     hold fewer than k candidates is answered by the exact search instead, so
-    each query still gets min(k, candidates) rows.
+    each query still gets min(k, candidates) rows.  Candidate tables with
+    fewer than ``exact_below`` rows are searched exactly (a broadcast scan
+    is then cheaper than building lists), which only raises recall.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -237,6 +263,9 @@ def approx_top_k_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 3
     c = (candidates.where(F.col(cand_vec).isNotNull())
          .select(F.col(cand_id).cast("long").alias("cid"), F.col(cand_vec).alias("cvec")))
     n_cand = c.count()
+    if 0 < n_cand < exact_below:
+        return top_k_neighbors(q, c, k, query_id="qid", query_vec="qvec", cand_id="cid",
+                               cand_vec="cvec")
     if n_cand == 0:
         return q.select("qid").where(F.lit(False)).select(
             "qid", F.lit(1).alias("rank"), F.lit(0).cast("long").alias("cid"),

@@ -101,7 +101,10 @@ def test_approximate_search_recall_and_exact_distances(spark, sf01):
         "pyspark.sql.functions", fromlist=["lit"]).lit(3))
     exact3 = top_k_neighbors(qv, retrieval.index_chunks(spark, sf01), 3,
                              query_id="question_id", cand_id="chunk_id").collect()
-    approx = retrieval.approx_knn_join(spark, sf01).collect()
+    approx = approx_top_k_neighbors(qv, retrieval.index_chunks(spark, sf01), 3,
+                                    query_id="question_id", cand_id="chunk_id",
+                                    exact_below=0).withColumnRenamed("qid", "question_id") \
+        .withColumnRenamed("cid", "chunk_id").withColumnRenamed("score", "distance").collect()
     chunks = {r.chunk_id: np.array(r.embedding, dtype=np.float64)
               for r in retrieval.index_chunks(spark, sf01).collect()}
     qvecs = {r.question_id: np.array(r.embedding, dtype=np.float64) for r in qv.collect()}
