@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.functions.text import bare_sender, utc_date
+from parley.operators.sessions import sessionize
 from parley.plans.conversations import first_deliveries
 from parley.sources.tables import read_table
 
-SESSION_GAP = "30 minutes"  # windows that touch merge: a gap of exactly 30 minutes continues
+SESSION_GAP = "30 minutes"  # session windows that touch merge: exactly 30 minutes continues
+SESSION_GAP_SECONDS = 30 * 60
 
 
 def daily_usage(spark: SparkSession, base: str) -> DataFrame:
@@ -42,18 +44,16 @@ def response_length_quantiles(spark: SparkSession, base: str, accuracy: int = 10
                                     for i, name in enumerate(["p50", "p90", "p99"])])
 
 
-def message_sessions(spark: SparkSession, base: str, gap: str = SESSION_GAP) -> DataFrame:
-    """Sessions of each sender's de-duplicated messages split by silences.
-
-    A session window aggregation: sessions are merged partially before the
-    shuffle by sender, so a very active sender is not one task's whole load.
-    """
-    msgs = first_deliveries(spark, base).withColumn("sender", bare_sender("from_addr")) \
-        .where(F.col("sender").isNotNull())
-    grouped = msgs.groupBy("sender", F.session_window("received_at", gap).alias("w"))
-    return grouped.agg(F.min("received_at").alias("session_start"),
-                       F.max("received_at").alias("session_end"),
-                       F.count(F.lit(1)).alias("n_messages")).drop("w")
+def message_sessions(spark: SparkSession, base: str, gap_seconds: int = SESSION_GAP_SECONDS
+                     ) -> DataFrame:
+    """Sessions of each sender's de-duplicated messages, split by silences
+    longer than the gap (see ``parley.operators.sessions`` for how a very
+    active sender is spread over many tasks)."""
+    msgs = first_deliveries(spark, base, ["delivery_id", "message_sid", "received_at",
+                                          "from_addr"]) \
+        .withColumn("sender", bare_sender("from_addr")).where(F.col("sender").isNotNull())
+    return sessionize(msgs, "sender", "received_at", gap_seconds) \
+        .withColumnRenamed("n_events", "n_messages")
 
 
 def url_host(url) -> "F.Column":

@@ -51,14 +51,22 @@ def normalize_address(spark: SparkSession, base: str) -> DataFrame:
                                        reply_address(sender).alias("reply_to"))
 
 
-def first_deliveries(spark: SparkSession, base: str) -> DataFrame:
-    return REC.first_per_key(inbound(spark, base), "message_sid",
-                             [F.col("received_at"), F.col("delivery_id")])
+def first_deliveries(spark: SparkSession, base: str, columns: list[str] | None = None
+                     ) -> DataFrame:
+    """The first delivery of each message id (by receive time, then delivery id).
+
+    ``columns`` limits what is carried through the pick (it must include
+    ``message_sid``, ``received_at`` and ``delivery_id``).
+    """
+    rows = inbound(spark, base)
+    if columns:
+        rows = rows.select(*columns)
+    return REC.first_per_key(rows, "message_sid", [F.col("received_at"), F.col("delivery_id")])
 
 
 def dedupe_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """The first delivery of each message id; deliveries without an id are kept."""
-    return first_deliveries(spark, base).select("delivery_id", "message_sid", "received_at")
+    return first_deliveries(spark, base, ["delivery_id", "message_sid", "received_at"])
 
 
 def new_exchange_ids(valid: DataFrame, existing: DataFrame) -> DataFrame:

@@ -53,13 +53,20 @@ def keep_first_within(candidates: DataFrame, seen: DataFrame, lateness_seconds:
     ordered = (rows.unionByName(prior).repartition("message_sid")
                .sortWithinPartitions("message_sid", "delivery_id"))
 
+    horizon = 2 * window
+
     def scan(batches):
-        current, kept_times = None, []
+        current, kept_times, latest = None, [], None
         for pdf in batches:
             keep = []
             for sid, ts, old in zip(pdf["message_sid"], pdf["received_at"], pdf["_old"]):
                 if sid != current:
-                    current, kept_times = sid, []
+                    current, kept_times, latest = sid, [], None
+                # Kept times far behind the latest cannot match a row that is
+                # not late, so a heavily redelivered message needs bounded memory.
+                latest = ts if latest is None else max(latest, ts)
+                if len(kept_times) > 64:
+                    kept_times = [k for k in kept_times if k >= latest - horizon]
                 if old:
                     kept_times.append(ts)
                     keep.append(False)

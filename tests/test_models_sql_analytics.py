@@ -124,14 +124,26 @@ def test_quantiles_and_distinct_estimates_within_bounds(spark, sf01):
 
 
 def test_sessions_split_only_after_more_than_thirty_minutes(spark):
-    from parley.plans.analytics import SESSION_GAP
+    from parley.operators.sessions import sessionize
     t = dt.datetime(2026, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
     times = [t, t + dt.timedelta(minutes=30), t + dt.timedelta(minutes=60, microseconds=1),
-             t + dt.timedelta(minutes=90, microseconds=1)]
-    df = spark.createDataFrame([("s", x) for x in times], "sender string, ts timestamp")
-    out = df.groupBy("sender", F.session_window("ts", SESSION_GAP)).agg(
-        F.count(F.lit(1)).alias("n")).collect()
-    assert sorted(r.n for r in out) == [2, 2]
+             t + dt.timedelta(minutes=90, microseconds=1), t + dt.timedelta(minutes=90, seconds=2)]
+    # A hot made-up sender with many events inside one bucket, plus a quiet one.
+    rows = [("s", x) for x in times] + [("hot", t + dt.timedelta(seconds=i)) for i in range(500)]
+    df = spark.createDataFrame(rows, "sender string, ts timestamp")
+    out = sessionize(df, "sender", "ts", 1800).collect()
+    assert sorted((r.sender, r.n_events) for r in out) == [("hot", 500), ("s", 2), ("s", 3)]
+    by_plain_rules = []
+    for sender in ("s", "hot"):
+        seq = sorted(x for s, x in rows if s == sender)
+        count = 1
+        for a, b in zip(seq, seq[1:]):
+            if b - a > dt.timedelta(minutes=30):
+                by_plain_rules.append((sender, count))
+                count = 0
+            count += 1
+        by_plain_rules.append((sender, count))
+    assert sorted(by_plain_rules) == sorted((r.sender, r.n_events) for r in out)
 
 
 def test_kmeans_matches_plain_lloyd(spark):
