@@ -205,3 +205,42 @@ SELECT c.doc_id, 'remove', c.n_chunks FROM chunks c WHERE c.doc_id NOT IN (SELEC
 SKIPPED_URLS_SQL = """
 SELECT article_id, url, coalesce(url = '', true) AS skipped FROM article_feed
 """
+
+
+def stale_reprocess(spark: SparkSession, base: str) -> DataFrame:
+    """The article store with stale articles flagged for reprocessing.
+
+    Stored articles whose feed record changed after they were processed (see
+    ``stale_articles``) get ``reprocess = true``, so the next refresh picks
+    them up; every other row is unchanged.
+    """
+    store = read_table(spark, base, "processed_articles")
+    stale = stale_articles(spark, base).select("article_id", F.lit(True).alias("_stale"))
+    j = store.join(stale, "article_id", "left")
+    return j.select("article_id", "url", "content", "summary", "created_at",
+                    (F.col("reprocess") | F.coalesce(F.col("_stale"), F.lit(False)))
+                    .alias("reprocess"))
+
+
+def index_refresh(spark: SparkSession, base: str, encoder=None) -> DataFrame:
+    """The next index snapshot: chunks of removed documents dropped, chunks of
+    added documents built with the caller's encoder, the rest kept as is.
+
+    Kept rows keep their vectors; new rows are encoded once per chunk.  The
+    result has the index's columns (new chunk ids continue after the largest).
+    """
+    from parley.operators.models import EncoderFactory
+    from parley.operators.records import assign_serial_ids
+    from parley.operators.retrieval import build_index
+    encoder = encoder or EncoderFactory()
+    changes = index_sync(spark, base)
+    index = read_table(spark, base, "chunk_index")
+    removed = changes.where(F.col("action") == "remove").select("doc_id")
+    added = changes.where(F.col("action") == "add").select("doc_id")
+    kept = index.join(removed, "doc_id", "left_anti")
+    docs = read_table(spark, base, "doc_files").join(added, "doc_id", "left_semi") \
+        .select("doc_id", "path", "text")
+    top = index.agg(F.max("chunk_id").alias("m")).first()["m"] or 0
+    new = assign_serial_ids(build_index(docs, encoder), int(top),
+                            [F.col("doc_id"), F.col("chunk_no")], id_col="chunk_id")
+    return kept.unionByName(new.select(*index.columns))

@@ -183,3 +183,32 @@ def test_conversational_rag_restates_follow_ups(spark, sf01, scratch):
     for r in out:
         assert (r.standalone == "STANDALONE") == bool(memory[r.question_id])
         assert r.answer == "ANSWER"
+
+
+def test_confusion_diagonal_matches_accuracy(spark, sf01):
+    from parley.plans import routing
+    acc = {r.route: (r.n_utterances, r.n_correct)
+           for r in routing.route_loo_accuracy(spark, sf01).collect()}
+    conf = routing.route_confusion(spark, sf01).collect()
+    for route, (n, correct) in acc.items():
+        assert sum(r.n for r in conf if r.route == route) == n
+        assert sum(r.n for r in conf if r.route == route and r.predicted == route) == correct
+
+
+def test_stale_reprocess_flags_exactly_the_stale(spark, sf01):
+    stale = {r.article_id for r in articles.stale_articles(spark, sf01).collect()}
+    before = {r.article_id: r.reprocess for r in
+              spark.read.parquet(os.path.join(sf01, "processed_articles.parquet")).collect()}
+    after = {r.article_id: r.reprocess for r in articles.stale_reprocess(spark, sf01).collect()}
+    assert set(after) == set(before)
+    assert all(after[a] == (before[a] or a in stale) for a in before)
+
+
+def test_index_refresh_matches_the_files(spark, sf01):
+    out = articles.index_refresh(spark, sf01).collect()
+    docs = {r.doc_id for r in spark.read.parquet(os.path.join(sf01, "doc_files.parquet"))
+            .where("path LIKE '%.md' AND text <> ''").collect()}
+    assert {r.doc_id for r in out} == docs
+    ids = [r.chunk_id for r in out]
+    assert len(ids) == len(set(ids))
+    assert articles.index_sync(spark, sf01).count() > 0
