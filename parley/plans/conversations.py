@@ -10,7 +10,6 @@ from parley.functions.text import bare_sender, is_blank, reply_address, utc_date
 from parley.operators import history as H
 from parley.operators import records as REC
 from parley.operators.models import ModelFactory, complete
-from parley.operators.vectors import latest_vectors
 from parley.sources.tables import read_table
 
 # Fields every webhook delivery must carry, in the order they are reported.

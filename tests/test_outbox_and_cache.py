@@ -3,7 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from parley.operators.articles import extract_live
 from parley.operators.models import first_choice_col
