@@ -113,3 +113,11 @@ def json_string_col(col) -> Column:
     def _json(values: pd.Series) -> pd.Series:
         return values.map(lambda v: json.dumps(v if isinstance(v, str) else None, ensure_ascii=True))
     return _json(_c(col))
+
+
+def json_body(key: str, col) -> Column:
+    """A one-key JSON request body, e.g. ``{"url": ...}`` for a fetch service.
+
+    Built by ``to_json`` in the JVM; a null value is written as JSON null.
+    """
+    return F.to_json(F.struct(_c(col).alias(key)), {"ignoreNullFields": "false"})

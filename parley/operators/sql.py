@@ -89,6 +89,21 @@ def describe_tables(spark: SparkSession, tables: list[str] | None = None) -> Dat
     return spark.createDataFrame(rows, schema)
 
 
+def sample_rows(spark: SparkSession, tables: list[str], n: int = 3) -> DataFrame:
+    """Up to ``n`` rows of each table as JSON text, as model context.
+
+    ``limit`` keeps the read bounded whatever the table size.
+    """
+    schema = T.StructType([T.StructField("table_name", T.StringType()),
+                           T.StructField("row_json", T.StringType())])
+    out = spark.createDataFrame([], schema)
+    for name in tables:
+        rows = spark.table(name).limit(int(n))
+        out = out.unionByName(rows.select(F.lit(name).alias("table_name"),
+                                          F.to_json(F.struct(*rows.columns)).alias("row_json")))
+    return out
+
+
 RUN_LOG = T.StructType([T.StructField("step", T.StringType()),
                         T.StructField("row_count", T.LongType()),
                         T.StructField("columns", T.ArrayType(T.StringType())),

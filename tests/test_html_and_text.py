@@ -99,3 +99,38 @@ def test_payload_round_trip(spark):
     assert got[2] == (None, "x")
     assert got[3] == ("y", "repeated")
     assert got[4] == ("", "")
+
+
+def test_json_body_and_sample_rows(spark):
+    from parley.functions.text import json_body
+    from parley.operators.sql import sample_rows
+    df = spark.createDataFrame([("https://a.example/x?q=1",), (None,)], "u string")
+    assert [r[0] for r in df.select(json_body("url", "u")).collect()] == [
+        '{"url":"https://a.example/x?q=1"}', '{"url":null}']
+    spark.range(100).createOrReplaceTempView("sample_t")
+    rows = sample_rows(spark, ["sample_t"], 3).collect()
+    assert len(rows) == 3 and all(r.table_name == "sample_t" for r in rows)
+
+
+def test_feed_pages_round_trip(spark, sf01, scratch):
+    import json
+    import os
+
+    from parley.plans.articles import read_article_feed
+    from parley.sources.feed import read_feed_pages
+    feed = spark.read.parquet(os.path.join(sf01, "article_feed.parquet")).collect()
+    folder = os.path.join(scratch, "pages")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "page-0.json"), "w") as fh:
+        for start in range(0, len(feed), 25):
+            recs = [{"id": f"rec{start + i}", "createdTime": "2026-01-01T00:00:00.000Z",
+                     "fields": {k: (None if v is None else str(v))
+                                for k, v in r.asDict().items()}}
+                    for i, r in enumerate(feed[start:start + 25])]
+            fh.write(json.dumps({"records": recs, "offset": str(start)}) + "\n")
+    records, rejected = read_feed_pages(spark, folder)
+    expected = spark.read.parquet(os.path.join(sf01, "article_feed.parquet")) \
+        .where("article_id IS NOT NULL")
+    assert sorted(map(tuple, records.collect())) == sorted(map(tuple, expected.collect()))
+    assert rejected.count() == len(feed) - expected.count()
+    assert read_article_feed(spark, sf01).count() > 0
