@@ -3,9 +3,13 @@
 ``latest_vectors`` turns an embedding cache into one vector per exact text.
 ``top_k_neighbors`` is an exact k-nearest search for every query row at once:
 
-* when the candidate table is small (its row count is checked first), it is
+* when the candidate table is small (its size is checked first), it is
   broadcast once and every query partition is scored locally, with no
   shuffle of the queries;
+* when instead the queries are small and the candidates large (a big index
+  asked a batch of questions), the queries are broadcast and the index is
+  scanned once where it lies: each task keeps a running top-k per query
+  across its Arrow batches, and a per-query window merges the task results;
 * otherwise both sides are cut into hash blocks, each (query block,
   candidate block) pair meets in one cogroup task that keeps only a local
   top-k, and a per-query window merges the local lists.  Every task holds at
@@ -148,6 +152,7 @@ def top_k_neighbors(queries: DataFrame, candidates: DataFrame, k=3, *,
                     cand_id: str = "cid", cand_vec: str = "embedding",
                     metric: str = L2,
                     broadcast_limit: int | None = None,
+                    broadcast_queries: bool = True,
                     query_block_rows: int = QUERY_BLOCK_ROWS,
                     cand_block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
     """Exact k nearest candidates of every query: ``(qid, rank, cid, score)``.
@@ -174,6 +179,9 @@ def top_k_neighbors(queries: DataFrame, candidates: DataFrame, k=3, *,
         small = small if len(small) <= broadcast_limit else None
     if small is not None:
         return _broadcast_top_k(q, small, metric)
+    few_queries = collect_if_small(q, "qvec", BROADCAST_CELLS) if broadcast_queries else None
+    if few_queries is not None:
+        return _broadcast_queries_top_k(q, few_queries, c, metric)
     return _blocked_top_k(q, c, metric, c.count(), query_block_rows, cand_block_rows)
 
 
@@ -198,6 +206,55 @@ def _broadcast_top_k(q: DataFrame, candidates: pd.DataFrame, metric: str) -> Dat
     return q.mapInPandas(score_batches, HITS)
 
 
+def _broadcast_queries_top_k(q: DataFrame, queries: pd.DataFrame, c: DataFrame,
+                             metric: str) -> DataFrame:
+    """Scan the candidates where they lie against broadcast queries."""
+    spark = q.sparkSession
+    qids = queries["qid"].to_numpy(dtype=np.int64)
+    ks = queries["k"].to_numpy(dtype=np.int64)
+    qmat = to_matrix(queries["qvec"].tolist(), dtype=np.float32)
+    kmax = int(ks.max()) if len(ks) else 0
+    shared = spark.sparkContext.broadcast((qids, ks, qmat))
+    descending = metric == COSINE
+
+    def scan(batches):
+        ids, kq, qm = shared.value
+        if len(ids) == 0 or kmax == 0:
+            return
+        qd = qm.astype(np.float64)
+        best_key = np.full((len(ids), kmax), np.inf)
+        best_cid = np.full((len(ids), kmax), np.iinfo(np.int64).max, dtype=np.int64)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            cids = pdf["cid"].to_numpy(dtype=np.int64)
+            cmat = to_matrix(pdf["cvec"].tolist(), qm.shape[1])
+            c_norms = norms(cmat) if metric == COSINE else None
+            step = max(1, CELLS_PER_STEP // max(1, len(cids)))
+            for start in range(0, len(ids), step):
+                stop = min(len(ids), start + step)
+                scores = _score(qd[start:stop], cmat, c_norms, metric)
+                key = -scores if descending else scores
+                key = np.where(np.isnan(key), np.inf, key)
+                all_key = np.concatenate([best_key[start:stop], key], axis=1)
+                all_cid = np.concatenate(
+                    [best_cid[start:stop], np.broadcast_to(cids, key.shape)], axis=1)
+                order = np.lexsort((all_cid, all_key), axis=1)[:, :kmax]
+                best_key[start:stop] = np.take_along_axis(all_key, order, axis=1)
+                best_cid[start:stop] = np.take_along_axis(all_cid, order, axis=1)
+        found = best_cid != np.iinfo(np.int64).max
+        rows, ranks = np.nonzero(found)
+        keep = ranks < kq[rows]
+        rows, ranks = rows[keep], ranks[keep]
+        score = best_key[rows, ranks]
+        yield pd.DataFrame({"qid": ids[rows], "rank": (ranks + 1).astype(np.int32),
+                            "cid": best_cid[rows, ranks],
+                            "score": -score if descending else score})
+
+    local = c.mapInPandas(scan, HITS)
+    return merge_local_hits(local, q.select("qid", "k"), metric)
+
+
 def _blocked_top_k(q: DataFrame, c: DataFrame, metric: str, n_cand: int,
                    query_block_rows: int, cand_block_rows: int) -> DataFrame:
     n_query = q.count()

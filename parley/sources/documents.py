@@ -2,10 +2,11 @@
 
 Spark's file sources skip names that start with ``_`` or ``.`` and empty
 files, and the text reader trims a final newline, none of which a document
-corpus can afford.  So the folder is listed through the Hadoop file-system
-API (file metadata only, as Spark's own listing does), the paths become a
-distributed DataFrame, and executor tasks read each file's bytes through
-Arrow's file-system layer (local, HDFS, S3 and GCS alike).
+corpus can afford.  So the listing itself is distributed: the driver lists
+only the root's immediate entries, each top-level subtree becomes a task
+that walks it through Arrow's file-system layer (local, HDFS, S3 and GCS
+alike), and the found files are spread over tasks that read their bytes.
+No full path list ever passes through the driver.
 """
 
 from __future__ import annotations
@@ -14,53 +15,70 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-FILES_PER_TASK = 2_000
+READ_TASKS = 64
+
+
+def _fs_and_path(uri: str):
+    from pyarrow import fs as pafs
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    if "://" not in uri:
+        return pafs.LocalFileSystem(), uri
+    return pafs.FileSystem.from_uri(uri)
+
+
+def _top_level(root: str) -> tuple[str, list[tuple[str, bool]]]:
+    from pyarrow import fs as pafs
+    filesystem, path = _fs_and_path(root)
+    infos = filesystem.get_file_info(pafs.FileSelector(path, recursive=False))
+    return path.rstrip("/"), [(i.path, i.type == pafs.FileType.Directory) for i in infos]
 
 
 def list_files(spark: SparkSession, root: str, suffix: str = ".md") -> DataFrame:
-    """``(uri, rel_path)`` of every file below ``root`` whose name ends in ``suffix``."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    base = fs.makeQualified(path).toString().rstrip("/") + "/"
-    found = fs.listFiles(path, True)
-    rows = []
-    while found.hasNext():
-        status = found.next()
-        uri = status.getPath().toString()
-        if status.getPath().getName().endswith(suffix):
-            rows.append((uri, uri[len(base):] if uri.startswith(base) else uri))
-    schema = T.StructType([T.StructField("uri", T.StringType()),
+    """``(path, rel_path)`` of every file below ``root`` whose name ends in ``suffix``."""
+    base, entries = _top_level(root)
+    schema = T.StructType([T.StructField("path", T.StringType()),
                            T.StructField("rel_path", T.StringType())])
-    return spark.createDataFrame(rows, schema)
+    if not entries:
+        return spark.createDataFrame([], schema)
+    tops = spark.createDataFrame([(p, d) for p, d in entries], "entry string, is_dir boolean")
+    tops = tops.repartition(min(len(entries), READ_TASKS))
 
+    def walk(batches):
+        from pyarrow import fs as pafs
+        filesystem, _ = _fs_and_path(root)
+        for pdf in batches:
+            found = []
+            for entry, is_dir in zip(pdf["entry"], pdf["is_dir"]):
+                if is_dir:
+                    infos = filesystem.get_file_info(pafs.FileSelector(entry, recursive=True))
+                    found += [i.path for i in infos
+                              if i.type == pafs.FileType.File and i.base_name.endswith(suffix)]
+                elif entry.rsplit("/", 1)[-1].endswith(suffix):
+                    found.append(entry)
+            yield pd.DataFrame({"path": found,
+                                "rel_path": [p[len(base) + 1:] for p in found]})
 
-def _open_input(uri: str):
-    from pyarrow import fs as pafs
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    filesystem, path = pafs.FileSystem.from_uri(uri)
-    return filesystem.open_input_stream(path)
+    return tops.mapInPandas(walk, schema)
 
 
 def read_documents(spark: SparkSession, root: str, suffix: str = ".md",
-                   path_prefix: str = "../../../") -> DataFrame:
+                   path_prefix: str = "../../../", read_tasks: int = READ_TASKS) -> DataFrame:
     """``(path, text)``: every ``suffix`` file below ``root``, whole and unchanged.
 
     ``path`` is ``path_prefix`` plus the file's path relative to ``root``.
     Files are decoded as UTF-8; empty files give empty text.
     """
-    files = list_files(spark, root, suffix)
-    n = files.count()
-    files = files.repartition(max(1, -(-n // FILES_PER_TASK)))
+    files = list_files(spark, root, suffix).repartition(read_tasks, "rel_path")
     schema = T.StructType([T.StructField("path", T.StringType()),
                            T.StructField("text", T.StringType())])
 
     def read(batches):
+        filesystem, _ = _fs_and_path(root)
         for pdf in batches:
             texts = []
-            for uri in pdf["uri"].tolist():
-                with _open_input(uri) as stream:
+            for path in pdf["path"].tolist():
+                with filesystem.open_input_stream(path) as stream:
                     texts.append(stream.read().decode("utf-8"))
             yield pd.DataFrame({"path": [path_prefix + p for p in pdf["rel_path"].tolist()],
                                 "text": texts})

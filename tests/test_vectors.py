@@ -61,9 +61,11 @@ def test_broadcast_and_blocked_plans_equal_brute_force(spark, metric, grid):
     expected = sorted(r for r in brute_force(queries, cands, 4, metric)
                       if r[1] <= dict((q, k) for q, _, k in queries)[r[0]])
     _same(_run(spark, queries, cands, metric), expected)
-    blocked = _run(spark, queries, cands, metric, broadcast_limit=0, query_block_rows=7,
-                   cand_block_rows=13)
+    blocked = _run(spark, queries, cands, metric, broadcast_limit=0, broadcast_queries=False,
+                   query_block_rows=7, cand_block_rows=13)
     _same(blocked, expected)
+    scanned = _run(spark, queries, cands, metric, broadcast_limit=0)
+    _same(scanned, expected)
 
 
 def test_hand_case_ties_and_order(spark):
