@@ -51,23 +51,28 @@ def kmeans_fixed_start(points: DataFrame, key: str, vec_col: str, k: int = 8,
     centres = to_matrix([r[0] for r in start])
     spark = pts.sparkSession
     previous = None
+    assigned_with = centres
     for _ in range(max_rounds):
         stats, changed = _round(spark, pts, vec_col, centres, previous)
         moved = centres.copy()
         for cluster, count, sums in stats:
             moved[cluster] = np.asarray(sums, dtype=np.float64) / count
+        assigned_with = centres
         if previous is not None and changed == 0:
             centres = moved
             break
         previous, centres = centres, moved
-    final = spark.sparkContext.broadcast(centres)
+    # The last round's assignment, measured against the centres it produced.
+    final = spark.sparkContext.broadcast((assigned_with, centres))
 
     def assign(batches):
-        cen = final.value
+        used, cen = final.value
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            idx, dist = _nearest(to_matrix(pdf[vec_col].tolist(), cen.shape[1]), cen)
+            qmat = to_matrix(pdf[vec_col].tolist(), cen.shape[1])
+            idx, _ = _nearest(qmat, used)
+            dist = squared_distances(qmat, cen)[np.arange(len(idx)), idx]
             yield pd.DataFrame({key: pdf[key], "cluster": idx.astype(np.int32),
                                 "distance": dist.astype(np.float64)})
 

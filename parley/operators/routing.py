@@ -140,10 +140,23 @@ def vote_routes(messages: DataFrame, utterances: DataFrame, key: str = "delivery
     return messages.mapInPandas(run, schema)
 
 
+def with_utterance_ids(utterances: DataFrame) -> DataFrame:
+    """Add ``uid``, increasing in (route name, utterance_no) order.
+
+    The route's rank among the distinct route names (a small table: one row
+    per route) fills the high 32 bits and the utterance number the low ones,
+    so no window runs over all utterances.
+    """
+    ranks = (utterances.select("route").distinct()
+             .withColumn("_rank", F.dense_rank().over(Window.orderBy("route")).cast("long")))
+    return (utterances.join(ranks, "route")
+            .withColumn("uid", F.shiftleft(F.col("_rank"), 32) + F.col("utterance_no").cast("long"))
+            .drop("_rank"))
+
+
 def _vote_blocked(messages: DataFrame, utterances: DataFrame, key: str, vec_col: str) -> DataFrame:
     """Relational form of the vote for route tables too large to broadcast."""
-    order = Window.orderBy("route", "utterance_no")
-    ids = utterances.withColumn("uid", F.row_number().over(order).cast("long"))
+    ids = with_utterance_ids(utterances)
     top = top_k_neighbors(messages, ids, TOP_UTTERANCES, query_id=key, query_vec=vec_col,
                           cand_id="uid", metric=COSINE)
     per_route = (top.join(ids.select("uid", "route"), top["cid"] == ids["uid"])

@@ -200,3 +200,23 @@ def test_bm25_against_plain_python(spark):
         scores.sort()
         expected += [(qid, r + 1, i, round(s, 9)) for r, (_, i, s) in enumerate(scores[:3])]
     assert got == sorted(expected)
+
+
+def test_kmeans_round_cap_keeps_the_last_assignment(spark):
+    from parley.operators.clustering import kmeans_fixed_start
+    rng = np.random.default_rng(11)
+    pts = [(f"p{i:03d}", [float(x) for x in rng.normal(size=2)]) for i in range(40)]
+    df = spark.createDataFrame(pts, "body string, embedding array<double>")
+    got = {r.body: (r.cluster, r.distance)
+           for r in kmeans_fixed_start(df, "body", "embedding", k=4, max_rounds=1).collect()}
+    keys = sorted(b for b, _ in pts)
+    x = np.array([dict(pts)[b] for b in keys])
+    start = x[:4].copy()
+    assign = ((x[:, None, :] - start[None, :, :]) ** 2).sum(-1).argmin(1)
+    moved = start.copy()
+    for c in range(4):
+        if (assign == c).any():
+            moved[c] = x[assign == c].mean(0)
+    for i, b in enumerate(keys):
+        assert got[b][0] == assign[i]
+        assert abs(got[b][1] - ((x[i] - moved[assign[i]]) ** 2).sum()) < 1e-9

@@ -84,3 +84,16 @@ def test_route_model_agrees_with_router(spark, sf01):
     agree = j.where("route = p").count()
     assert n > 0 and agree >= 0.9 * n
     assert predicted.where("confidence < 0 OR confidence > 1 OR route IS NULL").count() == 0
+
+
+def test_blocked_vote_equals_broadcast_vote(spark, sf01, monkeypatch):
+    from parley.plans import routing
+    broadcast = {r.delivery_id: (r.route, r.score) for r in
+                 routing.route_classify(spark, sf01).collect()}
+    monkeypatch.setattr(RT, "MAX_BROADCAST_CELLS", 0)
+    blocked = {r.delivery_id: (r.route, r.score) for r in
+               routing.route_classify(spark, sf01).collect()}
+    assert broadcast.keys() == blocked.keys()
+    for k, (route, score) in broadcast.items():
+        assert blocked[k][0] == route
+        assert (score is None and blocked[k][1] is None) or abs(score - blocked[k][1]) < 1e-9
