@@ -134,3 +134,37 @@ def test_feed_pages_round_trip(spark, sf01, scratch):
     assert sorted(map(tuple, records.collect())) == sorted(map(tuple, expected.collect()))
     assert rejected.count() == len(feed) - expected.count()
     assert read_article_feed(spark, sf01).count() > 0
+
+
+def test_record_api_reader_pages_through_offsets():
+    import datetime as dt
+
+    from parley.sources.record_api import RecordApiReader
+    # Made-up API pages: three pages chained by offset tokens, one bad record.
+    pages = {None: {"records": [{"id": "r1", "fields": {"article_id": "1", "url": "u1",
+                                                        "created_at": "2026-01-01T10:00:00Z"}}],
+                    "offset": "p2"},
+             "p2": {"records": [{"id": "r2", "fields": {"article_id": "x"}},
+                                {"id": "r3", "fields": {"article_id": 3, "email": "E@x"}}],
+                    "offset": "p3"},
+             "p3": {"records": []}}
+    seen = []
+
+    def page(offset, size):
+        seen.append((offset, size))
+        return pages[offset]
+
+    reader = RecordApiReader({"page_size": "2"}, page_fn=page)
+    rows = list(reader.read(reader.partitions()[0]))
+    assert rows == [(1, "u1", None, dt.datetime(2026, 1, 1, 10, 0), None),
+                    (None, None, None, None, None), (3, None, "E@x", None, None)]
+    assert seen == [(None, 2), ("p2", 2), ("p3", 2)]
+
+
+def test_record_api_source_registers(spark):
+    from parley.schemas import TABLES
+    from parley.sources.record_api import register
+    register(spark)
+    # Loading resolves the declared schema; no page is fetched until an action.
+    df = spark.read.format("record_api").option("url", "http://unused.invalid/feed").load()
+    assert df.schema == TABLES["article_feed"]
