@@ -8,6 +8,7 @@ a shared file system, so a machine-local temporary folder would be wrong.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +46,16 @@ def build_session(master: str | None = None, app_name: str = "parley",
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session.
 
-    Raises when the session names none: the caller must configure
-    ``spark.checkpoint.dir`` (or call ``SparkContext.setCheckpointDir``).
+    On a cluster the caller must configure ``spark.checkpoint.dir`` (or call
+    ``SparkContext.setCheckpointDir``); without it this raises.  Only a
+    session in local mode, where driver and executors share one machine,
+    gets a fresh temporary folder of its own when none is set.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="parley-local-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise ValueError("spark.checkpoint.dir is not set; jobs that write "
                          "snapshots or checkpoints need a shared folder")
