@@ -212,3 +212,32 @@ def test_index_refresh_matches_the_files(spark, sf01):
     ids = [r.chunk_id for r in out]
     assert len(ids) == len(set(ids))
     assert articles.index_sync(spark, sf01).count() > 0
+
+
+def test_ask_tables_retries_with_the_error(spark, sf01, scratch):
+    base = os.path.join(scratch, "t3")
+    os.makedirs(base)
+    for name in ["routes", "embedding_cache", "exchanges", "chats_history", "article_feed",
+                 "page_fetches", "processed_articles", "doc_files", "chunk_index",
+                 "rag_questions"]:
+        os.symlink(os.path.join(sf01, f"{name}.parquet"), os.path.join(base, f"{name}.parquet"))
+    spark.read.parquet(os.path.join(sf01, "inbound_messages.parquet")) \
+        .withColumn("from_addr", F.lit("admin")).write.parquet(
+            os.path.join(base, "inbound_messages.parquet"))
+
+    def rule(prompt):
+        if "It failed with" in prompt:
+            return "SELECT count(*) AS n FROM exchanges"
+        return "SELECT nope FROM exchanges"
+    out = agents.ask_tables(spark, base, script(rule)).collect()
+    assert out and all(r.error is None and r.sql.startswith("SELECT count") for r in out)
+
+
+def test_stream_replies_sends_each_part_once(spark, sf01, scratch):
+    from parley.operators.outbox import DryRunSender
+    from parley.streaming import replies
+    work = os.path.join(scratch, "w")
+    replies.stream_replies(spark, sf01, work, sender=DryRunSender())
+    sent = spark.read.parquet(os.path.join(work, "deliveries"))
+    outbox = spark.read.parquet(os.path.join(work, "outbox"))
+    assert sent.where("status = 'sent'").count() == outbox.count() > 0
