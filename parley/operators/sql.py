@@ -114,14 +114,16 @@ def sql_step(spark: SparkSession, name: str, query: str, output_path: str, run_l
              transform: Callable[[DataFrame], DataFrame] = lambda d: d, params=None) -> DataFrame:
     """Run a named SQL step, transform, write the result and log its metadata.
 
-    The row count is observed while the result is written (one pass), then
+    ``output_path`` must not exist yet (nothing is overwritten).  The row
+    count is observed while the result is written (one pass), then
     one metadata row (step, row count, column names) is appended to the run
     table.  Returns the written result, read back.
     """
     from pyspark.sql import Observation
     df = transform(spark.sql(query, args=params) if params else spark.sql(query))
     obs = Observation(f"step-{name}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(output_path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
+        .parquet(output_path)
     count = int(obs.get["rows"])
     meta = spark.createDataFrame([(name, count, list(df.columns))],
                                  T.StructType(RUN_LOG.fields[:3]))

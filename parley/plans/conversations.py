@@ -38,9 +38,11 @@ def validate_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_validated(checked: DataFrame, valid_path: str, rejected_path: str) -> None:
-    """Write valid rows and rejected rows (with violations) to two tables."""
-    checked.where("valid").drop("valid", "violations").write.mode("overwrite").parquet(valid_path)
-    checked.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(rejected_path)
+    """Write valid rows and rejected rows (with violations) to two new tables."""
+    checked.where("valid").drop("valid", "violations").write.mode("errorifexists") \
+        .parquet(valid_path)
+    checked.where(~F.col("valid")).drop("valid").write.mode("errorifexists") \
+        .parquet(rejected_path)
 
 
 def normalize_address(spark: SparkSession, base: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, url: str, table: str, properties: dict[str, str],
-                mode: str = "overwrite", batch_size: int = 1000) -> None:
-    """Write ``df`` to ``table`` through the JDBC connection."""
+                mode: str = "errorifexists", batch_size: int = 1000) -> None:
+    """Write ``df`` to ``table`` through the JDBC connection (a new table by default)."""
     (df.write.mode(mode).option("batchsize", batch_size)
      .jdbc(url, table, properties=dict(properties)))
 
