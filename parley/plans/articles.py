@@ -244,3 +244,11 @@ def index_refresh(spark: SparkSession, base: str, encoder=None) -> DataFrame:
     new = assign_serial_ids(build_index(docs, encoder), int(top),
                             [F.col("doc_id"), F.col("chunk_no")], id_col="chunk_id")
     return kept.unionByName(new.select(*index.columns))
+STALE_FLAGGED_STORE_SQL = "WITH " + _FEED_RECORDS_SQL + """,
+stale AS (
+  SELECT p.article_id FROM processed_articles p JOIN feed f ON p.article_id = f.article_id
+  WHERE NOT p.reprocess AND f.last_update > p.created_at)
+SELECT article_id, url, content, summary, created_at,
+       reprocess OR article_id IN (SELECT article_id FROM stale) AS reprocess
+FROM processed_articles
+"""

@@ -69,3 +69,21 @@ SEGMENT_CUSTOMERS_SQL = SEGMENT_CUSTOMERS.replace(":segment", "'BUILDING'").repl
     ":min_balance", "0")
 TOP_BALANCES_SQL = TOP_BALANCES + " LIMIT 10"
 DAILY_EXCHANGES_SQL = DAILY_EXCHANGES
+
+# The catalog description, from DuckDB's information schema with its type
+# names spelled as Spark's SQL type names.
+SERVICE_COLUMNS_SQL = """
+SELECT table_name, ordinal_position::INTEGER AS ordinal, column_name,
+       CASE data_type
+         WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DOUBLE' THEN 'double'
+         WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+         WHEN 'FLOAT[]' THEN 'array<float>' WHEN 'VARCHAR[]' THEN 'array<string>'
+         WHEN 'STRUCT("role" VARCHAR, "content" VARCHAR)[]'
+           THEN 'array<struct<role:string,content:string>>'
+         ELSE data_type END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('inbound_messages', 'exchanges', 'chats_history', 'routes',
+                     'embedding_cache', 'article_feed', 'page_fetches', 'processed_articles',
+                     'doc_files', 'chunk_index', 'rag_questions')
+"""
