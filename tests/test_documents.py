@@ -1,4 +1,7 @@
-"""Reading a documentation folder: hidden-looking names, empty files, exact text."""
+"""Reading a documentation folder: hidden-looking names, empty files, exact text.
+
+The files and their contents are made up for the tests.
+"""
 
 import os
 

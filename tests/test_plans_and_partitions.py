@@ -1,4 +1,7 @@
-"""Plan shape, partition independence and gate boundaries."""
+"""Plan shape, partition independence and gate boundaries.
+
+The fetched pages in the gate test are made up for the test.
+"""
 
 import os
 

@@ -1,4 +1,7 @@
-"""Keyed records and histories on small hand-made tables (with odd rows)."""
+"""Keyed records and histories on small hand-made tables (with odd rows).
+
+All senders, messages, turns and articles here are made up for the tests.
+"""
 
 import datetime as dt
 

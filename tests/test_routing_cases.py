@@ -1,4 +1,7 @@
-"""The route vote, authorization and notes on small hand-made tables."""
+"""The route vote, authorization and notes on small hand-made tables.
+
+The routes, notes, senders and messages here are made up for the tests.
+"""
 
 import datetime as dt
 
