@@ -168,3 +168,23 @@ def test_record_api_source_registers(spark):
     # Loading resolves the declared schema; no page is fetched until an action.
     df = spark.read.format("record_api").option("url", "http://unused.invalid/feed").load()
     assert df.schema == TABLES["article_feed"]
+
+
+def test_markdown_keeps_every_body_word_in_order(sf01):
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+    pages = pq.read_table(os.path.join(sf01, "page_fetches.parquet"), columns=["html"]).to_pylist()
+    checked = 0
+    for row in pages:
+        html = row["html"]
+        if not html:
+            continue
+        md = re.sub(r"!\[([^\]]*)\]\([^)]*\)", r"\1", html_to_markdown(html))
+        md = re.sub(r"\]\([^)]*\)", "]", md)
+        body = re.sub(r"(?is)<head.*?</head>", "", html)
+        # Block breaks may split words that the plain text glues together.
+        assert "".join(re.findall(r"\w+", md)) == "".join(re.findall(r"\w+", html_to_text(body)))
+        checked += 1
+    assert checked > 0
