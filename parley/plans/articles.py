@@ -252,3 +252,30 @@ SELECT article_id, url, content, summary, created_at,
        reprocess OR article_id IN (SELECT article_id FROM stale) AS reprocess
 FROM processed_articles
 """
+
+# Page text by a regular-expression chain: valid for the regular markup of
+# these pages only (the job itself uses a real HTML parser).  Entities seen
+# in the pages are decoded, ``&amp;`` last so that nothing is decoded twice.
+_PAGE_TEXT_EXPR = """
+replace(replace(replace(replace(replace(replace(replace(replace(
+  regexp_replace(
+    regexp_replace(
+      regexp_replace(
+        regexp_replace(
+          regexp_replace(html, '(?s)<!--.*?-->', '', 'g'),
+          '(?is)<!doctype[^>]*>', '', 'g'),
+        '(?is)<script\\b[^>]*>.*?</script\\s*>', '', 'g'),
+      '(?is)<style\\b[^>]*>.*?</style\\s*>', '', 'g'),
+    '(?s)<[^>]+>', '', 'g'),
+  '&copy;', chr(169)), '&middot;', chr(183)), '&nbsp;', chr(160)), '&quot;', '"'),
+  '&eacute;', chr(233)), '&#8217;', chr(8217)), '&lt;', '<'), '&amp;', '&')
+"""
+PAGE_TEXT_SQL = f"SELECT fetch_id, {_PAGE_TEXT_EXPR} AS text FROM page_fetches WHERE html IS NOT NULL"
+GATED_FETCHES_SQL = f"""
+WITH t AS (SELECT fetch_id, status, coalesce({_PAGE_TEXT_EXPR}, '') AS text
+           FROM page_fetches WHERE method = 'http')
+SELECT fetch_id, coalesce(status = 200, false) AND length(text) >= 100 AS accepted,
+       CASE WHEN status IS NULL OR status <> 200 THEN 'status'
+            WHEN length(text) < 100 THEN 'short' END AS reason
+FROM t
+"""
