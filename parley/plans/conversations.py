@@ -406,3 +406,19 @@ def deliver_outbox(spark: SparkSession, base: str, sender=None) -> DataFrame:
     """
     from parley.operators.outbox import DryRunSender, deliver
     return deliver(write_outbox(spark, base), sender or DryRunSender())
+
+
+
+def _model_input_sql() -> str:
+    from parley.plans.routing import ANNOTATION_CTES, _vote_sql
+    return _vote_sql() + ANNOTATION_CTES + "," + _VALID_SQL + """
+SELECT v.delivery_id,
+       list_concat([{'role': 'system', 'content': 'You are a helpful assistant.'}],
+                   coalesce(h.history, []::STRUCT(role VARCHAR, content VARCHAR)[]),
+                   [{'role': 'user', 'content': a.annotated}]) AS messages
+FROM valid v JOIN annotated a ON v.delivery_id = a.delivery_id
+LEFT JOIN chats_history h ON v.sender = h.sender
+"""
+
+
+MODEL_INPUT_SQL = _model_input_sql()

@@ -179,3 +179,23 @@ def route_traffic_hourly(spark: SparkSession, base: str, work: str | None = None
         lambda df, bid: traffic_batch(df, bid, clock, counts, f"{work}/emitted", route_fn))
     run_until_caught_up(writer, f"{work}/checkpoint")
     return counts.latest()
+
+
+def _traffic_sql() -> str:
+    from parley.plans.routing import _vote_sql
+    return _vote_sql() + """,
+ordered AS (
+  SELECT m.delivery_id, m.received_at, c.route,
+         max(m.received_at) OVER (ORDER BY m.delivery_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top
+  FROM inbound_messages m JOIN classified c ON m.delivery_id = c.delivery_id)
+SELECT time_bucket(INTERVAL 1 HOUR, received_at AT TIME ZONE 'UTC') AS window_start,
+       coalesce(route, 'none') AS route, count(*) AS n
+FROM ordered
+WHERE top IS NULL OR received_at >= top - INTERVAL 48 HOUR
+GROUP BY 1, 2
+"""
+
+
+# Reference SQL (DuckDB): final hourly counts of the traffic stream.
+HOURLY_ROUTE_TRAFFIC_SQL = _traffic_sql()

@@ -120,3 +120,22 @@ def stream_history(spark: SparkSession, base: str, work: str | None = None,
     latest = updates.groupBy("sender").agg(F.max_by(F.struct("n_turns", "user_messages",
                                                              "updated_at"), "batch_id").alias("r"))
     return latest.select("sender", "r.n_turns", "r.user_messages", "r.updated_at")
+
+
+# Reference SQL (DuckDB): the open model replies aside, what the stream leaves
+# per sender.
+SENDER_HISTORY_SUMMARY_SQL = """
+WITH valid AS (
+  SELECT *, string_split(from_addr, 'whatsapp:')[-1] AS sender FROM inbound_messages
+  WHERE sms_message IS NOT NULL AND num_media IS NOT NULL AND sms_sid IS NOT NULL
+    AND sms_status IS NOT NULL AND body IS NOT NULL AND to_addr IS NOT NULL
+    AND num_segments IS NOT NULL AND message_sid IS NOT NULL AND account_sid IS NOT NULL
+    AND from_addr IS NOT NULL AND api_version IS NOT NULL),
+per AS (
+  SELECT sender, count(*) AS n, list(body ORDER BY delivery_id) AS user_messages,
+         arg_max(received_at, delivery_id) AS updated_at
+  FROM valid GROUP BY sender)
+SELECT p.sender, (coalesce(len(h.history), 0) + 2 * p.n)::INTEGER AS n_turns, p.user_messages,
+       p.updated_at
+FROM per p LEFT JOIN chats_history h ON p.sender = h.sender
+"""
