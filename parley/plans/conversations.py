@@ -422,3 +422,43 @@ LEFT JOIN chats_history h ON v.sender = h.sender
 
 
 MODEL_INPUT_SQL = _model_input_sql()
+
+
+# Message parts by a recursive CTE.  The white-space class is Python's notion
+# of white space (Unicode separators plus tab to carriage return, U+001C to
+# U+001F and U+0085); the last white-space run of a window is found with a
+# lazy prefix.
+_WS = r"[\t-\r\x{1C}-\x{1F}\x{85}\pZ]"
+_NWS = r"[^\t-\r\x{1C}-\x{1F}\x{85}\pZ]"
+
+
+def _parts_sql(source: str, limit: int = MESSAGE_LIMIT) -> str:
+    window = f"substr(rest, 1, {limit})"
+    has_ws = f"regexp_matches({window}, '{_WS}')"
+    prefix = f"regexp_extract({window}, '(?s)^(.*?){_WS}+{_NWS}*$', 1)"
+    run = f"regexp_extract({window}, '(?s)^.*?({_WS}+){_NWS}*$', 1)"
+    cut = (f"CASE WHEN length(rest) <= {limit} THEN length(rest) "
+           f"WHEN NOT {has_ws} THEN {limit} "
+           f"WHEN length({prefix}) > 0 AND right({prefix}, 1) IN ('.', '?', '!', ';', ':') "
+           f"THEN length({prefix}) ELSE length({prefix}) + length({run}) END")
+    return f"""
+WITH RECURSIVE src AS ({source}),
+steps(key, part_no, part, rest) AS (
+  SELECT key, -1, NULL::VARCHAR, text FROM src WHERE text IS NOT NULL AND text <> ''
+  UNION ALL
+  SELECT key, part_no + 1, substr(rest, 1, cut), substr(rest, cut + 1)
+  FROM (SELECT *, {cut} AS cut FROM steps WHERE rest <> '') s)
+SELECT key, part_no::INTEGER AS part_no, part FROM steps WHERE part_no >= 0
+"""
+
+
+MESSAGE_PARTS_SQL = "SELECT key AS id, part_no, part FROM (" + _parts_sql(
+    "SELECT id AS key, response AS text FROM exchanges") + ")"
+OUTBOX_PARTS_SQL = """
+SELECT p.key AS message_id, p.part_no, 'whatsapp:' || e.sender AS recipient, p.part AS body,
+       'pending' AS status
+FROM (""" + _parts_sql(
+    "SELECT id::VARCHAR AS key, response AS text FROM exchanges WHERE sender IS NOT NULL") + \
+    """) p JOIN exchanges e ON p.key = e.id::VARCHAR"""
+DRY_RUN_DELIVERIES_SQL = """
+SELECT message_id, part_no, recipient, 'sent' AS status FROM (""" + OUTBOX_PARTS_SQL + ")"
