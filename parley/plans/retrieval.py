@@ -293,3 +293,30 @@ ranked AS (
   FROM scored WHERE score > 0)
 SELECT question_id, rank::INTEGER AS rank, doc_id, score FROM ranked WHERE rank <= 3
 """
+
+
+def retrieval_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """How often each indexed document is retrieved by ``knn_join``.
+
+    One row per document of the chunk index: its chunk count, the number of
+    (question, chunk) hits on its chunks and the number of distinct questions
+    that retrieved it (0 for documents no question reaches).
+    """
+    index = read_table(spark, base, "chunk_index").select("chunk_id", "doc_id")
+    hits = knn_join(spark, base).join(index, "chunk_id")
+    per_doc = hits.groupBy("doc_id").agg(F.count(F.lit(1)).alias("hits"),
+                                         F.count_distinct("question_id").alias("questions"))
+    chunks = index.groupBy("doc_id").agg(F.count(F.lit(1)).alias("chunks"))
+    return chunks.join(per_doc, "doc_id", "left").select(
+        "doc_id", "chunks", F.coalesce("hits", F.lit(0)).alias("hits"),
+        F.coalesce("questions", F.lit(0)).alias("questions"))
+
+
+RETRIEVAL_COVERAGE_SQL = "WITH " + _QUESTION_VECTORS_SQL + """,
+per_doc AS (
+  SELECT ci.doc_id, count(*) AS hits, count(DISTINCT h.question_id) AS questions
+  FROM hits h JOIN chunk_index ci ON h.chunk_id = ci.chunk_id GROUP BY ci.doc_id),
+chunks AS (SELECT doc_id, count(*) AS chunks FROM chunk_index GROUP BY doc_id)
+SELECT c.doc_id, c.chunks, coalesce(p.hits, 0) AS hits, coalesce(p.questions, 0) AS questions
+FROM chunks c LEFT JOIN per_doc p ON c.doc_id = p.doc_id
+"""
