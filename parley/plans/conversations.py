@@ -462,3 +462,23 @@ FROM (""" + _parts_sql(
     """) p JOIN exchanges e ON p.key = e.id::VARCHAR"""
 DRY_RUN_DELIVERIES_SQL = """
 SELECT message_id, part_no, recipient, 'sent' AS status FROM (""" + OUTBOX_PARTS_SQL + ")"
+
+
+# JSON bodies by a per-character escape: quote and backslash, the five short
+# escapes, other control characters and everything above U+007E as lower-case
+# \u escapes (UTF-16 pairs beyond U+FFFF).
+SEARCH_PAYLOADS_SQL = r"""
+SELECT question_id,
+  '{"q": ' || CASE WHEN text IS NULL THEN 'null' WHEN text = '' THEN '""'
+  ELSE '"' || array_to_string(list_transform(string_split(text, ''), lambda c:
+    CASE WHEN c = '"' THEN '\"' WHEN c = '\' THEN '\\'
+         WHEN c = chr(8) THEN '\b' WHEN c = chr(12) THEN '\f' WHEN c = chr(10) THEN '\n'
+         WHEN c = chr(13) THEN '\r' WHEN c = chr(9) THEN '\t'
+         WHEN unicode(c) < 32 OR (unicode(c) > 126 AND unicode(c) < 65536)
+           THEN '\u' || lpad(lower(hex(unicode(c))), 4, '0')
+         WHEN unicode(c) >= 65536
+           THEN '\u' || lower(hex(55296 + ((unicode(c) - 65536) >> 10)))
+                || '\u' || lower(hex(56320 + ((unicode(c) - 65536) & 1023)))
+         ELSE c END), '') || '"' END || '}' AS payload
+FROM rag_questions
+"""
