@@ -320,3 +320,23 @@ chunks AS (SELECT doc_id, count(*) AS chunks FROM chunk_index GROUP BY doc_id)
 SELECT c.doc_id, c.chunks, coalesce(p.hits, 0) AS hits, coalesce(p.questions, 0) AS questions
 FROM chunks c LEFT JOIN per_doc p ON c.doc_id = p.doc_id
 """
+
+
+def duplicate_chunks(spark: SparkSession, base: str) -> DataFrame:
+    """Chunk texts that occur in more than one document of the index.
+
+    Equal texts tie in every nearest-chunk search, so these are the places
+    where documentation repeats itself.  One row per such text, with its
+    document ids in ascending order and its number of chunks.
+    """
+    index = read_table(spark, base, "chunk_index").select("doc_id", "text")
+    return (index.groupBy("text")
+            .agg(F.array_sort(F.collect_set("doc_id")).alias("doc_ids"),
+                 F.count(F.lit(1)).alias("n_chunks"))
+            .where(F.size("doc_ids") > 1))
+
+
+DUPLICATE_CHUNKS_SQL = """
+SELECT text, list_sort(list(DISTINCT doc_id)) AS doc_ids, count(*) AS n_chunks
+FROM chunk_index GROUP BY text HAVING count(DISTINCT doc_id) > 1
+"""
