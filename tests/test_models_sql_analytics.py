@@ -220,3 +220,16 @@ def test_kmeans_round_cap_keeps_the_last_assignment(spark):
     for i, b in enumerate(keys):
         assert got[b][0] == assign[i]
         assert abs(got[b][1] - ((x[i] - moved[assign[i]]) ** 2).sum()) < 1e-9
+
+
+# Cut 5 prunes most questions and scores the rest in full; cut 10 prunes all.
+@pytest.mark.parametrize("common_df", [0, 2, 5, 10])
+def test_pruned_bm25_equals_full_scoring(spark, sf01, common_df):
+    from parley.operators.search import bm25_top_k
+    from parley.sources.tables import read_table
+    docs = read_table(spark, sf01, "doc_files").select("doc_id", "text")
+    qs = read_table(spark, sf01, "rag_questions").select("question_id", "text")
+    full = bm25_top_k(qs, docs, 3, query_id="question_id", prune_min_docs=1 << 62).collect()
+    pruned = bm25_top_k(qs, docs, 3, query_id="question_id", prune_min_docs=0,
+                        common_df=common_df).collect()
+    assert sorted(map(tuple, pruned)) == sorted(map(tuple, full)) and full
