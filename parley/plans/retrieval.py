@@ -326,17 +326,20 @@ def duplicate_chunks(spark: SparkSession, base: str) -> DataFrame:
     """Chunk texts that occur in more than one document of the index.
 
     Equal texts tie in every nearest-chunk search, so these are the places
-    where documentation repeats itself.  One row per such text, with its
-    document ids in ascending order and its number of chunks.
+    where documentation repeats itself.  One row per such text and document,
+    with the number of documents holding the text; counts are aggregates, so
+    a boilerplate chunk found in a large share of the documents is never
+    gathered into one row.
     """
     index = read_table(spark, base, "chunk_index").select("doc_id", "text")
-    return (index.groupBy("text")
-            .agg(F.array_sort(F.collect_set("doc_id")).alias("doc_ids"),
-                 F.count(F.lit(1)).alias("n_chunks"))
-            .where(F.size("doc_ids") > 1))
+    pairs = index.groupBy("text", "doc_id").agg(F.count(F.lit(1)).alias("n_chunks"))
+    shared = pairs.groupBy("text").agg(F.count(F.lit(1)).alias("n_docs")) \
+        .where(F.col("n_docs") > 1)
+    return pairs.join(shared, "text").select("text", "doc_id", "n_chunks", "n_docs")
 
 
 DUPLICATE_CHUNKS_SQL = """
-SELECT text, list_sort(list(DISTINCT doc_id)) AS doc_ids, count(*) AS n_chunks
-FROM chunk_index GROUP BY text HAVING count(DISTINCT doc_id) > 1
+WITH pairs AS (SELECT text, doc_id, count(*) AS n_chunks FROM chunk_index GROUP BY 1, 2),
+shared AS (SELECT text, count(*) AS n_docs FROM pairs GROUP BY text HAVING count(*) > 1)
+SELECT p.text, p.doc_id, p.n_chunks, s.n_docs FROM pairs p JOIN shared s ON p.text = s.text
 """
