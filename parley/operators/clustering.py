@@ -6,7 +6,8 @@ the points: the k centres (k rows, broadcast) assign every point, the
 partial sums per cluster and dimension are aggregated map-side, and only the
 k new centres come back to the driver.  The same pass also counts how many
 points changed cluster since the previous centres, which is the stopping
-rule, so the lineage never grows with the number of rounds.
+rule, so the lineage never grows with the number of rounds.  Centre sums
+are exact decimals, so results do not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -101,14 +102,16 @@ def _round(spark, pts: DataFrame, vec_col: str, centres: np.ndarray, previous):
                                 "vec": list(qmat)})
 
     assigned = pts.mapInPandas(assign, schema)
+    # Decimal sums are exact in any order, so the centres (and with them the
+    # assignments) do not depend on how the points are partitioned.
     per_dim = (assigned.select("cluster", F.posexplode("vec").alias("d", "x"))
-               .groupBy("cluster", "d").agg(F.sum("x").alias("s")))
+               .groupBy("cluster", "d").agg(F.sum(F.col("x").cast("decimal(38,18)")).alias("s")))
     counts = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"),
                                             F.sum("changed").alias("changed"))
     sums = (per_dim.groupBy("cluster")
             .agg(F.array_sort(F.collect_list(F.struct("d", "s"))).alias("sums")))
     rows = counts.join(sums, "cluster").collect()
-    stats = [(r["cluster"], r["n"], [x["s"] for x in r["sums"]]) for r in rows]
+    stats = [(r["cluster"], r["n"], [float(x["s"]) for x in r["sums"]]) for r in rows]
     changed = sum(int(r["changed"]) for r in rows)
     shared.unpersist()
     return stats, changed
