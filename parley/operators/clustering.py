@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parley.functions.vectors import squared_distances, to_matrix
+from parley.session import cut_lineage
 
 MAX_K = 10_000
 
@@ -42,7 +43,9 @@ def kmeans_fixed_start(points: DataFrame, key: str, vec_col: str, k: int = 8,
     """
     if k > MAX_K:
         raise ValueError(f"k={k} exceeds {MAX_K}")
-    pts = points.where(F.col(vec_col).isNotNull()).select(key, vec_col)
+    # The points are materialised once: every round rereads them instead of
+    # recomputing whatever produced them.
+    pts = cut_lineage(points.where(F.col(vec_col).isNotNull()).select(key, vec_col))
     start = pts.orderBy(key).limit(k).select(vec_col).collect()
     out_schema = T.StructType([T.StructField(key, pts.schema[key].dataType),
                                T.StructField("cluster", T.IntegerType()),
