@@ -37,6 +37,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, versions: BatchState, store:
                   initial: DataFrame, fetches: DataFrame, model: ModelFactory,
                   now: dt.datetime, template: str = A.REWRITE_TEMPLATE) -> None:
     spark = batch.sparkSession
+    if store.is_complete(batch_id):
+        return  # a replay of a batch whose results were all written: no model call
     raw = versions.before(batch_id).unionByName(batch.select(*TABLES["article_feed"].fieldNames()))
     latest = A.latest_versions(raw)
     versions.write(latest, batch_id)
