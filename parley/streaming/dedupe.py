@@ -1,7 +1,7 @@
 """Streams with bounded lateness: delivery de-duplication and hourly route
 traffic.
 
-Lateness is judged in delivery order against the running maximum of event
+Lateness is measured in delivery order against the running maximum of event
 time (``parley.streaming.ordered``), carried between micro-batches in a
 one-row state table, so the kept rows do not depend on batch boundaries.
 Duplicate state holds only kept deliveries recent enough to matter: one that

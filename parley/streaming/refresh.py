@@ -5,7 +5,7 @@ since the last run (``availableNow``) and stops.  Per micro-batch:
 
 * the latest raw version of every article seen so far is carried in a state
   table, so feed records are the same as a one-shot read of the whole feed;
-* the articles the batch touched are judged pending against the store as it
+* the articles the batch touched are checked for pending work against the store as it
   was before the stream began, extracted and rewritten with their current
   record, and upserted into the store snapshot of the batch;
 * a rewrite already written by an earlier batch for the same url and content
