@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Sampling defaults of the article rewrite: temperature and output token cap.
 DEFAULT_TEMPERATURE = 0.8
 DEFAULT_MAX_TOKENS = 8096
 
