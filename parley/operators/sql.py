@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_ROW_LIMIT = 10
+DEFAULT_ROW_LIMIT = 10  # rows a bounded select returns unless asked for more
 
 _WRITE_WORDS = re.compile(
     r"\b(insert|update|delete|merge|drop|create|alter|truncate|grant|revoke|"

@@ -100,3 +100,19 @@ def test_blocked_vote_equals_broadcast_vote(spark, sf01, monkeypatch):
     for k, (route, score) in broadcast.items():
         assert blocked[k][0] == route
         assert (score is None and blocked[k][1] is None) or abs(score - blocked[k][1]) < 1e-9
+
+
+def test_saved_route_model_scores_the_same(spark, sf01, scratch):
+    import os
+
+    from parley.operators.vectors import latest_vectors, with_vectors
+    from parley.plans import routing
+    from parley.sources.tables import read_table
+    path = os.path.join(scratch, "model")
+    trained = {r.delivery_id: r.route for r in
+               routing.route_model_train(spark, sf01, model_path=path).collect()}
+    msgs = with_vectors(read_table(spark, sf01, "inbound_messages"), "body",
+                        latest_vectors(read_table(spark, sf01, "embedding_cache")))
+    again = {r.delivery_id: r.route for r in
+             routing.score_with_saved_model(spark, path, msgs).collect()}
+    assert again == trained
