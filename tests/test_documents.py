@@ -36,3 +36,15 @@ def test_index_round_trip_and_encoder_check(spark, scratch):
     assert {r.doc_id for r in back.collect()} == {1}
     with pytest.raises(ValueError):
         load_index(spark, path, "other-encoder")
+
+
+def test_index_folder_with_path_hash_ids(spark, scratch):
+    from parley.operators.retrieval import index_folder
+    root = os.path.join(scratch, "docs")
+    os.makedirs(os.path.join(root, "guides"))
+    for name, text in {"guides/a.md": "alpha " * 300, "b.md": "beta gamma", "c.txt": "skip"}.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    index = index_folder(spark, root, os.path.join(scratch, "idx"), EncoderFactory()).collect()
+    assert {r.source for r in index} == {"../../../guides/a.md", "../../../b.md"}
+    assert len({r.doc_id for r in index}) == 2 and all(r.encoder == "hashing-32" for r in index)
