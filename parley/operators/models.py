@@ -122,6 +122,8 @@ def embed_column(df: DataFrame, text_col: str, encoder: EncoderFactory,
     def run(batches):
         client = encoder()
         for pdf in batches:
+            if len(pdf) == 0:
+                continue
             texts = pdf[text_col].tolist()
             todo = [i for i, t in enumerate(texts) if isinstance(t, str) and t != ""]
             vectors = [None] * len(texts)
@@ -255,6 +257,8 @@ def complete(df: DataFrame, prompt_col: str, model: ModelFactory,
     def run(batches):
         client = model()
         for pdf in batches:
+            if len(pdf) == 0:
+                continue
             replies, errors = [], []
             for value in pdf[prompt_col].tolist():
                 messages = _as_messages(value)

@@ -108,6 +108,8 @@ def vote_routes(messages: DataFrame, utterances: DataFrame, key: str = "delivery
         positions = {(m.routes[int(r)], int(u)): j
                      for j, (r, u) in enumerate(zip(m.route_idx, m.utterance_no))}
         for pdf in batches:
+            if len(pdf) == 0:
+                continue
             out_r, out_s, out_b = [], [], []
             vecs = pdf[vec_col].tolist()
             present = [i for i, v in enumerate(vecs) if v is not None]

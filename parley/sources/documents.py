@@ -56,8 +56,9 @@ def list_files(spark: SparkSession, root: str, suffix: str = ".md") -> DataFrame
                               if i.type == pafs.FileType.File and i.base_name.endswith(suffix)]
                 elif entry.rsplit("/", 1)[-1].endswith(suffix):
                     found.append(entry)
-            yield pd.DataFrame({"path": found,
-                                "rel_path": [p[len(base) + 1:] for p in found]})
+            if found:
+                yield pd.DataFrame({"path": found,
+                                    "rel_path": [p[len(base) + 1:] for p in found]})
 
     return tops.mapInPandas(walk, schema)
 
@@ -76,6 +77,8 @@ def read_documents(spark: SparkSession, root: str, suffix: str = ".md",
     def read(batches):
         filesystem, _ = _fs_and_path(root)
         for pdf in batches:
+            if len(pdf) == 0:
+                continue
             texts = []
             for path in pdf["path"].tolist():
                 with filesystem.open_input_stream(path) as stream:
