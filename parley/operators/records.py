@@ -92,6 +92,13 @@ def apply_changes(store: DataFrame, changes: DataFrame, key: str) -> tuple[DataF
     on the key applies everything; ``counts`` has one row with the number of
     rows inserted, updated and deleted.
     """
+    j = _joined_changes(store, changes, key)
+    counts = j.agg(*_effect_counts())
+    return _kept_rows(j, store.columns), counts
+
+
+def _joined_changes(store: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The store fully outer-joined to the changes, with each row's ``_effect``."""
     cols = store.columns
     ch = changes.withColumn("op", F.when(F.col("op") == "remove", "delete").otherwise(F.col("op")))
     old = store.select(*[F.col(c).alias(f"_o_{c}") for c in cols], F.lit(True).alias("_old"))
@@ -104,11 +111,30 @@ def apply_changes(store: DataFrame, changes: DataFrame, key: str) -> tuple[DataF
               .when((op == "update") & exists, F.lit("updated"))
               .when((op == "delete") & exists, F.lit("deleted"))
               .otherwise(F.when(exists, F.lit("keep")).otherwise(F.lit("none"))))
-    j = j.withColumn("_effect", effect)
+    return j.withColumn("_effect", effect)
+
+
+def _effect_counts():
+    return [F.count(F.when(F.col("_effect") == e, 1)).alias(e)
+            for e in ("inserted", "updated", "deleted")]
+
+
+def _kept_rows(j: DataFrame, cols: list[str]) -> DataFrame:
     take_new = F.col("_effect").isin("inserted", "updated")
-    result = (j.where(F.col("_effect").isin("keep", "inserted", "updated"))
-              .select(*[F.when(take_new, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")).alias(c)
-                        for c in cols]))
-    counts = j.agg(*[F.count(F.when(F.col("_effect") == e, 1)).alias(e)
-                     for e in ("inserted", "updated", "deleted")])
-    return result, counts
+    return (j.where(F.col("_effect").isin("keep", "inserted", "updated"))
+            .select(*[F.when(take_new, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")).alias(c)
+                      for c in cols]))
+
+
+def write_changes(store: DataFrame, changes: DataFrame, key: str, path: str) -> dict:
+    """Apply keyed changes and write the result as a new snapshot at ``path``.
+
+    The inserted, updated and deleted counts are observed while the snapshot
+    is written, in the same pass; ``path`` must not exist (the table being
+    read is never overwritten).  Returns the counts.
+    """
+    from pyspark.sql import Observation
+    obs = Observation("keyed-changes")
+    joined = _joined_changes(store, changes, key).observe(obs, *_effect_counts())
+    _kept_rows(joined, store.columns).write.mode("errorifexists").parquet(path)
+    return dict(obs.get)

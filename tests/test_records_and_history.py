@@ -130,3 +130,17 @@ def test_feed_versions_and_pending_articles(spark):
     assert rejected.count() == 1
     store = spark.createDataFrame([(1, False), (2, True)], "article_id long, reprocess boolean")
     assert sorted(r.article_id for r in pending_articles(records, store).collect()) == [2, 3]
+
+
+def test_changes_written_as_snapshot_with_observed_counts(spark, scratch):
+    import os
+    store = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
+    changes = spark.createDataFrame([(1, "A", "update"), (2, None, "delete"), (4, "d", "insert"),
+                                     (9, "x", "update")], "k long, v string, op string")
+    path = os.path.join(scratch, "snap")
+    counts = REC.write_changes(store, changes, "k", path)
+    assert counts == {"inserted": 1, "updated": 1, "deleted": 1}
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, "A"), (3, "c"), (4, "d")]
+    import pytest
+    with pytest.raises(Exception):
+        REC.write_changes(store, changes, "k", path)
