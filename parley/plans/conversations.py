@@ -38,11 +38,20 @@ def validate_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_validated(checked: DataFrame, valid_path: str, rejected_path: str) -> None:
-    """Write valid rows and rejected rows (with violations) to two new tables."""
-    checked.where("valid").drop("valid", "violations").write.mode("errorifexists") \
-        .parquet(valid_path)
-    checked.where(~F.col("valid")).drop("valid").write.mode("errorifexists") \
-        .parquet(rejected_path)
+    """Write valid rows and rejected rows (with violations) to two new tables.
+
+    The checked rows are kept (memory, then disk) across the two writes, so
+    validation runs once; a lost executor's share is simply recomputed.
+    """
+    from pyspark import StorageLevel
+    kept = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept.where("valid").drop("valid", "violations").write.mode("errorifexists") \
+            .parquet(valid_path)
+        kept.where(~F.col("valid")).drop("valid").write.mode("errorifexists") \
+            .parquet(rejected_path)
+    finally:
+        kept.unpersist()
 
 
 def normalize_address(spark: SparkSession, base: str) -> DataFrame:

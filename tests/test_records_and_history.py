@@ -144,3 +144,16 @@ def test_changes_written_as_snapshot_with_observed_counts(spark, scratch):
     import pytest
     with pytest.raises(Exception):
         REC.write_changes(store, changes, "k", path)
+
+
+def test_valid_and_rejected_tables(spark, sf01, scratch):
+    import os
+
+    from parley.plans import conversations as C
+    checked = C.checked_deliveries(spark, sf01)
+    valid, rejected = os.path.join(scratch, "valid"), os.path.join(scratch, "rejected")
+    C.write_validated(checked, valid, rejected)
+    n_valid = spark.read.parquet(valid).count()
+    bad = spark.read.parquet(rejected)
+    assert n_valid + bad.count() == checked.count()
+    assert bad.where("size(violations) = 0").count() == 0 and bad.count() > 0
