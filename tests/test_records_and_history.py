@@ -157,3 +157,22 @@ def test_valid_and_rejected_tables(spark, sf01, scratch):
     bad = spark.read.parquet(rejected)
     assert n_valid + bad.count() == checked.count()
     assert bad.where("size(violations) = 0").count() == 0 and bad.count() > 0
+
+
+def test_appending_the_same_batch_twice_adds_nothing(spark, sf01, scratch):
+    import os
+
+    from parley.plans import conversations as C
+    from parley.sources.tables import read_table
+    # Stand-in replies: each delivery is answered with its own body.
+    answered = C.valid_deliveries(spark, sf01).select(
+        "delivery_id", "received_at", "sender", "body", F.col("body").alias("reply"))
+    log = os.path.join(scratch, "log")
+    seed = read_table(spark, sf01, "exchanges")
+    first = C.append_exchanges(spark, answered, log, seed_log=seed).count()
+    second = C.append_exchanges(spark, answered, log, seed_log=seed).count()
+    stored = spark.read.parquet(log)
+    assert first == answered.count() and second == 0 and stored.count() == first
+    top = seed.agg(F.max("id")).first()[0]
+    assert sorted(r.id for r in stored.collect()) == list(range(top + 1, top + 1 + first))
+    assert "day" in stored.columns
