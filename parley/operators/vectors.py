@@ -331,8 +331,15 @@ def approx_top_k_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 3
     lists = min(lists, n_cand)
     probes = min(lists, n_probe or max(2, int(math.ceil(lists * 0.25))))
     features = c.select("cid", "cvec", array_to_vector("cvec").alias("features"))
-    model = KMeans(k=lists, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="list").fit(features)
+    # k-means rereads its input every round: keep it (memory, then disk)
+    # for the fit instead of recomputing the candidate table each time.
+    from pyspark import StorageLevel
+    fit_input = features.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=lists, seed=seed, maxIter=max_iter, featuresCol="features",
+                       predictionCol="list").fit(fit_input)
+    finally:
+        fit_input.unpersist()
     centres = np.vstack([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
     members = model.transform(features).select("cid", "cvec", F.col("list").cast("int"))
     sizes = members.groupBy("list").count()
