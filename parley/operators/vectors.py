@@ -117,6 +117,8 @@ def _local_top_k(qids, qmat, ks, cids, cmat, metric, c_norms=None):
     out_q, out_r, out_c, out_s = [], [], [], []
     if len(qids) == 0 or len(cids) == 0:
         return out_q, out_r, out_c, out_s
+    qids = np.asarray(qids, dtype=np.int64)
+    ks = np.asarray(ks, dtype=np.int64)
     step = max(1, CELLS_PER_STEP // max(1, len(cids)))
     descending = metric == COSINE
     for start in range(0, len(qids), step):
@@ -124,15 +126,16 @@ def _local_top_k(qids, qmat, ks, cids, cmat, metric, c_norms=None):
         scores = _score(qmat[start:stop], cmat, c_norms, metric)
         kmax = int(ks[start:stop].max())
         best = top_k_rows(scores, kmax, descending)
-        for i in range(stop - start):
-            k = int(ks[start + i])
-            for r in range(min(k, best.shape[1])):
-                j = best[i, r]
-                out_q.append(int(qids[start + i]))
-                out_r.append(r + 1)
-                out_c.append(int(cids[j]))
-                out_s.append(float(scores[i, j]))
-    return out_q, out_r, out_c, out_s
+        ranks = np.arange(best.shape[1])
+        keep = ranks[None, :] < ks[start:stop, None]
+        rows = np.broadcast_to(np.arange(stop - start)[:, None], best.shape)[keep]
+        cols = best[keep]
+        out_q.append(qids[start:stop][rows])
+        out_r.append(np.broadcast_to(ranks[None, :] + 1, best.shape)[keep])
+        out_c.append(np.asarray(cids, dtype=np.int64)[cols])
+        out_s.append(scores[rows, cols])
+    return (np.concatenate(out_q), np.concatenate(out_r), np.concatenate(out_c),
+            np.concatenate(out_s))
 
 
 def _hits_frame(parts) -> pd.DataFrame:
