@@ -64,13 +64,17 @@ def list_files(spark: SparkSession, root: str, suffix: str = ".md") -> DataFrame
 
 
 def read_documents(spark: SparkSession, root: str, suffix: str = ".md",
-                   path_prefix: str = "../../../", read_tasks: int = READ_TASKS) -> DataFrame:
+                   path_prefix: str = "../../../", read_tasks: int | None = None) -> DataFrame:
     """``(path, text)``: every ``suffix`` file below ``root``, whole and unchanged.
 
     ``path`` is ``path_prefix`` plus the file's path relative to ``root``.
     Files are decoded as UTF-8; empty files give empty text.
     """
-    files = list_files(spark, root, suffix).repartition(read_tasks, "rel_path")
+    # Spread the files over tasks by path; without an explicit count adaptive
+    # execution sizes the spread to the number of files found.
+    listed = list_files(spark, root, suffix)
+    files = listed.repartition(read_tasks, "rel_path") if read_tasks else \
+        listed.repartition("rel_path")
     schema = T.StructType([T.StructField("path", T.StringType()),
                            T.StructField("text", T.StringType())])
 
