@@ -199,3 +199,35 @@ GROUP BY 1, 2
 
 # Reference SQL (DuckDB): final hourly counts of the traffic stream.
 HOURLY_ROUTE_TRAFFIC_SQL = _traffic_sql()
+
+
+# Reference SQL (DuckDB): lateness against the running maximum in delivery
+# order, then, per message id in delivery order, a delivery is kept unless an
+# earlier kept one lies within the hour (a recursive scan carrying the kept
+# receive times).
+KEPT_DELIVERIES_SQL = """
+WITH RECURSIVE ordered AS (
+  SELECT delivery_id, message_sid, received_at,
+         max(received_at) OVER (ORDER BY delivery_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top
+  FROM inbound_messages),
+on_time AS (
+  SELECT delivery_id, message_sid, received_at FROM ordered
+  WHERE top IS NULL OR received_at >= top - INTERVAL 1 HOUR),
+seq AS (
+  SELECT *, row_number() OVER (PARTITION BY message_sid ORDER BY delivery_id) AS i
+  FROM on_time WHERE message_sid IS NOT NULL),
+scan(message_sid, i, delivery_id, received_at, kept, keep) AS (
+  SELECT message_sid, i, delivery_id, received_at, [received_at], true FROM seq WHERE i = 1
+  UNION ALL
+  SELECT n.message_sid, n.i, n.delivery_id, n.received_at,
+         CASE WHEN n.ok THEN list_append(n.kept, n.received_at) ELSE n.kept END, n.ok
+  FROM (
+    SELECT q.message_sid, q.i, q.delivery_id, q.received_at, s.kept,
+           NOT list_bool_or(list_transform(s.kept, lambda k:
+             abs(epoch_us(q.received_at) - epoch_us(k)) <= 3600000000)) AS ok
+    FROM scan s JOIN seq q ON q.message_sid = s.message_sid AND q.i = s.i + 1) n)
+SELECT delivery_id, message_sid, received_at FROM scan WHERE keep
+UNION ALL
+SELECT delivery_id, message_sid, received_at FROM on_time WHERE message_sid IS NULL
+"""
