@@ -109,6 +109,7 @@ def json_string(text: str | None) -> str:
 
 
 def json_string_col(col) -> Column:
+    """JSON string literal of a text column, ASCII-escaped (null gives ``null``)."""
     @F.pandas_udf(T.StringType())
     def _json(values: pd.Series) -> pd.Series:
         return values.map(lambda v: json.dumps(v if isinstance(v, str) else None, ensure_ascii=True))

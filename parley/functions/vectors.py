@@ -35,6 +35,7 @@ def squared_distances(q: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 
 def norms(m: np.ndarray) -> np.ndarray:
+    """Euclidean norm of every row, summed over dimensions in order."""
     acc = np.zeros(m.shape[0], dtype=np.float64)
     for t in range(m.shape[1]):
         col = m[:, t].astype(np.float64)

@@ -84,6 +84,7 @@ def rewrite_articles(spark: SparkSession, base: str, model: ModelFactory | None
 
 def refreshed_store(spark: SparkSession, base: str, model: ModelFactory | None = None,
                     now: dt.datetime = DEFAULT_NOW) -> tuple[DataFrame, DataFrame]:
+    """``(new_store, set_aside)`` of one incremental article run."""
     model = model or ModelFactory()
     store = read_table(spark, base, "processed_articles")
     pending = A.pending_articles(read_article_feed(spark, base), store)

@@ -19,10 +19,12 @@ SYSTEM_PROMPT = "You are a helpful assistant."
 
 
 def inbound(spark: SparkSession, base: str) -> DataFrame:
+    """The webhook delivery log with its declared schema."""
     return read_table(spark, base, "inbound_messages")
 
 
 def checked_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Every delivery with ``violations`` and ``valid``."""
     return REC.validate_required(inbound(spark, base), REQUIRED_FIELDS, "delivery_id")
 
 

@@ -28,6 +28,7 @@ def question_vectors(spark: SparkSession, base: str, model: str = QUESTION_ENCOD
 
 
 def index_chunks(spark: SparkSession, base: str) -> DataFrame:
+    """Index chunks that have a vector."""
     return read_table(spark, base, "chunk_index").where(F.col("embedding").isNotNull())
 
 
@@ -68,6 +69,7 @@ def similarity_top_k(spark: SparkSession, base: str, question: str | None = None
 
 
 def hits_with_chunks(spark: SparkSession, base: str) -> DataFrame:
+    """Nearest-chunk hits with each chunk's text and source path."""
     chunks = read_table(spark, base, "chunk_index").select("chunk_id", "text", "source")
     return knn_join(spark, base).join(chunks, "chunk_id")
 

@@ -61,6 +61,7 @@ def http_page(url: str, key_env: str, timeout: float = 60.0):
 
 
 class RecordApiReader(DataSourceReader):
+    """Reads the API's pages in order, one partition."""
     def __init__(self, options: dict, page_fn=None):
         self.url = options.get("url")
         self.key_env = options.get("key_env", "RECORD_API_KEY")

@@ -8,6 +8,7 @@ from parley.schemas import TABLES
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of table ``name`` in the folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

@@ -83,6 +83,7 @@ def keep_first_within(candidates: DataFrame, seen: DataFrame, lateness_seconds:
 
 def dedupe_batch(batch: DataFrame, batch_id: int, clock: BatchState, seen: BatchState,
                  sink: str, lateness_seconds: int = DEDUPE_LATENESS) -> None:
+    """One micro-batch of the de-duplication: drop late rows, then redeliveries."""
     carried = _carried_max(clock, batch_id)
     marked = mark_late(batch.select("delivery_id", "message_sid", "received_at"),
                        "delivery_id", "received_at", F.lit(carried).cast("timestamp"),
@@ -129,6 +130,7 @@ COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()),
 
 def traffic_batch(batch: DataFrame, batch_id: int, clock: BatchState, counts: BatchState,
                   emitted: str, route_fn, lateness_seconds: int = TRAFFIC_LATENESS) -> None:
+    """One micro-batch of the hourly traffic counts; closed windows are emitted."""
     carried = _carried_max(clock, batch_id)
     marked = mark_late(batch, "delivery_id", "received_at",
                        F.lit(carried).cast("timestamp"), lateness_seconds)

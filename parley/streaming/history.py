@@ -85,6 +85,7 @@ def history_updater(model: ModelFactory, system_prompt: str = SYSTEM_PROMPT):
 
 
 def history_stream(deliveries: DataFrame, stored: DataFrame, model: ModelFactory) -> DataFrame:
+    """Per-sender history updates of a delivery stream."""
     valid = required_present(deliveries).withColumn("sender", bare_sender("from_addr")) \
         .where(F.col("sender").isNotNull())
     joined = valid.select("delivery_id", "sender", "body", "received_at").join(

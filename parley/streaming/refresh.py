@@ -36,6 +36,7 @@ STORE_COLS = [f.name for f in TABLES["processed_articles"].fields]
 def refresh_batch(batch: DataFrame, batch_id: int, versions: BatchState, store: BatchState,
                   initial: DataFrame, fetches: DataFrame, model: ModelFactory,
                   now: dt.datetime, template: str = A.REWRITE_TEMPLATE) -> None:
+    """One micro-batch of the article refresh (see the module notes)."""
     spark = batch.sparkSession
     if store.is_complete(batch_id):
         return  # a replay of a batch whose results were all written: no model call
