@@ -144,3 +144,16 @@ def test_partial_selection_equals_stable_sort():
         assert (top_k_rows(scores, k, descending) == expected).all()
 
     check()
+
+
+def test_salted_lists_give_the_same_hits(spark, sf01):
+    from parley.plans import retrieval
+    qv = retrieval.question_vectors(spark, sf01)
+    chunks = retrieval.index_chunks(spark, sf01)
+
+    def run(block):
+        return sorted((r.qid, r.rank, r.cid) for r in approx_top_k_neighbors(
+            qv, chunks, 3, query_id="question_id", cand_id="chunk_id", exact_below=0,
+            cand_block_rows=block).collect())
+    # One task per list, then lists cut into blocks of at most 5 chunks.
+    assert run(10_000) == run(5)
