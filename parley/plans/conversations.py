@@ -493,3 +493,12 @@ SELECT question_id,
          ELSE c END), '') || '"' END || '}' AS payload
 FROM rag_questions
 """
+
+
+# Histories as compact JSON text (the same form Spark's to_json writes).
+HISTORY_JSON_SQL = """
+SELECT sender,
+       CASE WHEN history IS NULL THEN NULL ELSE to_json(history)::VARCHAR END AS history_json,
+       CASE WHEN history IS NULL THEN NULL ELSE true END AS roundtrip_ok
+FROM chats_history
+"""
