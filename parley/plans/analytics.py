@@ -111,3 +111,17 @@ SELECT CASE WHEN strpos(url, '://') > 0
        count(*) AS n, max(fetched_at) AS last_seen
 FROM page_fetches GROUP BY 1, 2
 """
+# Nearest-rank percentiles (the element at rank ceil(p * n)).  The
+# approximate summary returns exactly these while a day has fewer lengths
+# than its accuracy; beyond that it stays within the stated rank error.
+RESPONSE_LENGTH_PERCENTILES_SQL = """
+WITH r AS (
+  SELECT CAST(created_at AS DATE) AS day,
+         list_sort(list(length(response)) FILTER (WHERE response IS NOT NULL)) AS l
+  FROM exchanges WHERE created_at IS NOT NULL GROUP BY 1)
+SELECT day, len(l) AS n,
+       CASE WHEN len(l) > 0 THEN l[greatest(1, ceil(0.5 * len(l))::INTEGER)] END::INTEGER AS p50,
+       CASE WHEN len(l) > 0 THEN l[greatest(1, ceil(0.9 * len(l))::INTEGER)] END::INTEGER AS p90,
+       CASE WHEN len(l) > 0 THEN l[greatest(1, ceil(0.99 * len(l))::INTEGER)] END::INTEGER AS p99
+FROM r
+"""
