@@ -115,11 +115,17 @@ def rag_answer(spark: SparkSession, base: str, model: ModelFactory | None = None
     return cited.select("question_id", "answer", "cited", "urls", "error")
 
 
-def session_memory(spark: SparkSession, base: str) -> DataFrame:
-    """Each question with the earlier question texts of its session, oldest first."""
+def session_memory(spark: SparkSession, base: str, max_earlier: int | None = None
+                   ) -> DataFrame:
+    """Each question with the earlier question texts of its session, oldest first.
+
+    ``max_earlier`` keeps only the last that many (a bounded window frame, so
+    memory no longer grows with the session's length).
+    """
     from pyspark.sql import Window
+    start = Window.unboundedPreceding if max_earlier is None else -int(max_earlier)
     w = (Window.partitionBy("session_id").orderBy("asked_at", "question_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
+         .rowsBetween(start, -1))
     q = read_table(spark, base, "rag_questions")
     earlier = F.collect_list(F.struct(F.col("text").alias("t"))).over(w)
     return q.select("question_id", "session_id",

@@ -176,3 +176,11 @@ def test_appending_the_same_batch_twice_adds_nothing(spark, sf01, scratch):
     top = seed.agg(F.max("id")).first()[0]
     assert sorted(r.id for r in stored.collect()) == list(range(top + 1, top + 1 + first))
     assert "day" in stored.columns
+
+
+def test_session_memory_can_be_bounded(spark, sf01):
+    from parley.plans.retrieval import session_memory
+    full = {r.question_id: list(r.earlier) for r in session_memory(spark, sf01).collect()}
+    last2 = {r.question_id: list(r.earlier) for r in session_memory(spark, sf01, 2).collect()}
+    assert all(last2[q] == v[-2:] for q, v in full.items())
+    assert any(len(v) > 2 for v in full.values())
