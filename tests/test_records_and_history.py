@@ -184,3 +184,18 @@ def test_session_memory_can_be_bounded(spark, sf01):
     last2 = {r.question_id: list(r.earlier) for r in session_memory(spark, sf01, 2).collect()}
     assert all(last2[q] == v[-2:] for q, v in full.items())
     assert any(len(v) > 2 for v in full.values())
+
+
+def test_bounded_prior_history_equals_the_tail_of_the_full_one(spark, data_root):
+    import os
+
+    from parley.operators.history import prior_history
+    from parley.sources.tables import read_table
+    for folder in ("sf0.01", "odd"):
+        ex = read_table(spark, os.path.join(data_root, folder), "exchanges")
+        full = {r.id: [tuple(t) for t in r.prior] for r in prior_history(ex).collect()}
+        for max_turns in (1, 2, 5):
+            got = {r.id: [tuple(t) for t in r.prior]
+                   for r in prior_history(ex, max_turns).collect()}
+            assert got.keys() == full.keys()
+            assert all(got[i] == v[-max_turns:] for i, v in full.items())
