@@ -280,3 +280,26 @@ SELECT fetch_id, coalesce(status = 200, false) AND length(text) >= 100 AS accept
             WHEN length(text) < 100 THEN 'short' END AS reason
 FROM t
 """
+
+
+def append_digests(spark: SparkSession, digests: DataFrame, table_path_: str) -> DataFrame:
+    """Append new days' digests to the digest table at ``table_path_``.
+
+    Days already in the table are skipped, so a rerun appends nothing; new
+    rows get ``summary_id`` values after the table's largest, in date order.
+    Returns the appended rows.
+    """
+    from parley.operators.records import assign_serial_ids
+    from parley.schemas import DIGESTS
+    from parley.session import cut_lineage
+    try:
+        existing = spark.read.schema(DIGESTS).parquet(table_path_)
+        top = existing.agg(F.max("summary_id").alias("m")).first()["m"] or 0
+        fresh = digests.join(existing.select("day"), "day", "left_anti")
+    except Exception:
+        top, fresh = 0, digests
+    rows = assign_serial_ids(fresh.drop("summary_id"), int(top), [F.col("day")],
+                             id_col="summary_id")
+    out = cut_lineage(rows.select(*DIGESTS.fieldNames()))
+    out.write.mode("append").parquet(table_path_)
+    return out

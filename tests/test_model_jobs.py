@@ -241,3 +241,23 @@ def test_stream_replies_sends_each_part_once(spark, sf01, scratch):
     sent = spark.read.parquet(os.path.join(work, "deliveries"))
     outbox = spark.read.parquet(os.path.join(work, "outbox"))
     assert sent.where("status = 'sent'").count() == outbox.count() > 0
+
+
+def test_digests_append_once_per_day(spark, sf01, scratch):
+    path = os.path.join(scratch, "digests")
+    digests = articles.article_digest(spark, sf01)
+    first = articles.append_digests(spark, digests, path).count()
+    again = articles.append_digests(spark, digests, path).count()
+    stored = spark.read.parquet(path)
+    assert first == digests.count() and again == 0 and stored.count() == first
+    assert sorted(r.summary_id for r in stored.collect()) == list(range(1, first + 1))
+
+
+def test_emitted_traffic_windows_are_final(spark, sf01, scratch):
+    from parley.streaming import dedupe
+    work = os.path.join(scratch, "traffic")
+    final = {(r.window_start, r.route): r.n for r in
+             dedupe.route_traffic_hourly(spark, sf01, work).collect()}
+    emitted = spark.read.parquet(os.path.join(work, "emitted")).collect()
+    assert emitted
+    assert all(final[(r.window_start, r.route)] == r.n for r in emitted)
