@@ -261,3 +261,17 @@ def test_emitted_traffic_windows_are_final(spark, sf01, scratch):
     emitted = spark.read.parquet(os.path.join(work, "emitted")).collect()
     assert emitted
     assert all(final[(r.window_start, r.route)] == r.n for r in emitted)
+
+
+def test_refresh_sets_aside_and_writes_a_new_snapshot(spark, sf01, scratch):
+    import pytest
+    store, set_aside = articles.refreshed_store(spark, sf01)
+    reasons = set_aside.collect()
+    assert reasons and all(r.reason for r in reasons)
+    stored_ids = {r.article_id for r in store.collect()}
+    path = os.path.join(scratch, "store-v2")
+    read_from = os.path.join(sf01, "processed_articles.parquet")
+    articles.write_snapshot(store, path, read_path=read_from)
+    assert spark.read.parquet(path).count() == len(stored_ids)
+    with pytest.raises(ValueError):
+        articles.write_snapshot(store, read_from, read_path=read_from)
