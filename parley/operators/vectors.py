@@ -230,18 +230,22 @@ def _broadcast_queries_top_k(q: DataFrame, queries: pd.DataFrame, c: DataFrame,
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            cids = pdf["cid"].to_numpy(dtype=np.int64)
-            cmat = to_matrix(pdf["cvec"].tolist(), qm.shape[1])
+            by_id = np.argsort(pdf["cid"].to_numpy(dtype=np.int64), kind="stable")
+            cids = pdf["cid"].to_numpy(dtype=np.int64)[by_id]
+            cmat = to_matrix(pdf["cvec"].tolist(), qm.shape[1])[by_id]
             c_norms = norms(cmat) if metric == COSINE else None
             step = max(1, CELLS_PER_STEP // max(1, len(cids)))
             for start in range(0, len(ids), step):
                 stop = min(len(ids), start + step)
                 scores = _score(qd[start:stop], cmat, c_norms, metric)
-                key = -scores if descending else scores
+                # The batch's own top k (ties to the smaller id, as candidates
+                # are in id order), then a merge with the running best only.
+                top = top_k_rows(scores, kmax, descending)
+                key = np.take_along_axis(scores, top, axis=1)
+                key = -key if descending else key
                 key = np.where(np.isnan(key), np.inf, key)
                 all_key = np.concatenate([best_key[start:stop], key], axis=1)
-                all_cid = np.concatenate(
-                    [best_cid[start:stop], np.broadcast_to(cids, key.shape)], axis=1)
+                all_cid = np.concatenate([best_cid[start:stop], cids[top]], axis=1)
                 order = np.lexsort((all_cid, all_key), axis=1)[:, :kmax]
                 best_key[start:stop] = np.take_along_axis(all_key, order, axis=1)
                 best_cid[start:stop] = np.take_along_axis(all_cid, order, axis=1)
