@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parley.functions.text import annotate, local_time
-from parley.functions.vectors import cosine_similarities, norms, to_matrix
+from parley.functions.vectors import cosine_similarities, norms, to_matrix, top_k_rows
 from parley.operators.vectors import COSINE, collect_if_small, top_k_neighbors, with_vectors
 
 TOP_UTTERANCES = 5
@@ -72,7 +72,8 @@ class RouteMatrix:
         idx = np.arange(len(scores)) if keep is None else np.nonzero(keep)[0]
         if len(idx) == 0:
             return None, None, None
-        order = idx[np.argsort(-scores[idx], kind="stable")[:top]]
+        # Partial selection of the best few; ties stay in utterance order.
+        order = idx[top_k_rows(scores[idx][None, :], top, True)[0]]
         sums: dict[int, float] = {}
         best: dict[int, float] = {}
         for j in order:
