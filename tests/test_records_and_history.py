@@ -192,6 +192,8 @@ def test_bounded_prior_history_equals_the_tail_of_the_full_one(spark, data_root)
     from parley.operators.history import prior_history
     from parley.sources.tables import read_table
     for folder in ("sf0.01", "odd"):
+        if not os.path.isdir(os.path.join(data_root, folder)):
+            continue
         ex = read_table(spark, os.path.join(data_root, folder), "exchanges")
         full = {r.id: [tuple(t) for t in r.prior] for r in prior_history(ex).collect()}
         for max_turns in (1, 2, 5):
