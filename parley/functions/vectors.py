@@ -65,7 +65,7 @@ def top_k_rows(scores: np.ndarray, k: int, descending: bool) -> np.ndarray:
     k = min(k, n)
     if k == 0:
         return np.zeros((scores.shape[0], 0), dtype=np.int64)
-    if n <= 4 * k or n <= 64:
+    if n <= 4 * k or n <= 1024:
         return np.argsort(key, axis=1, kind="stable")[:, :k]
     # Partial selection: the k-th smallest key bounds the winners; every
     # column at or below it (ties included) is sorted stably, so ties still

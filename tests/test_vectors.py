@@ -132,7 +132,7 @@ def test_partial_selection_equals_stable_sort():
     from parley.functions.vectors import top_k_rows
 
     @settings(max_examples=200, deadline=None)
-    @given(st.integers(min_value=1, max_value=6), st.integers(min_value=65, max_value=200),
+    @given(st.integers(min_value=1, max_value=6), st.integers(min_value=1025, max_value=1300),
            st.integers(min_value=0, max_value=10_000), st.booleans())
     def check(k, n, seed, descending):
         rng = np.random.default_rng(seed)
