@@ -275,3 +275,37 @@ def test_refresh_sets_aside_and_writes_a_new_snapshot(spark, sf01, scratch):
     assert spark.read.parquet(path).count() == len(stored_ids)
     with pytest.raises(ValueError):
         articles.write_snapshot(store, read_from, read_path=read_from)
+
+
+class CountingEncoder:
+    """A stand-in encoder that logs every text it is asked to encode."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def embed(self, texts):
+        with open(os.path.join(self.folder, f"{os.getpid()}-{id(texts)}.log"), "a") as fh:
+            for t in texts:
+                fh.write(json.dumps(t) + "\n")
+        return [[1.0, 0.0] for _ in texts]
+
+
+def test_embed_text_calls_the_encoder_once_per_uncached_text(spark, sf01, scratch):
+    from dataclasses import dataclass
+
+    from parley.operators.models import EncoderFactory
+
+    @dataclass(frozen=True)
+    class Counting(EncoderFactory):
+        folder: str = ""
+
+        def __call__(self):
+            return CountingEncoder(self.folder)
+
+    out = retrieval.embed_text(spark, sf01, Counting(model="counting", dim=2, folder=scratch))
+    rows = out.collect()
+    sent = []
+    for name in os.listdir(scratch):
+        sent += [json.loads(x) for x in open(os.path.join(scratch, name))]
+    assert sorted(sent) == sorted(r.text for r in rows)
+    assert len(sent) == len(set(sent))
