@@ -27,6 +27,11 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+#: Bytes of words made of letters only; every byte of a character beyond ASCII counts as one.
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
+
+
 @dataclass
 class Words:
     """Words of several texts: 64-bit hash and text number of each, and where each text's words begin."""
@@ -34,6 +39,19 @@ class Words:
     hashes: np.ndarray
     text_no: np.ndarray
     first: np.ndarray  # one more than there are texts
+    start: np.ndarray  # of each word, in bytes
+    end: np.ndarray
+    totals: np.ndarray  # running sums of which a difference gives the hash of any span
+
+    def prefixes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first `length` bytes of all words that have so many, and their text numbers."""
+        long = np.flatnonzero(self.end - self.start >= length)
+        start = self.start[long]
+        return _span_hash(self.totals, start, start + length), self.text_no[long]
+
+
+def _span_hash(totals: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return mix64((totals[end] - totals[start]) * powers(_INVERSE, len(totals))[start])
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -76,22 +94,20 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def find_words(texts: pa.Array) -> Words:
-    """Hash every word of every text."""
+def find_words(texts: pa.Array, of: np.ndarray = ~_SPACE) -> Words:
+    """Hash every word of every text; `of` marks the byte values that words consist of."""
     data, bounds = flat_bytes(texts)
     n = len(data)
-    if not n:
-        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64))
     inside = np.zeros(n + 2, dtype=bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = of[data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     edges = bounds[(bounds > 0) & (bounds < n)]  # words never run on into the next text
     begins[edges] = inside[edges + 1]
     ends[edges - 1] = inside[edges]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends)
+    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * powers(_BASE, n), out=total[1:])
-    hashes = mix64((total[end + 1] - total[start]) * powers(_INVERSE, n)[start])
     first = np.searchsorted(start, bounds)
-    return Words(hashes, np.repeat(np.arange(len(bounds) - 1), np.diff(first)), first)
+    text_no = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+    return Words(_span_hash(total, start, end), text_no, first, start, end, total)
