@@ -16,10 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm.flat_text import LETTERS, blocks, find_words
+from parley.llm.folds import held_out
 
 TERM_BITS = 18
 #: Lengths in bytes of the beginnings of words that are terms too, for insults with endings.
@@ -194,11 +195,6 @@ def score(spark: SparkSession, docs: DataFrame, model: FactorizationMachine, kee
     return rows.mapInArrow(run, f"{kept}, toxicity double")
 
 
-def held_out(folds: int, fold: int) -> Column:
-    """Whether a document's doc_id puts it into the fold that models don't learn from; false without doc_id."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
-
-
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(doc_id, held_out, score, predicted) of every row of `documents`.
 
