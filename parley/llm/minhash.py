@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley.llm.buckets import each_piece, in_pieces
 from parley.llm.components import connected_components, reliable
 from parley.llm.flat_text import Words, blocks, find_words, mix64, powers
 
@@ -97,30 +98,6 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=["set_id", "shingles"])
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(set ids, roots, sketches) of each bucket; rows come sorted by bucket and piece."""
-    rest = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch])
-        table = (table if rest is None else pa.concat_tables([rest, table])).combine_chunks()
-        keys = np.stack([table.column(c).to_numpy() for c in ("bucket", "low", "high")])
-        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1)]
-        yield from _cut(table.slice(0, cuts[-1]), [*cuts])
-        rest = table.slice(cuts[-1])
-    if rest is not None:
-        yield from _cut(rest, [0, rest.num_rows])
-
-
-def _cut(table: pa.Table, cuts: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    if table.num_rows:
-        sets, roots = table.column("set_id").to_numpy(), table.column("root").to_numpy()
-        marks = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, _COORDINATES)
-        for a, b in zip(cuts, cuts[1:]):
-            yield sets[a:b], roots[a:b], marks[a:b]
-
-
 def _likely(roots: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each member: the later members of other components that it probably links with, and how much they agree."""
     for i in range(len(marks) - 1):
@@ -150,25 +127,20 @@ def _forest(links: list[tuple[int, np.ndarray, np.ndarray]], n: int) -> Iterator
 
 def _proposer(every: bool):
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets, roots, marks in _by_bucket(batches):
-            links = list(_likely(roots, marks))
-            if links:
-                pairs = np.array([(i, j) for i, later, _ in links for j in later] if every
-                                 else list(_forest(links, len(sets))))
-                yield pa.RecordBatch.from_arrays([pa.array(sets[pairs].min(axis=1)), pa.array(sets[pairs].max(axis=1))],
-                                                 names=["a", "b"])
+        for table, cuts in each_piece(batches):
+            all_sets, all_roots = table.column("set_id").to_numpy(), table.column("root").to_numpy()
+            all_marks = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, _COORDINATES)
+            for start, end in zip(cuts, cuts[1:]):
+                sets = all_sets[start:end]
+                links = list(_likely(all_roots[start:end], all_marks[start:end]))
+                if links:
+                    pairs = sets[np.array([(i, j) for i, later, _ in links for j in later] if every
+                                          else list(_forest(links, len(sets))))]
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))],
+                                                     names=["a", "b"])
     return propose
 
 
-def _pieces(members: DataFrame) -> DataFrame:
-    """Cut buckets of more than PIECE members so that any two of them still meet in one piece."""
-    n = F.ceil(F.col("members") / PIECE).cast("int")
-    own = F.pmod(F.xxhash64("set_id", F.lit(1)), n).cast("int")
-    return (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), n - 1)))
-            .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                    "set_id", "root", "sketch"))
-
-
 def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of set ids whose full sets are alike enough."""
     wanted = pairs.selectExpr("a as set_id").union(pairs.selectExpr("b as set_id")).distinct()
@@ -204,10 +176,7 @@ def near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     members = reliable(spark, sets.select(F.explode("bands").alias("bucket"), "set_id", "sketch").join(shared, "bucket"))
 
     def proposed(rows: DataFrame, every: bool) -> DataFrame:
-        cells = _pieces(rows)
-        return reliable(spark, cells.repartition("bucket", "low", "high")
-                        .sortWithinPartitions("bucket", "low", "high")
-                        .mapInArrow(_proposer(every), "a long, b long").distinct())
+        return reliable(spark, in_pieces(rows, "set_id", PIECE).mapInArrow(_proposer(every), "a long, b long").distinct())
 
     first = reliable(spark, _confirmed(docs, sets, proposed(members.withColumn("root", F.col("set_id")), False)))
     roots = connected_components(spark, first)
