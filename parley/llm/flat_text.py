@@ -8,12 +8,13 @@ Python. Words are maximal runs of bytes other than ASCII white space
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Bytes of text that are taken apart at once; a longer text makes a block of its own.
 BLOCK_BYTES = 2_000_000
@@ -68,7 +69,7 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def blocks(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(batch: pa.RecordBatch, column: str | int = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows so that the texts of each part have about `size` bytes."""
     if not batch.num_rows:
         return
@@ -111,3 +112,14 @@ def find_words(texts: pa.Array, of: np.ndarray = ~_SPACE) -> Words:
     first = np.searchsorted(start, bounds)
     text_no = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
     return Words(_span_hash(total, start, end), text_no, first, start, end, total)
+
+
+def where_texts(docs: DataFrame, test: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of `docs` whose text passes `test`, with all their columns whatever their names."""
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in blocks(whole, text)):
+            yield batch.filter(pa.array(test(batch.column(text)), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parley.llm.flat_text import blocks
+from parley.llm.flat_text import blocks, where_texts
 from parley.llm.folds import held_out
 
 UNDETERMINED = "und"
@@ -137,19 +137,18 @@ def train(spark: SparkSession, docs: DataFrame, max_rows: int = MAX_ROWS) -> Lan
                          .itertuples(index=False)])
 
 
-def predict(spark: SparkSession, docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """`docs` with the columns `keep`, and lang_pred and lang_score from each whole text."""
+def predict(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """(doc_id, lang_pred, score) of every row of `docs`, from the whole text."""
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in blocks(whole)):
             found = [shared.value.predict(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(len(keep))), pa.array([x for x, _ in found], pa.string()),
-                 pa.array([x for _, x in found], pa.float64())], names=[*keep, "lang_pred", "lang_score"])
+                [batch.column("doc_id"), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
+                names=["doc_id", "lang_pred", "score"])
 
-    kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(*keep, *({"text"} - {*keep})).mapInArrow(run, f"{kept}, lang_pred string, lang_score double")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -160,10 +159,19 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     found = predict(spark, docs, train(spark, docs.where(~held_out(3, 1))))
-    return found.select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+    return found.select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
 
 
-def with_known_language(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of `docs` whose text is in some language; texts without any words go."""
-    found = predict(spark, docs, train(spark, docs), keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != UNDETERMINED).drop("lang_pred", "lang_score")
+def with_known_language(spark: SparkSession, docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of `docs` whose language can be told; texts without words, or torn between languages, go.
+
+    Without any labelled row there is no language to tell, and all texts with words stay.
+    """
+    model = spark.sparkContext.broadcast(train(spark, docs))
+
+    def told(texts: pa.Array) -> np.ndarray:
+        if not model.value.languages:
+            return np.array([bool(words_of(text.as_py())) for text in texts], dtype=bool)
+        return np.array([model.value.predict(text.as_py())[1] >= least for text in texts], dtype=bool)
+
+    return where_texts(docs, told)

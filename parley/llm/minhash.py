@@ -18,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.llm.buckets import each_piece, in_pieces
 from parley.llm.components import connected_components, reliable
 from parley.llm.flat_text import Words, blocks, find_words, mix64, powers
+from parley.llm.folds import keyed
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -198,3 +199,15 @@ def near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def documents_without_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-copy groups of the `documents` table, with the one document to keep of each."""
     return near_copies(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows of `docs` without near-copies: of each group the document with the smallest doc_id stays.
+
+    Rows with the same doc_id count as one document, of which one row stays;
+    rows without doc_id are told apart by their text.
+    """
+    rows = keyed(docs)
+    kept = near_copies(spark, rows.select("doc_id", "row.text")).where("kept").select("doc_id")
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return rows.join(kept, "doc_id", "left_semi").withColumn("place", first).where("place = 1").select("row.*")

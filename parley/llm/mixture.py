@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parley.llm.folds import keyed
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in order of their names, repeating.
 CYCLE = (3, 1, 2)
@@ -95,3 +97,12 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the mix takes of each row of `documents`: (doc_id, size, source_size, target, taken), sizes in words."""
     found = mix(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mixed_rows(docs: DataFrame) -> DataFrame:
+    """The mix itself: each row of `docs` as often as it is taken, with its columns as they are."""
+    rows = keyed(docs)
+    taken = (mix(rows.select("doc_id", "row.text", "row.source")).where("copies > 0")
+             .groupBy("doc_id").agg(F.max("copies").alias("copies")))  # repeated rows are taken alike
+    return (rows.join(taken, "doc_id").select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy"))
+            .select("row.*"))

@@ -21,6 +21,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parley.llm.flat_text import blocks, mix64, powers
 
@@ -170,29 +171,28 @@ def sample(vocabulary: Vocabulary, texts: list[str], keys: np.ndarray) -> tuple[
     return out, ends[bounds]
 
 
-def encode(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary, seed: int = 0,
-           keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """`docs` with the columns `keep`, a sampled segmentation of each text and whether it decodes to the text.
+def encode(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary, seed: int = 0) -> DataFrame:
+    """(doc_id, ids, n_ids, lossless) of every row of `docs` (doc_id, text).
 
-    Adds ids (array<int>), n_ids and lossless. Texts with the same doc_id and
-    seed are segmented alike; rows without doc_id share one seed. A null or
-    empty text has no ids.
+    ids is a sampled segmentation of the text and lossless says whether it
+    decodes to the text. Texts with the same doc_id and seed are segmented
+    alike; rows without doc_id share one seed. A null or empty text has no ids.
+    Other columns are ignored.
     """
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in blocks(whole)):
             texts = [x or "" for x in batch.column("text").to_pylist()]
-            keys = batch.column("doc_id").cast(pa.int64()).fill_null(0).to_numpy().view(np.uint64)
+            keys = batch.column("doc_id").fill_null(0).to_numpy().view(np.uint64)
             ids, bounds = sample(shared.value, texts, mix64(keys + np.uint64(seed << 32)))
             same = [shared.value.decode(ids[a:b].tolist()) == text for text, a, b in zip(texts, bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(len(keep))), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)),
-                 pa.array(np.diff(bounds), pa.int64()), pa.array(same)], names=[*keep, "ids", "n_ids", "lossless"])
+                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)),
+                 pa.array(np.diff(bounds), pa.int64()), pa.array(same)], names=["doc_id", "ids", "n_ids", "lossless"])
 
-    kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    rows = docs.select(*keep, *(c for c in ("doc_id", "text") if c not in keep))
-    return rows.mapInArrow(run, f"{kept}, ids array<int>, n_ids long, lossless boolean")
+    return (docs.select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(run, "doc_id long, ids array<int>, n_ids long, lossless boolean"))
 
 
 def default_vocabulary() -> Vocabulary:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm.flat_text import LETTERS, blocks, find_words
+from parley.llm.flat_text import LETTERS, blocks, find_words, where_texts
 from parley.llm.folds import held_out
 
 TERM_BITS = 18
@@ -179,20 +179,17 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Facto
     return FactorizationMachine(fitted["bias"], weight, factor)
 
 
-def score(spark: SparkSession, docs: DataFrame, model: FactorizationMachine, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """`docs` with the columns `keep` and the score of each whole text; a null text counts as empty."""
+def score(spark: SparkSession, docs: DataFrame, model: FactorizationMachine) -> DataFrame:
+    """(doc_id, toxicity) of every row of `docs`, from the whole text; a null text counts as empty."""
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = shared.value.weight != 0
         for batch in (part for whole in batches for part in blocks(whole)):
             scores = shared.value.scores(*terms_of(batch.column("text"), used), batch.num_rows)
-            columns = [batch.column(i) for i in range(len(keep))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(scores)], names=[*keep, "toxicity"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "toxicity"])
 
-    rows = docs.select(*keep, *({"text"} - {*keep}))
-    kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return rows.mapInArrow(run, f"{kept}, toxicity double")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, toxicity double")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -209,7 +206,11 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows of `docs` whose text isn't toxic by a model fitted on all labels of the corpus in `sf_dir`."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = score(spark, docs, train(docs, labels), keep=tuple(docs.columns))
-    return scored.where(F.col("toxicity") < THRESHOLD).drop("toxicity")
+    """The rows of `docs` whose text isn't toxic, by a model fitted on all labels of the corpus in `sf_dir`."""
+    model = spark.sparkContext.broadcast(train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+
+    def clean(texts: pa.Array) -> np.ndarray:
+        terms = terms_of(texts, model.value.weight != 0)
+        return model.value.scores(*terms, len(texts)) < THRESHOLD
+
+    return where_texts(docs, clean)
