@@ -8,8 +8,10 @@ candidates; a link counts only if the full sets confirm it.
 
 Exact copies are folded into one set first. Inside a bucket of a band, the
 first pass proposes only a spanning forest of the likely links, so thousands of
-near-copies cost thousands of checks, not millions. The second pass proposes
-every likely link between sets that are still apart, so none is lost.
+near-copies cost thousands of checks, not millions. The second pass compares
+all sets that may still link two groups, bucket by bucket and in full, and
+writes one link per set and group, so no link is lost and no list of pairs is
+made.
 """
 
 from __future__ import annotations
@@ -126,29 +128,71 @@ def _forest(links: list[tuple[int, np.ndarray, np.ndarray]], n: int) -> Iterator
             yield left[k], right[k]
 
 
-def _proposer(every: bool):
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, cuts in each_piece(batches):
-            all_sets, all_roots = table.column("set_id").to_numpy(), table.column("root").to_numpy()
-            all_marks = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, _COORDINATES)
-            for start, end in zip(cuts, cuts[1:]):
-                sets = all_sets[start:end]
-                links = list(_likely(all_roots[start:end], all_marks[start:end]))
-                if links:
-                    pairs = sets[np.array([(i, j) for i, later, _ in links for j in later] if every
-                                          else list(_forest(links, len(sets))))]
-                    yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))],
-                                                     names=["a", "b"])
-    return propose
+def _members(table: pa.Table, cuts: list[int]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, set ids, roots and sketches of each piece."""
+    sets, roots = table.column("set_id").to_numpy(), table.column("root").to_numpy()
+    marks = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, _COORDINATES)
+    for rows in map(slice, cuts, cuts[1:]):
+        yield rows, sets[rows], roots[rows], marks[rows]
+
+
+def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A spanning forest of the likely links of each piece."""
+    for table, cuts in each_piece(batches):
+        for _, sets, roots, marks in _members(table, cuts):
+            if links := list(_likely(roots, marks)):
+                pairs = sets[np.array(list(_forest(links, len(sets))))]
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], names=["a", "b"])
+
+
+def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each piece that probably link different groups; a pair counts in the first band it shares only."""
+    for table, cuts in each_piece(batches):
+        bands = table.column("band").to_numpy()
+        for rows, sets, roots, marks in _members(table, cuts):
+            own = np.zeros(len(sets), dtype=bool)
+            for i, later, _ in _likely(roots, marks):
+                shared = (marks[later] == marks[i]).reshape(-1, BANDS, ROWS).all(axis=2)
+                here = later[shared.argmax(axis=1) == bands[rows.start]]
+                own[here] = True
+                own[i] |= len(here) > 0
+            if own.any():
+                yield from (table.slice(rows.start, len(sets)).filter(pa.array(own))
+                            .select(["bucket", "low", "high", "set_id", "root"]).combine_chunks().to_batches())
+
+
+def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set of a piece and each other group it links with, one link that the full sets confirm."""
+    for table, cuts in each_piece(batches):
+        for start, end in zip(cuts, cuts[1:]):
+            part = table.slice(start, end - start)
+            sets, roots = part.column("set_id").to_numpy(), part.column("root").to_numpy()
+            full = part.column("shingles").combine_chunks()
+            sizes = full.value_lengths().to_numpy()
+            first = np.cumsum(sizes) - sizes
+            kinds, numbers = np.unique(full.flatten().to_numpy(), return_inverse=True)
+            names, rows = np.unique(roots, return_counts=True)
+            for i in np.flatnonzero(roots != names[rows.argmax()]):  # one end of each pair is outside the largest group
+                has = np.zeros(len(kinds), dtype=bool)
+                has[numbers[first[i]:first[i] + sizes[i]]] = True
+                common = np.add.reduceat(has[numbers], first, dtype=np.int64)
+                alike = np.flatnonzero((100 * common >= MIN_PERCENT * (sizes + sizes[i] - common)) & (roots != roots[i]))
+                if len(alike):
+                    others = sets[alike[np.unique(roots[alike], return_index=True)[1]]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(others), sets[i])), pa.array(others)], names=["a", "b"])
+
+
+def _shingles_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(set_id, shingles) of the wanted set ids, made again from one document of each."""
+    ids = sets.join(wanted.distinct(), "set_id", "left_semi").select(F.col("doc_id").alias("wanted_id")).distinct()
+    return (docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
+            .mapInArrow(_full_sets, "set_id long, shingles array<long>")
+            .groupBy("set_id").agg(F.first("shingles").alias("shingles")))
 
 
 def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of set ids whose full sets are alike enough."""
-    wanted = pairs.selectExpr("a as set_id").union(pairs.selectExpr("b as set_id")).distinct()
-    ids = sets.join(wanted, "set_id", "left_semi").select(F.col("doc_id").alias("wanted_id")).distinct()
-    full = (docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
-            .mapInArrow(_full_sets, "set_id long, shingles array<long>")
-            .groupBy("set_id").agg(F.first("shingles").alias("shingles")))
+    full = _shingles_of(docs, sets, pairs.selectExpr("a as set_id").union(pairs.selectExpr("b as set_id")))
     common = F.size(F.array_intersect("shingles", "others"))
     return (pairs.join(full.withColumnRenamed("set_id", "a"), "a")
             .join(full.selectExpr("set_id as b", "shingles as others"), "b")
@@ -170,21 +214,29 @@ def near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     signed = reliable(spark, docs.mapInArrow(
         _sign, "doc_id long, n_shingles long, set_id long, bands array<long>, sketch binary"))
     copies = signed.where("set_id is not null").groupBy("set_id")
-    sets = copies.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
-                      F.first("sketch").alias("sketch"))
-    shared = (sets.select(F.explode("bands").alias("bucket")).groupBy("bucket")
-              .agg(F.count("*").alias("members")).where("members > 1"))
-    members = reliable(spark, sets.select(F.explode("bands").alias("bucket"), "set_id", "sketch").join(shared, "bucket"))
-
-    def proposed(rows: DataFrame, every: bool) -> DataFrame:
-        return reliable(spark, in_pieces(rows, "set_id", PIECE).mapInArrow(_proposer(every), "a long, b long").distinct())
-
-    first = reliable(spark, _confirmed(docs, sets, proposed(members.withColumn("root", F.col("set_id")), False)))
+    sets = reliable(spark, copies.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
+                                      F.first("sketch").alias("sketch")))
+    banded = sets.select("set_id", F.posexplode("bands").alias("band", "bucket"))
+    shared = (banded.groupBy("bucket").agg(F.count("*").alias("members"), F.min("band").alias("band"),
+                                           F.bit_xor("set_id").alias("who")).where("members > 1")
+              .groupBy("members", "who").agg(F.min(F.struct("band", "bucket")).alias("one"))  # of buckets with the same members
+              .select("one.bucket", "one.band", "members"))
+    members = reliable(spark, banded.drop("band").join(shared, "bucket"))
+
+    def pieces(rows: DataFrame) -> DataFrame:
+        return in_pieces(rows.join(sets.select("set_id", "sketch"), "set_id"), "set_id", PIECE)
+
+    proposed = reliable(spark, pieces(members.withColumn("root", F.col("set_id"))).mapInArrow(_propose, "a long, b long").distinct())
+    first = reliable(spark, _confirmed(docs, sets, proposed))
     roots = connected_components(spark, first)
     placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
     apart = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    rest = _confirmed(docs, sets, proposed(placed.join(apart, "bucket", "left_semi"), True))
+    undecided = reliable(spark, pieces(placed.join(apart.select("bucket"), "bucket", "left_semi")).mapInArrow(
+        _undecided, "bucket long, low int, high int, set_id long, root long"))
+    rest = (undecided.join(_shingles_of(docs, sets, undecided.select("set_id")), "set_id")
+            .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+            .mapInArrow(_link_groups, "a long, b long"))
     roots = connected_components(spark, first.union(rest)).withColumnRenamed("node", "set_id")
 
     groups = (sets.select("set_id", "doc_id").join(roots, "set_id", "left")
