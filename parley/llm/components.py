@@ -19,6 +19,10 @@ def reliable(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Links that one task handles; a small graph isn't spread over many nearly empty partitions.
+TASK_LINKS = 100_000
+
+
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
     """(node, peer) with the smallest of a node and its peers; counts are combined before the shuffle."""
     least = links.groupBy("node").agg(F.min("peer").alias("low"))
@@ -35,16 +39,17 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """
     tree = reliable(spark, edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                                         F.least("a", "b").alias("b")).distinct())
-    before = None
+    before, links = None, tree.count()
     while True:
-        both = tree.selectExpr("a as node", "b as peer").union(tree.selectExpr("b as node", "a as peer"))
+        tasks = 1 + links // TASK_LINKS
+        both = tree.selectExpr("a as node", "b as peer").union(tree.selectExpr("b as node", "a as peer")).coalesce(tasks)
         large = (_smallest_neighbour(both).where("peer > node")
-                 .selectExpr("peer as node", "low as peer").where("node <> peer").distinct())
-        hung = _smallest_neighbour(large)
+                 .selectExpr("peer as node", "low as peer").where("node <> peer").coalesce(tasks).distinct().coalesce(tasks))
+        hung = _smallest_neighbour(large).coalesce(tasks)
         tree = reliable(spark, hung.where("peer <> low").selectExpr("peer as a", "low as b")
-                        .union(hung.selectExpr("node as a", "low as b")).distinct())
+                        .union(hung.selectExpr("node as a", "low as b")).coalesce(tasks).distinct().coalesce(tasks))
         state = tree.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return tree.selectExpr("a as node", "b as root").union(
                 tree.selectExpr("b as node", "b as root").distinct())
-        before = state
+        before, links = state, state[0]

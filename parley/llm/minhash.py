@@ -227,8 +227,7 @@ def near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
         return in_pieces(rows.join(sets.select("set_id", "sketch"), "set_id"), "set_id", PIECE)
 
     proposed = reliable(spark, pieces(members.withColumn("root", F.col("set_id"))).mapInArrow(_propose, "a long, b long").distinct())
-    first = reliable(spark, _confirmed(docs, sets, proposed))
-    roots = connected_components(spark, first)
+    roots = connected_components(spark, _confirmed(docs, sets, proposed))
     placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
     apart = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
@@ -237,7 +236,7 @@ def near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rest = (undecided.join(_shingles_of(docs, sets, undecided.select("set_id")), "set_id")
             .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
             .mapInArrow(_link_groups, "a long, b long"))
-    roots = connected_components(spark, first.union(rest)).withColumnRenamed("node", "set_id")
+    roots = connected_components(spark, roots.select("node", "root").toDF("a", "b").union(rest)).withColumnRenamed("node", "set_id")
 
     groups = (sets.select("set_id", "doc_id").join(roots, "set_id", "left")
               .withColumn("root", F.coalesce("root", "set_id")))
