@@ -33,7 +33,7 @@ def word_count(text: Column) -> Column:
 
 def quality(text: Column) -> Column:
     """Weight between 0.05 and 1: the share of letters, digits and spaces, 1 for text without marks and symbols."""
-    marks = F.length(F.regexp_replace(text, r"[\p{L}\p{N}\s]+", "")) / F.length(text)
+    marks = F.try_divide(F.length(F.regexp_replace(text, r"[\p{L}\p{N}\s]+", "")), F.length(text))
     return F.greatest(F.lit(0.05), 1 - F.coalesce(marks, F.lit(1.0)))
 
 
