@@ -5,18 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def reliable(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write `df` to the shared checkpoint folder and go on from the files.
-
-    The folder is the session's spark.checkpoint.dir; only where none is set
-    (a single machine) it falls back to a folder below the warehouse.
-    """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
-                                 or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
-    return df.checkpoint()
+from parley.session import cut_lineage
 
 
 #: Links that one task handles; a small graph isn't spread over many nearly empty partitions.
@@ -37,7 +26,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     below the smallest one, until nothing moves; the number of rounds grows
     with the logarithm of the longest path. No row ever holds a neighbour list.
     """
-    tree = reliable(spark, edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
+    tree = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                                         F.least("a", "b").alias("b")).distinct())
     before, links = None, tree.count()
     while True:
@@ -46,7 +35,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         large = (_smallest_neighbour(both).where("peer > node")
                  .selectExpr("peer as node", "low as peer").where("node <> peer").coalesce(tasks).distinct().coalesce(tasks))
         hung = _smallest_neighbour(large).coalesce(tasks)
-        tree = reliable(spark, hung.where("peer <> low").selectExpr("peer as a", "low as b")
+        tree = cut_lineage(hung.where("peer <> low").selectExpr("peer as a", "low as b")
                         .union(hung.selectExpr("node as a", "low as b")).coalesce(tasks).distinct().coalesce(tasks))
         state = tree.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:

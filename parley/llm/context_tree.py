@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm.components import reliable
 from parley.llm.flat_text import blocks, find_words, flat_bytes, lowered, mix64
 from parley.llm.folds import held_out
+from parley.session import cut_lineage
 
 #: Bytes of context.
 DEPTH = 5
@@ -115,7 +115,7 @@ def weighted_contexts(spark: SparkSession, counts: DataFrame) -> DataFrame:
         larger = F.greatest(own, "below")  # the weighted probability is the mean of the node's own and its children's
         weighted = F.when(F.col("below").isNull(), own).otherwise(
             larger + F.log((F.exp(own - larger) + F.exp(F.col("below") - larger)) / 2))
-        level = reliable(spark, level.withColumn("estimate", estimate).withColumn("weighted", weighted))
+        level = cut_lineage(level.withColumn("estimate", estimate).withColumn("weighted", weighted))
         levels.append(level)
         if depth:
             mask = (1 << 8 * (depth - 1)) - 1
@@ -131,7 +131,7 @@ def weighted_contexts(spark: SparkSession, counts: DataFrame) -> DataFrame:
         else:
             level = (level.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1))
                      .join(above, ["shorter", "choice"]))
-        level = reliable(spark, level.select(
+        level = cut_lineage(level.select(
             "context", "choice", "seen", (F.col("mixed") + F.col("rest") * F.col("kt")).alias("chance"),
             (F.col("mixed") + F.col("rest") * F.col("stop") * F.col("kt")).alias("mixed"),
             (F.col("rest") * (1 - F.col("stop"))).alias("rest")))
@@ -223,8 +223,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame) -
     added to every count. n_known counts the tokens that the training texts
     hold. Repeated rows are scored alike.
     """
-    model = ByteModel.of(weighted_contexts(spark, reliable(spark, _count(training, "runs"))))
-    words = reliable(spark, _count(training, "words"))
+    model = ByteModel.of(weighted_contexts(spark, cut_lineage(_count(training, "runs"))))
+    words = cut_lineage(_count(training, "words"))
     texts = training.count()
     sums = words.agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     tokens, kinds = sums["n"] + texts, sums["kinds"] + (texts > 0)
@@ -253,7 +253,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame) -
                  pa.ListArray.from_arrays(pa.array(np.searchsorted(rare_no, np.arange(n + 1)), pa.int32()), pa.array(rare))],
                 names=["doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score", "rare"])
 
-    scored = reliable(spark, docs.select("doc_id", "text").mapInArrow(
+    scored = cut_lineage(docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_bytes long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row")

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm.buckets import each_piece, in_pieces
-from parley.llm.components import connected_components, reliable
+from parley.llm.components import connected_components
 from parley.llm.flat_text import mix64, powers
 from parley.llm.vantage import usable
+from parley.session import cut_lineage
 
 MIN_COSINE = 0.93
 TABLES, CELLS = 5, 4
@@ -167,13 +168,13 @@ def similar_vectors(spark: SparkSession, vectors: DataFrame) -> DataFrame:
     rows = vectors.select("vec_id", "label", "embedding")
     takes_part = usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     rows = rows.withColumn("twin", F.when(takes_part, F.xxhash64("label", "embedding")))
-    distinct = reliable(spark, rows.where("twin is not null").groupBy("twin").agg(
+    distinct = cut_lineage(rows.where("twin is not null").groupBy("twin").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"),
         F.first(F.xxhash64("label", F.size("embedding"))).alias("salt"), F.first("embedding").alias("embedding")))
-    placed = reliable(spark, distinct.select("node", "salt", "embedding").mapInArrow(_place, "bucket long, node long").distinct())
+    placed = cut_lineage(distinct.select("node", "salt", "embedding").mapInArrow(_place, "bucket long, node long").distinct())
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = placed.join(shared, "bucket").join(distinct.drop("twin"), "node")
-    found = reliable(spark, in_pieces(members, "node", PIECE).mapInArrow(_compare, "a long, b long, links long"))
+    found = cut_lineage(in_pieces(members, "node", PIECE).mapInArrow(_compare, "a long, b long, links long"))
     links = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     roots = connected_components(spark, found.where("b is not null").select("a", "b"))
     named = (distinct.select("twin", "node", "copies").join(links, "node", "left").join(roots, "node", "left")

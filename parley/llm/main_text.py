@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm.components import reliable
+from parley.session import cut_lineage
+
 
 #: Share of a page's text that a container must hold to stand for the page.
 MOST = 0.7
@@ -153,7 +154,7 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
     votes = (pages.where("host is not null and html is not null").select("host", "html")
              .mapInPandas(_vote, "host string, path string, votes long").groupBy("host", "path").agg(F.sum("votes").alias("votes")))
     winner = votes.groupBy("host").agg(F.max(F.struct("votes", "path")).alias("best")).select("host", "best.path")
-    winner = reliable(spark, winner)
+    winner = cut_lineage(winner)
     if winner.count() <= BROADCAST_HOSTS:
         winner = F.broadcast(winner)
     return pages.join(winner, "host", "left").select("page_id", "url", "html", "path").mapInPandas(

@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.llm.buckets import each_piece, in_pieces
-from parley.llm.components import connected_components, reliable
+from parley.llm.components import connected_components
 from parley.llm.flat_text import Words, blocks, find_words, mix64, powers
 from parley.llm.folds import keyed
+from parley.session import cut_lineage
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -211,27 +212,27 @@ def near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     only if no linked document has an id. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    signed = reliable(spark, docs.mapInArrow(
+    signed = cut_lineage(docs.mapInArrow(
         _sign, "doc_id long, n_shingles long, set_id long, bands array<long>, sketch binary"))
     copies = signed.where("set_id is not null").groupBy("set_id")
-    sets = reliable(spark, copies.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
+    sets = cut_lineage(copies.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
                                       F.first("sketch").alias("sketch")))
     banded = sets.select("set_id", F.posexplode("bands").alias("band", "bucket"))
     shared = (banded.groupBy("bucket").agg(F.count("*").alias("members"), F.min("band").alias("band"),
                                            F.bit_xor("set_id").alias("who")).where("members > 1")
               .groupBy("members", "who").agg(F.min(F.struct("band", "bucket")).alias("one"))  # of buckets with the same members
               .select("one.bucket", "one.band", "members"))
-    members = reliable(spark, banded.drop("band").join(shared, "bucket"))
+    members = cut_lineage(banded.drop("band").join(shared, "bucket"))
 
     def pieces(rows: DataFrame) -> DataFrame:
         return in_pieces(rows.join(sets.select("set_id", "sketch"), "set_id"), "set_id", PIECE)
 
-    proposed = reliable(spark, pieces(members.withColumn("root", F.col("set_id"))).mapInArrow(_propose, "a long, b long").distinct())
+    proposed = cut_lineage(pieces(members.withColumn("root", F.col("set_id"))).mapInArrow(_propose, "a long, b long").distinct())
     roots = connected_components(spark, _confirmed(docs, sets, proposed))
     placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
     apart = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    undecided = reliable(spark, pieces(placed.join(apart.select("bucket"), "bucket", "left_semi")).mapInArrow(
+    undecided = cut_lineage(pieces(placed.join(apart.select("bucket"), "bucket", "left_semi")).mapInArrow(
         _undecided, "bucket long, low int, high int, set_id long, root long"))
     rest = (undecided.join(_shingles_of(docs, sets, undecided.select("set_id")), "set_id")
             .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")

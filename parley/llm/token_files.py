@@ -17,7 +17,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parley.llm.components import reliable
+from parley.session import cut_lineage
+
 
 #: Tokens searched at once.
 BLOCK_TOKENS = 4_000_000
@@ -60,7 +61,7 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, dtype: str =
              .where(F.col("length") >= width))
     last = F.floor((F.floor(F.col("length") / width) - 1) / block_tokens)
     blocks = files.select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
-    found = reliable(spark, blocks.repartition("path", "block").mapInArrow(
+    found = cut_lineage(blocks.repartition("path", "block").mapInArrow(
         _finder(end_id, dtype, block_tokens), "path string, block long, ends array<long>").where("size(ends) > 0"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     begins = found.select("path", "block", F.size("ends").alias("n"), F.element_at("ends", -1).alias("last")).select(
