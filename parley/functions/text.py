@@ -104,15 +104,18 @@ def utc_date(ts) -> Column:
 
 
 def json_string(text: str | None) -> str:
-    """JSON string literal with ASCII-only escaping (``\\uXXXX`` lower-case)."""
-    return json.dumps(text, ensure_ascii=True)
+    """JSON string literal; characters below U+0020 and above U+007F are escaped (``\\uXXXX``, lower case)."""
+    if text is None:
+        return "null"
+    # The encoder would escape U+007F too, so it only sees the text around it.
+    return '"' + "\x7f".join(json.dumps(part)[1:-1] for part in text.split("\x7f")) + '"'
 
 
 def json_string_col(col) -> Column:
     """JSON string literal of a text column, ASCII-escaped (null gives ``null``)."""
     @F.pandas_udf(T.StringType())
     def _json(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: json.dumps(v if isinstance(v, str) else None, ensure_ascii=True))
+        return values.map(lambda v: json_string(v if isinstance(v, str) else None))
     return _json(_c(col))
 
 

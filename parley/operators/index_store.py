@@ -35,11 +35,15 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def save_index(index: DataFrame, path: str, encoder: str, dim: int) -> str:
-    """Write the index rows and the side file; the dimension is checked first."""
-    bad = index.where(F.size("embedding") != dim).limit(1).count()
-    if bad:
-        raise ValueError(f"index holds vectors whose dimension is not {dim}")
-    index.write.mode("errorifexists").parquet(path)
+    """Write the index rows, then the side file.
+
+    The dimension is checked while writing, so every row is made (and encoded)
+    only once; a wrong one fails the write, and without its side file the
+    index can't be loaded.
+    """
+    wrong = F.raise_error(F.lit(f"index holds vectors whose dimension is not {dim}"))
+    checked = F.when(F.size("embedding") != dim, wrong).otherwise(F.col("embedding"))
+    index.withColumn("embedding", checked).write.mode("errorifexists").parquet(path)
     _write_text(index.sparkSession, f"{path}/{META_FILE}",
                 json.dumps({"encoder": encoder, "dim": dim}))
     return path

@@ -213,7 +213,7 @@ class ModelFactory:
     max_tokens: int = DEFAULT_MAX_TOKENS
     base_url: str = "https://api.openai.com/v1"
     key_env: str = "OPENAI_API_KEY"
-    retries: int = 2
+    retries: int = 0
     backoff_seconds: float = 1.0
     options: tuple = field(default_factory=tuple)
 
@@ -247,8 +247,9 @@ def complete(df: DataFrame, prompt_col: str, model: ModelFactory,
 
     ``prompt_col`` is a string (sent as one user turn) or an array of
     ``struct<role, content>`` turns.  A null or empty prompt makes no call and
-    gives null reply and null error; white space alone is sent.  Failed calls
-    are retried with back-off, then recorded in ``error`` with a null reply.
+    gives null reply and null error; white space alone is sent.  Each prompt is
+    one call; a failed one is recorded in ``error`` with a null reply, after as
+    many further attempts as the factory's ``retries`` allow (none by default).
     """
     schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.StringType()),
                                               T.StructField(error_col, T.StringType())])

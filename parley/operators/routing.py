@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from parley.functions.text import annotate, local_time
 from parley.functions.vectors import cosine_similarities, norms, to_matrix, top_k_rows
 from parley.operators.vectors import COSINE, collect_if_small, top_k_neighbors, with_vectors
+from parley.session import cut_lineage
 
 TOP_UTTERANCES = 5
 # Largest utterance matrix broadcast whole, in vector cells.
@@ -85,7 +86,7 @@ class RouteMatrix:
         return winner, sums[winner], best[winner]
 
 
-def vote_routes(messages: DataFrame, utterances: DataFrame, key: str = "delivery_id",
+def vote_routes(messages: DataFrame, utterances: DataFrame,
                 vec_col: str = "embedding", exclude_col: str | None = None) -> DataFrame:
     """Add ``vote_route``, ``vote_score`` and ``vote_best`` (before any threshold).
 
@@ -96,7 +97,7 @@ def vote_routes(messages: DataFrame, utterances: DataFrame, key: str = "delivery
     small = collect_if_small(utterances.select("route", "utterance_no", "embedding"),
                              "embedding", MAX_BROADCAST_CELLS)
     if small is None:
-        return _vote_blocked(messages, utterances, key, vec_col)
+        return _vote_blocked(messages, utterances, vec_col, exclude_col)
     matrix = RouteMatrix(small)
     shared = messages.sparkSession.sparkContext.broadcast(matrix)
     schema = T.StructType(messages.schema.fields + [
@@ -157,19 +158,31 @@ def with_utterance_ids(utterances: DataFrame) -> DataFrame:
             .drop("_rank"))
 
 
-def _vote_blocked(messages: DataFrame, utterances: DataFrame, key: str, vec_col: str) -> DataFrame:
-    """Relational form of the vote for route tables too large to broadcast."""
+def _vote_blocked(messages: DataFrame, utterances: DataFrame, vec_col: str, exclude_col: str | None) -> DataFrame:
+    """Relational form of the vote for route tables too large to broadcast.
+
+    One more neighbour than votes is looked up, so that leaving out a
+    message's own utterance still leaves enough.
+    """
+    key = "_message"
     ids = with_utterance_ids(utterances)
-    top = top_k_neighbors(messages, ids, TOP_UTTERANCES, query_id=key, query_vec=vec_col,
+    messages = cut_lineage(messages.withColumn(key, F.monotonically_increasing_id()))
+    top = top_k_neighbors(messages, ids, TOP_UTTERANCES + 1, query_id=key, query_vec=vec_col,
                           cand_id="uid", metric=COSINE)
-    per_route = (top.join(ids.select("uid", "route"), top["cid"] == ids["uid"])
+    top = top.join(ids.select(F.col("uid").alias("cid"), "route", "utterance_no"), "cid")
+    if exclude_col is not None:
+        own = messages.select(F.col(key).alias("qid"), F.col(exclude_col).alias("_own"))
+        is_own = (F.col("_own.route") == F.col("route")) & (F.col("_own.utterance_no") == F.col("utterance_no"))
+        top = top.join(own, "qid").where(~F.coalesce(is_own, F.lit(False)))
+    place = F.row_number().over(Window.partitionBy("qid").orderBy("rank"))
+    per_route = (top.withColumn("_place", place).where(F.col("_place") <= TOP_UTTERANCES)
                  .groupBy("qid", "route")
                  .agg(F.sum("score").alias("vote_score"), F.max("score").alias("vote_best")))
     w = Window.partitionBy("qid").orderBy(F.col("vote_score").desc(), F.col("route").asc())
     winners = (per_route.withColumn("_n", F.row_number().over(w)).where("_n = 1")
                .select(F.col("qid").alias(key), F.col("route").alias("vote_route"),
                        "vote_score", "vote_best"))
-    return messages.join(winners, key, "left")
+    return messages.join(winners, key, "left").drop(key)
 
 
 def apply_threshold(voted: DataFrame, threshold: float) -> DataFrame:

@@ -12,6 +12,7 @@ from parley.functions.html import html_text_col, html_markdown_col
 from parley.operators import articles as A
 from parley.operators.models import ModelFactory, complete
 from parley.schemas import TABLES
+from parley.session import cut_lineage
 from parley.sources.tables import read_table, table_path
 
 DEFAULT_NOW = dt.datetime(2026, 5, 1, 0, 0, 0)
@@ -135,9 +136,9 @@ def article_digest(spark: SparkSession, base: str, model: ModelFactory | None =
                    context_chars: int = DIGEST_CONTEXT_CHARS) -> DataFrame:
     """One digest per day of processed articles, with the ids it depends on.
 
-    The model sees the day's summaries in id order, cut to ``context_chars``
-    characters so that a busy day cannot overflow the model's context; the
-    dependency list always names every article of the day.
+    The model sees all of the day's summaries, in id order.  A day with more
+    than ``context_chars`` characters is digested in parts of about that size,
+    and the parts' digests are then digested into one.
     """
     model = model or ModelFactory()
     store = read_table(spark, base, "processed_articles").withColumn(
@@ -148,18 +149,24 @@ def article_digest(spark: SparkSession, base: str, model: ModelFactory | None =
     running = F.sum(F.length("summary") + F.lit(2)).over(
         Window.partitionBy("day").orderBy("article_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    budget = store.withColumn("_used", running).where(F.col("_used") <= context_chars + 2)
-    texts = budget.groupBy("day").agg(
-        F.array_sort(F.collect_list(F.struct("article_id", "summary"))).alias("_a"))
-    joined = F.coalesce(F.array_join(F.transform("_a", lambda a: a["summary"]), "\n\n"),
-                        F.lit(""))
-    prompt = F.concat(F.lit(DIGEST_TEMPLATE.split("{summaries}")[0]), joined)
-    per_day = deps.join(texts, "day", "left").select("day", "dependencies", "n_articles",
-                                                     prompt.alias("_prompt"))
-    numbered = per_day.withColumn("summary_id", F.row_number().over(Window.orderBy("day"))
-                                  .cast("long"))
-    digested = complete(numbered, "_prompt", model, out_col="summary")
-    return digested.select("summary_id", "day", "dependencies", "n_articles", "summary")
+    start = running - F.length("summary") - F.lit(2)
+    parts = store.select("day", "article_id", "summary", F.floor(start / context_chars).alias("part"))
+    digests = complete(_digest_prompts(parts, ["day", "part"], "article_id"), "_prompt", model, out_col="summary")
+    digests = cut_lineage(digests.select("day", "part", "summary"))  # read twice; each part is one call
+    whole = _digest_prompts(digests, ["day"], "part").withColumn(
+        "_prompt", F.when(F.size("_texts") > 1, F.col("_prompt")))
+    whole = complete(whole, "_prompt", model, out_col="_summary").withColumn(
+        "summary", F.when(F.size("_texts") > 1, F.col("_summary")).otherwise(F.element_at("_texts", 1)["summary"]))
+    numbered = deps.join(whole.select("day", "summary"), "day").withColumn(
+        "summary_id", F.row_number().over(Window.orderBy("day")).cast("long"))
+    return numbered.select("summary_id", "day", "dependencies", "n_articles", "summary")
+
+
+def _digest_prompts(texts: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """One prompt per key with its summaries in order, and the summaries as ``_texts``."""
+    joined = F.array_join(F.transform("_texts", lambda a: a["summary"]), "\n\n")
+    return (texts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(order, "summary"))).alias("_texts"))
+            .withColumn("_prompt", F.concat(F.lit(DIGEST_TEMPLATE.split("{summaries}")[0]), joined)))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).
@@ -291,12 +298,12 @@ def append_digests(spark: SparkSession, digests: DataFrame, table_path_: str) ->
     """
     from parley.operators.records import assign_serial_ids
     from parley.schemas import DIGESTS
-    from parley.session import cut_lineage
-    try:
+    from parley.session import path_exists
+    if path_exists(spark, table_path_):
         existing = spark.read.schema(DIGESTS).parquet(table_path_)
         top = existing.agg(F.max("summary_id").alias("m")).first()["m"] or 0
         fresh = digests.join(existing.select("day"), "day", "left_anti")
-    except Exception:
+    else:
         top, fresh = 0, digests
     rows = assign_serial_ids(fresh.drop("summary_id"), int(top), [F.col("day")],
                              id_col="summary_id")

@@ -259,10 +259,10 @@ def append_exchanges(spark: SparkSession, answered: DataFrame, log_path: str,
     that ids continue and already-logged deliveries are skipped.  Returns
     the appended rows as written.
     """
-    from parley.session import cut_lineage
-    try:
+    from parley.session import cut_lineage, path_exists
+    if path_exists(spark, log_path):
         existing = spark.read.parquet(log_path)
-    except Exception:
+    else:
         existing = seed_log if seed_log is not None else answered.sparkSession.createDataFrame(
             [], "id BIGINT, delivery_id BIGINT")
     rows = cut_lineage(exchange_rows(answered, existing))

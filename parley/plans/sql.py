@@ -48,8 +48,8 @@ def bounded_select(spark: SparkSession, base: str, n: int = S.DEFAULT_ROW_LIMIT)
 
 
 def describe_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Columns and types of the chat service's tables, registered by name."""
-    register_tables(spark, base, SERVICE_TABLES)
+    """Columns and types of the chat service's tables as their files hold them."""
+    register_tables(spark, base, SERVICE_TABLES, declared=False)
     return S.describe_tables(spark, SERVICE_TABLES)
 
 

@@ -62,6 +62,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store Spark reads.
+
+    A fault of the store raises; it never counts as "not there".
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused path below the shared folder for one run's output."""
     return f"{shared_folder(spark)}/parley-{purpose}-{uuid.uuid4().hex[:12]}"

@@ -66,7 +66,6 @@ class RecordApiReader(DataSourceReader):
         self.url = options.get("url")
         self.key_env = options.get("key_env", "RECORD_API_KEY")
         self.page_size = int(options.get("page_size", "100"))
-        self.max_pages = int(options.get("max_pages", "1000000"))
         self.page_fn = page_fn
 
     def partitions(self):
@@ -74,12 +73,11 @@ class RecordApiReader(DataSourceReader):
 
     def read(self, partition):
         get = self.page_fn or http_page(self.url, self.key_env)
-        offset, pages = None, 0
-        while pages < self.max_pages:
+        offset = None
+        while True:
             body = get(offset, self.page_size)
             for record in body.get("records") or []:
                 yield record_to_row(record)
-            pages += 1
             offset = body.get("offset")
             if not offset:
                 break

@@ -20,8 +20,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def register_tables(spark: SparkSession, base: str, names) -> list[str]:
-    """Register each table as a temporary view under its own name."""
+def register_tables(spark: SparkSession, base: str, names, declared: bool = True) -> list[str]:
+    """Register each table as a temporary view under its own name.
+
+    With ``declared=False`` the views have the types found in the files, not
+    the declared schema.
+    """
     for name in names:
-        read_table(spark, base, name).createOrReplaceTempView(name)
+        table = read_table(spark, base, name) if declared else spark.read.parquet(table_path(base, name))
+        table.createOrReplaceTempView(name)
     return list(names)

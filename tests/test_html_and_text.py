@@ -188,3 +188,15 @@ def test_markdown_keeps_every_body_word_in_order(sf01):
         assert "".join(re.findall(r"\w+", md)) == "".join(re.findall(r"\w+", html_to_text(body)))
         checked += 1
     assert checked > 0
+
+
+def test_markdown_of_a_page_whose_head_is_never_closed():
+    from parley.functions.html import html_to_markdown
+    assert html_to_markdown("<head><title>t</title><body><p>hello world") == "hello world\n"
+    assert html_to_markdown("<head><meta charset='x'><p>hello") == "hello\n"
+
+
+def test_json_escapes_only_control_and_non_ascii_characters():
+    from parley.functions.text import json_string
+    assert json_string('a\x7f"\\é\n😀') == '"a\x7f\\"\\\\\\u00e9\\n\\ud83d\\ude00"'
+    assert json_string(None) == "null"

@@ -88,3 +88,20 @@ def test_first_choice_of_completion_body(spark):
                                    {"message": {"role": "assistant", "content": "no"}}]})
     df = spark.createDataFrame([(body,), ("{}",), (None,)], "b string")
     assert [r[0] for r in df.select(first_choice_col("b")).collect()] == ["hi", None, None]
+
+
+def test_parts_are_sent_in_the_order_of_their_numbers(spark, scratch):
+    import os
+    from parley.operators.outbox import deliver
+
+    class Recorder:
+        def __call__(self):
+            return self
+
+        def send(self, recipient, body):
+            with open(os.path.join(scratch, "sent"), "a") as file:
+                file.write(body + "\n")
+
+    rows = [("10", 1, "a", "tenth"), ("9", 2, "a", "ninth, part 2"), ("9", 1, "a", "ninth")]
+    deliver(spark.createDataFrame(rows, "message_id string, part_no int, recipient string, body string"), Recorder()).collect()
+    assert open(os.path.join(scratch, "sent")).read().splitlines() == ["ninth", "ninth, part 2", "tenth"]

@@ -116,3 +116,11 @@ def test_saved_route_model_scores_the_same(spark, sf01, scratch):
     again = {r.delivery_id: r.route for r in
              routing.score_with_saved_model(spark, path, msgs).collect()}
     assert again == trained
+
+
+def test_leave_one_out_is_the_same_for_large_route_tables(spark, sf01, monkeypatch):
+    from parley.operators import routing as operators
+    from parley.plans import routing
+    want = sorted(map(tuple, routing.route_loo_accuracy(spark, sf01).collect()))
+    monkeypatch.setattr(operators, "MAX_BROADCAST_CELLS", 0)
+    assert sorted(map(tuple, routing.route_loo_accuracy(spark, sf01).collect())) == want

@@ -104,8 +104,7 @@ def test_approximate_search_recall_and_exact_distances(spark, sf01):
     exact3 = top_k_neighbors(qv, retrieval.index_chunks(spark, sf01), 3,
                              query_id="question_id", cand_id="chunk_id").collect()
     approx = approx_top_k_neighbors(qv, retrieval.index_chunks(spark, sf01), 3,
-                                    query_id="question_id", cand_id="chunk_id",
-                                    exact_below=0).withColumnRenamed("qid", "question_id") \
+                                    query_id="question_id", cand_id="chunk_id").withColumnRenamed("qid", "question_id") \
         .withColumnRenamed("cid", "chunk_id").withColumnRenamed("score", "distance").collect()
     chunks = {r.chunk_id: np.array(r.embedding, dtype=np.float64)
               for r in retrieval.index_chunks(spark, sf01).collect()}
@@ -153,7 +152,7 @@ def test_salted_lists_give_the_same_hits(spark, sf01):
 
     def run(block):
         return sorted((r.qid, r.rank, r.cid) for r in approx_top_k_neighbors(
-            qv, chunks, 3, query_id="question_id", cand_id="chunk_id", exact_below=0,
+            qv, chunks, 3, query_id="question_id", cand_id="chunk_id", 
             cand_block_rows=block).collect())
     # One task per list, then lists cut into blocks of at most 5 chunks.
     assert run(10_000) == run(5)
