@@ -136,7 +136,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_rows(rows: pd.DataFrame) -> pd.DataFrame:
-    model = fit([np.asarray(x) for x in rows["terms"]], rows["toxic"].to_numpy(float))
+    terms, toxic = [np.asarray(x, dtype=np.int64) for x in rows["terms"]], rows["toxic"].to_numpy(float)
+    order = sorted(range(len(terms)), key=lambda i: (toxic[i], terms[i].tobytes()))  # rows arrive in any order
+    model = fit([terms[i] for i in order], toxic[order])
     used = np.flatnonzero(model.weight)
     return pd.DataFrame({"bias": [model.bias], "term": [used.astype(np.int32).tobytes()],
                          "weight": [model.weight[used].tobytes()], "factor": [model.factor[used].tobytes()]})
