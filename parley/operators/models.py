@@ -142,17 +142,21 @@ class OfflineChatModel:
     """Deterministic stand-in for a chat model (no network, not a real model).
 
     The reply names the model and a digest of every message, so any change of
-    prompt, history or parameters changes the reply.
+    prompt, history or parameters changes the reply.  ``rule``, a function of
+    the last message, replies instead where a job needs replies of some form.
     """
 
-    def __init__(self, model: str, fail_marker: str | None = None):
+    def __init__(self, model: str, fail_marker: str | None = None, rule=None):
         self.model = model
         self.fail_marker = fail_marker
+        self.rule = rule
 
     def complete(self, messages: list[dict], **params) -> str:
         text = json.dumps(messages, ensure_ascii=False, sort_keys=True)
         if self.fail_marker and self.fail_marker in text:
             raise RuntimeError("stand-in model refused the prompt")
+        if self.rule:
+            return self.rule(messages[-1]["content"])
         digest = hashlib.sha256(
             (text + json.dumps(params, sort_keys=True)).encode("utf-8")).hexdigest()[:16]
         last = messages[-1]["content"] if messages else ""
@@ -224,7 +228,7 @@ class ModelFactory:
 
     def __call__(self):
         if self.provider == "offline":
-            return OfflineChatModel(self.model, dict(self.options).get("fail_marker"))
+            return OfflineChatModel(self.model, **dict(self.options))
         return OpenAICompatibleChat(self.model, self.base_url, self.key_env)
 
     @property

@@ -63,27 +63,26 @@ class RouteMatrix:
     def scores(self, qmat: np.ndarray) -> np.ndarray:
         return cosine_similarities(qmat, self.matrix, self.norms)
 
-    def vote(self, scores: np.ndarray, keep: np.ndarray | None = None,
-             top: int = TOP_UTTERANCES):
-        """Winner route index, its summed score and its best single score.
+    def votes(self, scores: np.ndarray, keep: np.ndarray | None = None,
+              top: int = TOP_UTTERANCES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of each message's winning route, its summed and its best single score.
 
-        ``scores`` holds one message's similarity to every utterance, in
-        tie-break order; ``keep`` optionally masks utterances out.
+        ``scores`` has a row per message and a column per utterance, in
+        tie-break order; ``keep`` optionally masks utterances out.  A message
+        without any comparable utterance gets index -1.
         """
-        idx = np.arange(len(scores)) if keep is None else np.nonzero(keep)[0]
-        if len(idx) == 0:
-            return None, None, None
-        # Partial selection of the best few; ties stay in utterance order.
-        order = idx[top_k_rows(scores[idx][None, :], top, True)[0]]
-        sums: dict[int, float] = {}
-        best: dict[int, float] = {}
-        for j in order:
-            r = int(self.route_idx[j])
-            s = float(scores[j])
-            sums[r] = sums.get(r, 0.0) + s
-            best[r] = max(best.get(r, -np.inf), s)
-        winner = min(sums, key=lambda r: (-sums[r], r))
-        return winner, sums[winner], best[winner]
+        usable = ~np.isnan(scores) if keep is None else keep & ~np.isnan(scores)
+        scores = np.where(usable, scores, -np.inf)
+        order = top_k_rows(scores, top, True)
+        best, route = np.take_along_axis(scores, order, axis=1), self.route_idx[order]
+        votes = best > -np.inf
+        same = (route[:, :, None] == route[:, None, :]) & votes[:, None, :]
+        sums = np.where(votes, np.where(same, best[:, None, :], 0.0).sum(axis=2), -np.inf)
+        best = np.where(same, best[:, None, :], -np.inf).max(axis=2)
+        leads = votes & (sums == sums.max(axis=1, keepdims=True))
+        place = np.where(leads, route, len(self.routes)).argmin(axis=1)[:, None]
+        winner = np.where(votes.any(axis=1), np.take_along_axis(route, place, axis=1)[:, 0], -1)
+        return winner, np.take_along_axis(sums, place, axis=1)[:, 0], np.take_along_axis(best, place, axis=1)[:, 0]
 
 
 def vote_routes(messages: DataFrame, utterances: DataFrame,
@@ -109,36 +108,28 @@ def vote_routes(messages: DataFrame, utterances: DataFrame,
         m: RouteMatrix = shared.value
         positions = {(m.routes[int(r)], int(u)): j
                      for j, (r, u) in enumerate(zip(m.route_idx, m.utterance_no))}
+        names = np.array([*m.routes, None], dtype=object)  # the last one is no route
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            out_r, out_s, out_b = [], [], []
             vecs = pdf[vec_col].tolist()
             present = [i for i, v in enumerate(vecs) if v is not None]
-            results = {}
+            route = np.full(len(pdf), None, dtype=object)
+            total, best = np.full(len(pdf), np.nan), np.full(len(pdf), np.nan)
             if present and len(m.route_idx):
-                qmat = to_matrix([vecs[i] for i in present], m.matrix.shape[1])
-                scores = m.scores(qmat)
-                for row, i in enumerate(present):
-                    s = scores[row]
-                    if exclude_col is not None:
-                        ex = pdf[exclude_col].iloc[i]
-                        if ex is not None:
-                            j = positions.get((ex["route"], int(ex["utterance_no"])))
-                            if j is not None:
-                                keep = np.ones(len(s), dtype=bool)
-                                keep[j] = False
-                                results[i] = m.vote(s, keep)
-                                continue
-                    results[i] = m.vote(s)
-            for i in range(len(pdf)):
-                w, sc, b = results.get(i, (None, None, None))
-                out_r.append(m.routes[w] if w is not None else None)
-                out_s.append(sc)
-                out_b.append(b)
-            pdf["vote_route"] = pd.Series(out_r, dtype="object")
-            pdf["vote_score"] = pd.Series(out_s, dtype="float64")
-            pdf["vote_best"] = pd.Series(out_b, dtype="float64")
+                scores = m.scores(to_matrix([vecs[i] for i in present], m.matrix.shape[1]))
+                keep = None
+                if exclude_col is not None:
+                    keep = np.ones(scores.shape, dtype=bool)
+                    for row, own in enumerate(pdf[exclude_col].iloc[present]):
+                        at = None if own is None else positions.get((own["route"], int(own["utterance_no"])))
+                        if at is not None:
+                            keep[row, at] = False
+                winner, sums, singles = m.votes(scores, keep)
+                route[present] = names[winner]
+                total[present] = np.where(winner < 0, np.nan, sums)
+                best[present] = np.where(winner < 0, np.nan, singles)
+            pdf["vote_route"], pdf["vote_score"], pdf["vote_best"] = route, total, best
             yield pdf
 
     return messages.mapInPandas(run, schema)

@@ -232,20 +232,20 @@ def stale_reprocess(spark: SparkSession, base: str) -> DataFrame:
 
 def index_refresh(spark: SparkSession, base: str, encoder=None) -> DataFrame:
     """The next index snapshot: chunks of removed documents dropped, chunks of
-    added documents built with the caller's encoder, the rest kept as is.
+    added documents built with the caller's encoder, the rest kept.
 
-    Kept rows keep their vectors; new rows are encoded once per chunk.  The
-    result has the index's columns (new chunk ids continue after the largest).
+    Kept rows keep their vectors if the same encoder made them, and are encoded
+    again if not; new rows are encoded once per chunk.  The result has the index's columns (new chunk ids continue after the largest).
     """
     from parley.operators.models import EncoderFactory
     from parley.operators.records import assign_serial_ids
-    from parley.operators.retrieval import build_index
+    from parley.operators.retrieval import build_index, with_vectors_of
     encoder = encoder or EncoderFactory()
     changes = index_sync(spark, base)
     index = read_table(spark, base, "chunk_index")
     removed = changes.where(F.col("action") == "remove").select("doc_id")
     added = changes.where(F.col("action") == "add").select("doc_id")
-    kept = index.join(removed, "doc_id", "left_anti")
+    kept = with_vectors_of(index.join(removed, "doc_id", "left_anti"), encoder)
     docs = read_table(spark, base, "doc_files").join(added, "doc_id", "left_semi") \
         .select("doc_id", "path", "text")
     top = index.agg(F.max("chunk_id").alias("m")).first()["m"] or 0

@@ -102,7 +102,7 @@ def rag_answer(spark: SparkSession, base: str, model: ModelFactory | None = None
     answered with an empty context and gets no citations.
     """
     model = model or ModelFactory()
-    hits = hits_with_chunks(spark, base)
+    hits = cut_lineage(hits_with_chunks(spark, base))  # read for the contexts and for the citations
     contexts = R.stuff_context(hits)
     questions = read_table(spark, base, "rag_questions").where(F.col("text").isNotNull()) \
         .select("question_id", "text")
@@ -139,12 +139,12 @@ def conversational_rag(spark: SparkSession, base: str, model: ModelFactory | Non
 
     A question with earlier questions in its session is first restated as a
     stand-alone question by the model (one call), then retrieved and answered
-    like ``rag_answer``.  Retrieval uses the cached vector of the question
-    text, or, when ``encoder`` is given and the text is not cached, the
-    encoder's vector of the restated question.  First questions of a session
-    are used as they are.
+    like ``rag_answer``.  First questions of a session are used as they are.
+    Questions and chunks are compared by vectors of ``encoder`` only: stored
+    ones where it made them, else new ones, one call per text.
     """
     model = model or ModelFactory()
+    encoder = encoder or EncoderFactory()
     questions = read_table(spark, base, "rag_questions").where(~is_blank("text"))
     memory = session_memory(spark, base).select("question_id", "earlier")
     with_memory = questions.join(memory, "question_id")
@@ -155,17 +155,14 @@ def conversational_rag(spark: SparkSession, base: str, model: ModelFactory | Non
                         out_col="_standalone", error_col="_restate_error")
     restated = cut_lineage(restated.withColumn(
         "standalone", F.when(needs, F.col("_standalone")).otherwise(F.col("text"))))
-    vectors = latest_vectors(read_table(spark, base, "embedding_cache"), QUESTION_ENCODER)
-    qv = with_vectors(restated, "text", vectors, how="left")
-    if encoder is not None:
-        missing = qv.where(F.col("embedding").isNull()).drop("embedding")
-        encoded = embed_column(missing, "standalone", encoder)
-        qv = qv.where(F.col("embedding").isNotNull()).unionByName(encoded)
-    qv = qv.withColumn("k_eff", R.effective_k())
-    found = _as_hits(top_k_neighbors(qv, index_chunks(spark, base), "k_eff",
-                                     query_id="question_id", cand_id="chunk_id"))
-    chunks = read_table(spark, base, "chunk_index").select("chunk_id", "text", "source")
-    hits = found.join(chunks, "chunk_id")
+    asked = restated.select(F.col("standalone").alias("text")).where(F.col("text").isNotNull()).distinct()
+    cached = latest_vectors(read_table(spark, base, "embedding_cache"), encoder.name, texts=asked)
+    new = embed_column(asked.join(cached, "text", "left_anti"), "text", encoder)
+    vectors = cut_lineage(cached.unionByName(new))
+    qv = with_vectors(restated, "standalone", vectors, how="left").withColumn("k_eff", R.effective_k())
+    chunks = R.with_vectors_of(index_chunks(spark, base), encoder)
+    found = _as_hits(top_k_neighbors(qv, chunks, "k_eff", query_id="question_id", cand_id="chunk_id"))
+    hits = cut_lineage(found.join(chunks.select("chunk_id", "text", "source"), "chunk_id"))
     contexts = R.stuff_context(hits)
     prompts = qv.join(contexts, "question_id", "left").select(
         "question_id", "session_id", "standalone", "_restate_error",

@@ -162,11 +162,11 @@ def route_traffic_hourly(spark: SparkSession, base: str, work: str | None = None
     them; the returned table is the final count of every window, emitted or
     still open when the stream caught up.
     """
-    from parley.plans.routing import ENCODER, THRESHOLD
     from parley.operators import routing as RT
-    from parley.operators.vectors import latest_vectors, with_vectors
+    from parley.operators.vectors import with_vectors
+    from parley.streaming.route import THRESHOLD, prepared_vectors
     work = work or new_work_path(spark, "traffic")
-    vectors = latest_vectors(read_table(spark, base, "embedding_cache"), ENCODER)
+    vectors = prepared_vectors(spark, base)
     utter = RT.utterance_table(read_table(spark, base, "routes"), vectors)
 
     def route_fn(df: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ State per sender lives in Spark's state store (``applyInPandasWithState``,
 no timeout, so it never expires).  A sender's first state is its stored
 history, joined from the history table.  Within a micro-batch a sender's
 deliveries are handled in delivery order, each getting a model reply that
-sees the history so far.  Each batch also writes the changed senders'
-histories as a new snapshot of the history table.
+sees the history so far.  A batch writes the changed senders' histories only;
+once the stream has caught up, one new snapshot of the history table is made
+from them.
 """
 
 from __future__ import annotations
@@ -106,21 +107,21 @@ def stream_history(spark: SparkSession, base: str, work: str | None = None,
                              TABLES["inbound_messages"], max_files_per_trigger)
 
     def persist(batch: DataFrame, batch_id: int) -> None:
+        # The batch is used once: every use of it would call the model again.
         write_batch_output(batch, f"{work}/updates", batch_id)
-        previous = table.before(batch_id)
-        if batch_id == 0 or previous.isEmpty():
-            previous = stored
-        changes = batch.select("sender", "history", utc_wall_time("updated_at").alias("updated_at"))
-        table.write(H.upsert_history(previous, changes), batch_id)
 
     out = history_stream(deliveries, stored, model)
     run_until_caught_up(out.writeStream.outputMode("update").foreachBatch(persist),
                         f"{work}/checkpoint")
     updates = read_batch_outputs(spark, f"{work}/updates", T.StructType(
         OUT.fields + [T.StructField("batch_id", T.IntegerType())]))
-    latest = updates.groupBy("sender").agg(F.max_by(F.struct("n_turns", "user_messages",
-                                                             "updated_at"), "batch_id").alias("r"))
-    return latest.select("sender", "r.n_turns", "r.user_messages", "r.updated_at")
+    latest = updates.groupBy("sender").agg(F.max_by(F.struct(
+        "n_turns", "user_messages", "updated_at", "history"), "batch_id").alias("r")).select("sender", "r.*")
+    newest = updates.agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        changes = latest.select("sender", "history", utc_wall_time("updated_at").alias("updated_at"))
+        table.write(H.upsert_history(stored, changes), newest)
+    return latest.drop("history")
 
 
 # Reference SQL (DuckDB): the open model replies aside, what the stream leaves

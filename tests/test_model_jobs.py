@@ -185,6 +185,23 @@ def test_conversational_rag_restates_follow_ups(spark, sf01, scratch):
         assert r.answer == "ANSWER"
 
 
+def test_follow_ups_retrieve_by_the_restated_question(spark, sf01):
+    chunk = spark.read.parquet(os.path.join(sf01, "chunk_index.parquet")).where("embedding IS NOT NULL").first()
+    out = retrieval.conversational_rag(spark, sf01, script(
+        lambda p: chunk.text if p.startswith("Earlier questions") else p)).collect()
+    follow_ups = [r for r in out if r.standalone == chunk.text]
+    # The chunk itself is the restated question, so it must be the nearest.
+    assert follow_ups and all(r.answer.split("\n\n", 1)[1].startswith(chunk.text) for r in follow_ups)
+
+
+def test_stand_in_models_exercise_tools_and_entities(spark, sf01):
+    tools = agents.tool_enrich(spark, sf01).collect()
+    assert tools and all(r.tool_calls == 1 and r.answer for r in tools)
+    assert agents.extract_entities(spark, sf01).where("entity IS NOT NULL").count() > 0
+    bad = agents.extract_entities(spark, sf01, script(lambda p: "no JSON")).collect()
+    assert bad and all(r.entity is None and r.error for r in bad)
+
+
 def test_confusion_diagonal_matches_accuracy(spark, sf01):
     from parley.plans import routing
     acc = {r.route: (r.n_utterances, r.n_correct)
@@ -211,6 +228,7 @@ def test_index_refresh_matches_the_files(spark, sf01):
     assert {r.doc_id for r in out} == docs
     ids = [r.chunk_id for r in out]
     assert len(ids) == len(set(ids))
+    assert len({r.encoder for r in out}) == 1
     assert articles.index_sync(spark, sf01).count() > 0
 
 

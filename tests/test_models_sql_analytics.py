@@ -229,7 +229,6 @@ def test_pruned_bm25_equals_full_scoring(spark, sf01, common_df):
     from parley.sources.tables import read_table
     docs = read_table(spark, sf01, "doc_files").select("doc_id", "text")
     qs = read_table(spark, sf01, "rag_questions").select("question_id", "text")
-    full = bm25_top_k(qs, docs, 3, query_id="question_id", prune_min_docs=1 << 62).collect()
-    pruned = bm25_top_k(qs, docs, 3, query_id="question_id", prune_min_docs=0,
-                        common_df=common_df).collect()
+    full = bm25_top_k(qs, docs, 3, query_id="question_id", common_df=1 << 62).collect()
+    pruned = bm25_top_k(qs, docs, 3, query_id="question_id", common_df=common_df).collect()
     assert sorted(map(tuple, pruned)) == sorted(map(tuple, full)) and full

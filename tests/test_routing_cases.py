@@ -20,16 +20,21 @@ def _matrix(routes):
     return RT.RouteMatrix(pd.DataFrame(rows, columns=["route", "utterance_no", "embedding"]))
 
 
+def _vote(m, scores, keep=None):
+    winner, total, best = m.votes(scores[None, :], None if keep is None else keep[None, :])
+    return int(winner[0]), float(total[0]), float(best[0])
+
+
 def test_vote_sums_the_five_best_by_route():
     m = _matrix([("a", 1), ("b", 2), ("c", 2)])
     scores = np.array([0.90, 0.85, 0.84, 0.50, 0.30])
-    w, total, best = m.vote(scores)
+    w, total, best = _vote(m, scores)
     assert m.routes[w] == "b" and abs(total - 1.69) < 1e-12 and best == 0.85
 
 
 def test_vote_winner_can_fail_the_threshold(spark):
     m = _matrix([("a", 1), ("b", 2), ("c", 2)])
-    w, total, best = m.vote(np.array([0.95, 0.60, 0.60, 0.10, 0.10]))
+    w, total, best = _vote(m, np.array([0.95, 0.60, 0.60, 0.10, 0.10]))
     assert m.routes[w] == "b" and best == 0.60
     df = spark.createDataFrame([(1, "b", total, best)],
                                "id long, vote_route string, vote_score double, vote_best double")
@@ -39,14 +44,14 @@ def test_vote_winner_can_fail_the_threshold(spark):
 
 def test_vote_ties_go_to_route_name_then_utterance():
     m = _matrix([("b", 3), ("a", 3)])
-    w, total, _ = m.vote(np.array([0.5, 0.5, 0.5, 0.5, 0.5, 0.5]))
+    w, total, _ = _vote(m, np.array([0.5, 0.5, 0.5, 0.5, 0.5, 0.5]))
     # Order is route a (3 utterances) then b: the top five are a0 a1 a2 b0 b1.
     assert m.routes[w] == "a" and abs(total - 1.5) < 1e-12
 
 
 def test_leave_one_out_mask():
     m = _matrix([("a", 1), ("b", 1)])
-    w, _, _ = m.vote(np.array([0.9, 0.1]), keep=np.array([False, True]))
+    w, _, _ = _vote(m, np.array([0.9, 0.1]), keep=np.array([False, True]))
     assert m.routes[w] == "b"
 
 
@@ -89,6 +94,22 @@ def test_route_model_agrees_with_router(spark, sf01):
     assert predicted.where("confidence < 0 OR confidence > 1 OR route IS NULL").count() == 0
 
 
+def test_zero_vectors_and_messages_without_utterances_get_no_route():
+    m = _matrix([("a", 1)])
+    winner, _, _ = m.votes(m.scores(np.array([[0.0, 0.0], [1.0, 0.0]])))
+    assert winner.tolist() == [-1, 0]
+    winner, _, _ = m.votes(np.array([[0.9]]), keep=np.array([[False]]))
+    assert winner.tolist() == [-1]
+
+
+def test_stream_routes_with_a_large_route_table(spark, sf01, monkeypatch):
+    from parley.plans import routing
+    from parley.streaming import route
+    want = sorted((r.delivery_id, r.route) for r in routing.route_classify(spark, sf01).collect())
+    monkeypatch.setattr(RT, "MAX_BROADCAST_CELLS", 0)
+    assert sorted((r.delivery_id, r.route) for r in route.stream_route(spark, sf01).collect()) == want
+
+
 def test_blocked_vote_equals_broadcast_vote(spark, sf01, monkeypatch):
     from parley.plans import routing
     broadcast = {r.delivery_id: (r.route, r.score) for r in
