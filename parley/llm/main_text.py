@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -26,13 +26,23 @@ MOST = 0.7
 BROADCAST_HOSTS = 100_000
 
 #: Elements whose content is never main text.
-ASIDE_TAGS = frozenset("aside audio button canvas datalist dialog embed fieldset footer form head header iframe map menu nav "
+ASIDE_TAGS = frozenset("aside audio button canvas datalist dialog embed footer head header iframe map menu nav "
                        "noscript object script select style svg template textarea title video".split())
+#: Elements that are set aside unless they turn out to hold the page's text.
+FORM_TAGS = frozenset("fieldset form".split())
 #: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie "
                         "cookies discussion disqus footer masthead menu menubar modal nav navbar navigation newsletter notice "
                         "notices notification pagination popup promo promoted recommended related replies respond responses share "
                         "sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets".split())
+#: Those of them that mark texts which can be longer than the article itself.
+LONG_ASIDE_WORDS = frozenset("ad ads advert adverts advertisement alert comment comments consent cookie cookies discussion disqus "
+                             "newsletter notice notices notification popup promo promoted recommended related replies respond "
+                             "responses sponsor sponsored".split())
+#: Words that make a compound name tell of a page's layout or topic, as in has-sidebar, no-comments and tag-cookies.
+LAYOUT_WORDS = frozenset("category disabled enabled has hide layout no show tag with without".split())
+#: Words that do so together, as in content-sidebar-wrap.
+WRAPPER_WORDS = (frozenset("content main".split()), frozenset("container inner layout wrap wrapper".split()))
 #: Elements that may hold an article.
 CONTAINERS = frozenset("article body center div main section table tbody td".split())
 #: Elements that begin and end a block of text, beside the containers and those set aside.
@@ -41,20 +51,78 @@ BLOCKS = frozenset("address blockquote caption dd details dl dt figcaption figur
 #: Elements without content or end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_ARTICLE = re.compile(r"article\b|main\b")
+
+
+def aside_words(names: str) -> set[str]:
+    """The words in a list of classes, ids and roles that mark an element as set aside."""
+    found: set[str] = set()
+    for name in names.split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if words.isdisjoint(LAYOUT_WORDS) and any(words.isdisjoint(some) for some in WRAPPER_WORDS):
+            found |= words & ASIDE_WORDS
+    return found
+
 
 class Page(HTMLParser):
-    """Blocks of text of a page, each with the open containers around it."""
+    """Blocks of text of a page, each with the open containers around it.
+
+    Whether an element is set aside for its name is settled once the whole page
+    is read: one that holds the article, or most of the text, is kept.
+    """
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
         self.paths = [""]
         self.parents = [0]
         self.blocks: list[tuple[int, str]] = []
+        self._doubtful: dict[int, bool] = {}  # elements set aside for now, and whether they may be longer than the article
         self._open: list[tuple[str, int, bool]] = []  # tag, container around its content, whether set aside
         self._text: list[str] = []
         self.feed(html or "")
         self.close()
         self._end_block()
+        if self._doubtful:
+            aside = self._set_aside()
+            self.blocks = [(container, text) for container, text in self.blocks if not self._within(container, aside)]
+
+    def _sizes(self, apart: Container[int] = ()) -> Counter:
+        """Length of the text in each container, without that in containers of `apart` below it; 0 is the page."""
+        sizes: Counter = Counter()
+        for container, text in self.blocks:
+            while container and container not in apart:
+                sizes[container] += len(text)
+                container = self.parents[container]
+            sizes[container] += len(text)
+        return sizes
+
+    def _set_aside(self) -> set[int]:
+        """The doubtful elements that hold neither the article nor most of the text."""
+        long = {c for c, may_be_long in self._doubtful.items() if may_be_long}
+        sizes = self._sizes(long)
+        doubtful = set(self._doubtful)
+        left = sum(len(text) for container, text in self.blocks if not self._within(container, doubtful))
+        kept, in_sight = set(), False
+        for c, path in enumerate(self.paths):
+            step = path.rpartition(">")[2]
+            if sizes[c] and c not in doubtful and _ARTICLE.match(step):
+                above = doubtful.intersection(self._around(c))
+                in_sight |= not above
+                if (sizes[c] >= left or step.startswith("main")) and (long.isdisjoint(above) or not left):
+                    kept |= above
+        if not in_sight:
+            kept |= {c for c in doubtful - long if sizes[c] >= MOST * sizes[0]}
+        aside = doubtful - kept
+        if all(self._within(container, aside) for container, _ in self.blocks):
+            return set()  # nothing else is there to be the text
+        return aside
+
+    def _around(self, container: int) -> list[int]:
+        """The containers around this one."""
+        out = []
+        while container := self.parents[container]:
+            out.append(container)
+        return out
 
     def _here(self) -> tuple[int, bool]:
         return self._open[-1][1:] if self._open else (0, False)
@@ -66,26 +134,28 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        aside = tag in ASIDE_TAGS or bool(named) and tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(
-            re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
-        if tag in CONTAINERS or tag in BLOCKS or aside:
+        words = aside_words(named) if named and tag not in ("html", "body") else set()
+        aside, doubtful = tag in ASIDE_TAGS, bool(words) or tag in FORM_TAGS
+        if tag in CONTAINERS or tag in BLOCKS or aside or doubtful:
             self._end_block()
         elif tag in ("br", "wbr", "img", "td", "th"):
             self._text.append(" ")
         if tag in EMPTY:
             return
         container, hidden = self._here()
-        if tag in CONTAINERS and not (aside or hidden):
+        if (tag in CONTAINERS or doubtful) and not (aside or hidden):
             classes = next((v for k, v in attrs if k == "class" and v), "")
             step = ".".join([tag, *sorted({re.sub(r"\d+", "#", x) for x in classes.split()})])
             self.paths.append(f"{self.paths[container]}>{step}")
             self.parents.append(container)
             container = len(self.paths) - 1
-        if tag in CONTAINERS or aside or tag in ASIDE_TAGS:
+            if doubtful:
+                self._doubtful[container] = not LONG_ASIDE_WORDS.isdisjoint(words)
+        if tag in CONTAINERS or aside or doubtful:
             self._open.append((tag, container, aside or hidden))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in CONTAINERS or tag in BLOCKS or tag in ASIDE_TAGS:
+        if tag in CONTAINERS or tag in BLOCKS or tag in ASIDE_TAGS or tag in FORM_TAGS:
             self._end_block()
         for i in range(len(self._open) - 1, -1, -1):
             if self._open[i][0] == tag:
@@ -107,13 +177,9 @@ class Page(HTMLParser):
 
     def best_path(self) -> str:
         """Path of the innermost article or main element, else of the innermost container, with most of the text."""
-        sizes: Counter = Counter()
-        for container, text in self.blocks:
-            while container:
-                sizes[container] += len(text)
-                container = self.parents[container]
-        enough = [c for c, size in sizes.items() if size >= MOST * sum(len(t) for _, t in self.blocks)]
-        named = [c for c in enough if re.match(r"article\b|main\b", self.paths[c].rpartition(">")[2])]
+        sizes = self._sizes()
+        enough = [c for c, size in sizes.items() if size >= MOST * sizes[0]]
+        named = [c for c in enough if _ARTICLE.match(self.paths[c].rpartition(">")[2])]
         return self.paths[max(named or enough, default=0)]
 
     def text(self, path: str | None) -> str:

@@ -26,6 +26,17 @@ def test_main_text_of_pages(spark):
     assert main_text.main_texts(spark, pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'>{}</div>",
+    "<div id='content-sidebar-wrap'><div>{}</div><div class=sidebar>Links</div></div>",
+    "<article class='post no-comments'>{}</article>",
+    "<form id=aspnetForm><div>{}</div><div class=comments><p>" + "Nice! " * 50 + "</div></form>",
+    "<div class=widget><article>{}</article></div><div class=related><article>Another one</article></div>",
+])
+def test_wrappers_of_the_article_are_not_set_aside(page):
+    assert main_text.Page(page.format("<h1>Title</h1><p>All of the article's text")).text(None) == "Title\nAll of the article's text"
+
+
 def test_targets_fill_up_by_weight(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 50), (None, 10)], "source string, source_size long")
     found = {r.source: r.target for r in mixture.source_targets(sizes).collect()}
