@@ -3,7 +3,7 @@
 Each page names the container that holds its text, by a path of tags and
 classes in which numbers are generalised. Spark adds up these votes by host,
 and every page of the host is extracted again from the winning path. A page
-without such a container, or without a host, uses its own.
+on which that path holds less than the page's own container uses its own.
 """
 
 from __future__ import annotations
@@ -79,6 +79,8 @@ class Page(HTMLParser):
         self._doubtful: dict[int, bool] = {}  # elements set aside for now, and whether they may be longer than the article
         self._open: list[tuple[str, int, bool]] = []  # tag, container around its content, whether set aside
         self._text: list[str] = []
+        self._link = self._prose = False  # whether a link is open, and whether the text has words outside links
+        self._with_prose: set[int] = set()  # containers with such text directly in them
         self.feed(html or "")
         self.close()
         self._end_block()
@@ -130,7 +132,10 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
             self.blocks.append((self._here()[0], text))
+            if self._prose:
+                self._with_prose.add(self._here()[0])
         self._text.clear()
+        self._prose = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
@@ -142,6 +147,7 @@ class Page(HTMLParser):
             self._text.append(" ")
         if tag in EMPTY:
             return
+        self._link |= tag == "a"
         container, hidden = self._here()
         if (tag in CONTAINERS or doubtful) and not (aside or hidden):
             classes = next((v for k, v in attrs if k == "class" and v), "")
@@ -155,6 +161,8 @@ class Page(HTMLParser):
             self._open.append((tag, container, aside or hidden))
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a" or tag in CONTAINERS:
+            self._link = False
         if tag in CONTAINERS or tag in BLOCKS or tag in ASIDE_TAGS or tag in FORM_TAGS:
             self._end_block()
         for i in range(len(self._open) - 1, -1, -1):
@@ -169,6 +177,7 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._here()[1]:
             self._text.append(data)
+            self._prose |= not self._link and any(map(str.isalnum, data))
 
     def _within(self, container: int, wanted: set[int]) -> bool:
         while container and container not in wanted:
@@ -176,19 +185,29 @@ class Page(HTMLParser):
         return container in wanted
 
     def best_path(self) -> str:
-        """Path of the innermost article or main element, else of the innermost container, with most of the text."""
+        """Path of the innermost article or main element with most of the text.
+
+        Without one, that of the innermost container around all text but links,
+        since a heading or an introduction often stands outside the innermost.
+        """
         sizes = self._sizes()
-        enough = [c for c, size in sizes.items() if size >= MOST * sizes[0]]
-        named = [c for c in enough if _ARTICLE.match(self.paths[c].rpartition(">")[2])]
-        return self.paths[max(named or enough, default=0)]
+        named = [c for c, size in sizes.items() if size >= MOST * sizes[0] and _ARTICLE.match(self.paths[c].rpartition(">")[2])]
+        if named:
+            return self.paths[max(named)]
+        holders = [{c, *self._around(c)} for c in self._with_prose & sizes.keys() or sizes.keys() - {0}]
+        return self.paths[max(set.intersection(*holders), default=0) if holders else 0]
+
+    def _below(self, path: str) -> list[str]:
+        """The blocks below the containers with this path."""
+        found = {c for c, p in enumerate(self.paths) if p == path}
+        return [text for container, text in self.blocks if self._within(container, found)]
 
     def text(self, path: str | None) -> str:
-        """The blocks below the containers with this path, or below the page's own best if there are none."""
-        for wanted in (path, self.best_path()):
-            found = {c for c, p in enumerate(self.paths) if p == wanted}
-            if lines := [text for container, text in self.blocks if self._within(container, found)]:
-                return "\n".join(lines)
-        return ""
+        """The blocks below the containers with this path, or below the page's own best if those hold more."""
+        best = self.best_path()
+        own = self._below(best)
+        shared = self._below(path) if path and path != best else []
+        return "\n".join(shared if sum(map(len, shared)) >= sum(map(len, own)) else own)
 
 
 def host(url: Column) -> Column:

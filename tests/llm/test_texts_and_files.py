@@ -37,6 +37,14 @@ def test_wrappers_of_the_article_are_not_set_aside(page):
     assert main_text.Page(page.format("<h1>Title</h1><p>All of the article's text")).text(None) == "Title\nAll of the article's text"
 
 
+def test_no_part_of_the_article_is_left_out():
+    body = "<p>" + "The body of the article. " * 9
+    page = main_text.Page(f"<div><a href=/>Home</a></div><div class=post><h1>Title</h1><p>Intro</p><div class=body>{body}</div></div>")
+    assert page.text(None).startswith("Title\nIntro\nThe body")
+    other = main_text.Page(f"<div class=teaser>Read on</div><article>{body}</article>")
+    assert other.text(">div.teaser").startswith("The body")  # the path that other pages of the host use
+
+
 def test_targets_fill_up_by_weight(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 50), (None, 10)], "source string, source_size long")
     found = {r.source: r.target for r in mixture.source_targets(sizes).collect()}
