@@ -6,9 +6,10 @@ them a Krichevsky-Trofimov estimate. Context-tree weighting mixes the estimates
 of all depths by how well each predicted the corpus.
 
 Counting and weighting are Spark aggregations over all distinct runs of
-DEPTH + 1 bytes. The finished model is a table of fixed size, one probability
-per context and choice. Where two contexts fall on one entry the more frequent
-one keeps it, and the other is predicted by its next shorter context.
+DEPTH + 1 bytes. The finished model has one probability for every context and
+choice, so it grows with the corpus. It is split by the last bytes of the
+contexts, and the distinct runs of each chunk of texts are looked up in the
+splits by a join; no task holds the whole model.
 """
 
 from __future__ import annotations
@@ -17,19 +18,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm.flat_text import blocks, find_words, flat_bytes, lowered, mix64
+from parley.llm.flat_text import blocks, find_words, flat_bytes, lowered
 from parley.llm.folds import held_out
 from parley.session import cut_lineage
 
 #: Bytes of context.
 DEPTH = 5
-#: The model has 2 ** TABLE_BITS entries of four bytes.
-TABLE_BITS = 22
+#: Contexts of up to so many bytes are sent to every task; longer ones are split by their last SHORT + 1 bytes.
+SHORT = 2
+#: Contexts and choices in a split of the model, and bytes of text in a chunk, about; and the fewest of both.
+SPLIT, CHUNK, FEWEST = 500_000, 32 << 20, 16
 #: Words whose corpus counts every task gets; other words' counts are joined.
 FREQUENT_WORDS = 100_000
 #: Distinct runs of bytes, or words, that a task gathers before it passes them on.
@@ -95,7 +97,7 @@ def log_gamma(x: Column) -> Column:
 
 
 def weighted_contexts(spark: SparkSession, counts: DataFrame) -> DataFrame:
-    """(depth, context, choice, seen, chance): probability of a 1 for each context and binary choice.
+    """(depth, context, choice, chance): probability of a 1 for each context and binary choice.
 
     `counts` has each run of DEPTH + 1 bytes as key and its number n. A choice
     is the bits of the byte decided so far behind a leading 1, from 1 to 255.
@@ -125,52 +127,51 @@ def weighted_contexts(spark: SparkSession, counts: DataFrame) -> DataFrame:
     for depth, level in enumerate(reversed(levels)):
         kt = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
         stop = F.when(F.col("below").isNull(), F.lit(1.0)).otherwise(F.exp(F.col("estimate") - F.log(F.lit(2.0)) - F.col("weighted")))
-        level = level.select("context", "choice", (F.col("zeros") + F.col("ones")).alias("seen"), kt.alias("kt"), stop.alias("stop"))
+        level = level.select("context", "choice", kt.alias("kt"), stop.alias("stop"))
         if above is None:
             level = level.withColumn("mixed", F.lit(0.0)).withColumn("rest", F.lit(1.0))
         else:
             level = (level.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1))
                      .join(above, ["shorter", "choice"]))
         level = cut_lineage(level.select(
-            "context", "choice", "seen", (F.col("mixed") + F.col("rest") * F.col("kt")).alias("chance"),
+            "context", "choice", (F.col("mixed") + F.col("rest") * F.col("kt")).alias("chance"),
             (F.col("mixed") + F.col("rest") * F.col("stop") * F.col("kt")).alias("mixed"),
             (F.col("rest") * (1 - F.col("stop"))).alias("rest")))
         above = level.select(F.col("context").alias("shorter"), "choice", "mixed", "rest")
-        found.append(level.select(F.lit(depth).alias("depth"), "context", "choice", "seen", "chance"))
+        found.append(level.select(F.lit(depth).alias("depth"), "context", "choice", "chance"))
     out = found[0]
     for level in found[1:]:
         out = out.union(level)
     return out
 
 
-def _entry(depth: int, context: np.ndarray, choice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A context's place in the table, and the mark that tells it from others at that place."""
-    mixed = mix64((context.astype(np.uint64) << np.uint64(8) | choice.astype(np.uint64)) + np.uint64(depth + 1 << 56))
-    return (mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int64), (mixed & np.uint64(0xFFFF)).astype(np.uint32) | np.uint32(1)
+def _node(depth, context, choice):
+    """One number for a context and choice, of columns or arrays; those of longer contexts are larger."""
+    return context * 256 + choice + depth * (1 << 48)
+
+
+def _split(context, splits: int):
+    """The split of the model that has a context, of columns or arrays."""
+    return context % (1 << 8 * (SHORT + 1)) % splits
 
 
 @dataclass
 class ByteModel:
-    """Entries of a mark (high half) and the probability of a 1 in steps of 2 ** -16 (low half); 0 where empty."""
+    """Contexts and choices as sorted numbers, and the probability of a 1 for each."""
 
-    table: np.ndarray
+    nodes: np.ndarray
+    chances: np.ndarray
 
     @classmethod
     def of(cls, contexts: DataFrame) -> ByteModel:
-        """Gather the table; each task first leaves one context per entry, so at most the table's size arrives."""
-        def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                for depth, part in rows.groupby("depth"):
-                    at, mark = _entry(depth, part["context"].to_numpy(), part["choice"].to_numpy())
-                    steps = np.clip(np.rint(part["chance"].to_numpy() * 65536), 1, 65535).astype(np.int64)
-                    yield pd.DataFrame({"at": at.astype(np.int32), "seen": part["seen"].to_numpy(),
-                                        "entry": (mark.astype(np.int64) << 16) | steps})
-
-        rows = (contexts.mapInPandas(place, "at int, seen long, entry long").groupBy("at")
-                .agg(F.max(F.struct("seen", "entry")).alias("most")).select("at", "most.entry").toPandas())
-        table = np.zeros(1 << TABLE_BITS, dtype=np.uint32)
-        table[rows["at"].to_numpy()] = rows["entry"].to_numpy()
-        return cls(table)
+        """Gather all of `contexts` (depth, context, choice, chance)."""
+        rows = contexts.select(_node(F.col("depth").cast("long"), F.col("context"), F.col("choice")).alias("node"), "chance").toPandas()
+        return cls(np.zeros(0, np.int64), np.zeros(0)).with_longer(rows["node"].to_numpy(np.int64), rows["chance"].to_numpy(float))
+
+    def with_longer(self, nodes: np.ndarray, chances: np.ndarray) -> ByteModel:
+        """This model and nodes of longer contexts than it has."""
+        order = np.argsort(nodes)
+        return ByteModel(np.concatenate([self.nodes, nodes[order]]), np.concatenate([self.chances, chances[order]]))
 
     def code_lengths(self, keys: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each run, after the bytes before it."""
@@ -179,24 +180,72 @@ class ByteModel:
         for bit in range(8):
             choice = (1 << bit) | byte >> 8 - bit
             one = byte >> 7 - bit & 1
-            steps = np.full(len(keys), 32768, dtype=np.int64)
-            open_rows = np.arange(len(keys))
+            chance = np.full(len(keys), 0.5)
+            open_rows = np.arange(len(keys) if len(self.nodes) else 0)
             for depth in range(DEPTH, -1, -1):
-                at, mark = _entry(depth, context[open_rows] & (1 << 8 * depth) - 1, choice[open_rows])
-                entry = self.table[at]
-                hit = entry >> np.uint32(16) == mark
-                steps[open_rows[hit]] = entry[hit] & np.uint32(0xFFFF)
+                node = _node(depth, context[open_rows] & (1 << 8 * depth) - 1, choice[open_rows])
+                at = np.searchsorted(self.nodes, node).clip(max=len(self.nodes) - 1)
+                hit = self.nodes[at] == node
+                chance[open_rows[hit]] = self.chances[at[hit]]
                 open_rows = open_rows[~hit]
                 if not len(open_rows):
                     break
-            total += np.log10(np.where(one == 1, steps, 65536 - steps) / 65536)
+            total += np.log10(np.where(one == 1, chance, 1 - chance))
         return total
 
 
+@dataclass
+class KnownRuns:
+    """Runs, sorted, and the log10 probabilities that the model gave them."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def code_lengths(self, keys: np.ndarray) -> np.ndarray:
+        return self.values[np.searchsorted(self.keys, keys)]
+
+
+def _chunk_runs(splits: int):
+    """The distinct runs of a chunk of texts, a row for each split of the model that can tell their probability."""
+    def find(texts: pa.Table) -> pa.Table:
+        keys = np.zeros(0, np.int64)
+        for batch in (part for whole in texts.to_batches() for part in blocks(whole)):
+            keys = np.union1d(keys, runs(batch.column("text"))[0])
+        split = _split(keys >> 8, splits)
+        keys = keys[np.argsort(split, kind="stable")]
+        ends = np.cumsum(np.bincount(split, minlength=splits))
+        some = np.flatnonzero(np.diff(ends, prepend=0))
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends[some]]), pa.int32()), pa.array(keys))
+        return pa.table({"split": pa.array(some, pa.int64()), "chunk": pa.array(np.full(len(some), texts["chunk"][0].as_py()), pa.int64()),
+                         "keys": lists})
+    return find
+
+
+def _run_scores(contexts: DataFrame, texts: DataFrame) -> DataFrame:
+    """(chunk, keys, scores): the distinct runs of each chunk of `texts` (chunk, text) and their log10 probabilities."""
+    longer = F.col("depth") > SHORT
+    short = texts.sparkSession.sparkContext.broadcast(ByteModel.of(contexts.where(~longer)))
+    splits = max(FEWEST, contexts.count() // SPLIT) | 1  # odd, so that all bytes of a context count
+    model = contexts.where(longer).select(_split(F.col("context"), splits).cast("long").alias("split"), _node(
+        F.col("depth").cast("long"), F.col("context"), F.col("choice")).alias("node"), "chance")
+
+    def look_up(wanted: pa.Table, nodes: pa.Table) -> pa.Table:
+        lists = wanted["keys"].combine_chunks()
+        keys, back = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        found = short.value.with_longer(nodes["node"].to_numpy(), nodes["chance"].to_numpy()).code_lengths(keys)[back]
+        ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        return pa.table({"chunk": wanted["chunk"], "keys": lists,
+                         "scores": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))})
+
+    wanted = texts.groupBy("chunk").applyInArrow(_chunk_runs(splits), "split long, chunk long, keys array<long>")
+    return wanted.groupBy("split").cogroup(model.groupBy("split")).applyInArrow(
+        look_up, "chunk long, keys array<long>, scores array<double>")
+
+
 class Memo:
     """Results for the runs met last at each place of a table, since a few runs make up most of a text."""
 
-    def __init__(self, model: ByteModel):
+    def __init__(self, model: KnownRuns):
         self.model = model
         self.keys = np.full(1 << _MEMO_BITS, -1, dtype=np.int64)
         self.values = np.zeros(1 << _MEMO_BITS)
@@ -223,21 +272,24 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame) -
     added to every count. n_known counts the tokens that the training texts
     hold. Repeated rows are scored alike.
     """
-    model = ByteModel.of(weighted_contexts(spark, cut_lineage(_count(training, "runs"))))
+    contexts = weighted_contexts(spark, cut_lineage(_count(training, "runs")))
     words = cut_lineage(_count(training, "words"))
     texts = training.count()
     sums = words.agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     tokens, kinds = sums["n"] + texts, sums["kinds"] + (texts > 0)
     frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas().sort_values("key")
     known_keys, known_counts = frequent["key"].to_numpy(), frequent["n"].to_numpy()
-    shared = spark.sparkContext.broadcast((model, known_keys, known_counts))
+    shared = spark.sparkContext.broadcast((known_keys, known_counts))
     unit = tokens + kinds + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per text, with its rare words as (hash, occurrences) for the join."""
-        model, keys, counts = shared.value
-        memo = Memo(model)
-        for batch in (part for whole in batches for part in blocks(whole)):
+    def run(texts: pa.Table, scored: pa.Table) -> pa.Table:
+        """A row per text of a chunk, with its rare words for the join."""
+        keys, counts = shared.value
+        known_runs, scores = (scored[c].combine_chunks().flatten().to_numpy() for c in ("keys", "scores"))
+        order = np.argsort(known_runs)
+        memo = Memo(KnownRuns(known_runs[order], scores[order]))
+        out = []
+        for batch in (part for whole in texts.to_batches() for part in blocks(whole)):
             found, bounds = runs(batch.column("text"))
             sums = np.concatenate([[0.0], np.cumsum(memo.code_lengths(found))])
             words = find_words(batch.column("text"))
@@ -247,13 +299,17 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame) -
             known = words.text_no[hit]
             base = np.bincount(known, np.log10((counts[at[hit]] + 1) / unit), n) if len(known) else np.zeros(n)
             rare, rare_no = hashes[~hit], words.text_no[~hit]
-            yield pa.RecordBatch.from_arrays(
+            out.append(pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array(np.diff(words.first) + 1, pa.int64()),
                  pa.array(np.bincount(known, minlength=n), pa.int64()), pa.array(base), pa.array(sums[bounds[1:]] - sums[bounds[:-1]]),
                  pa.ListArray.from_arrays(pa.array(np.searchsorted(rare_no, np.arange(n + 1)), pa.int32()), pa.array(rare))],
-                names=["doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score", "rare"])
+                names=["doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score", "rare"]))
+        return pa.Table.from_batches(out)
 
-    scored = cut_lineage(docs.select("doc_id", "text").mapInArrow(
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(FEWEST, size // CHUNK)))
+    chunks = docs.select("doc_id", "text", chunk.cast("long").alias("chunk"))
+    scored = cut_lineage(chunks.groupBy("chunk").cogroup(_run_scores(contexts, chunks).groupBy("chunk")).applyInArrow(
         run, "doc_id long, n_bytes long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row")

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +82,20 @@ def test_context_tree_is_a_distribution_and_learns(spark, corpus, odd_docs, no_d
     odd = {r.doc_id: r for r in context_tree.score_documents(spark, odd_docs, odd_docs).collect()}
     assert odd[3].score == 0 and odd[3].n_tokens == 1 and odd[6].n_tokens == 3 and odd[6].n_known == 3
     assert context_tree.score_documents(spark, no_docs, no_docs).count() == 0
+
+
+def test_context_tree_keeps_every_context(spark):
+    n = 1_000_000
+    contexts = spark.range(n).select(F.lit(5).alias("depth"), F.col("id").alias("context"), F.lit(1).alias("choice"),
+                                     F.lit(1).alias("seen"), F.lit(0.25).alias("chance"))
+    found = context_tree.ByteModel.of(contexts).code_lengths(np.arange(n, dtype=np.int64) << 8)
+    assert np.allclose(found, np.log10(0.75 * 0.5 ** 7))
+
+
+def test_context_tree_scores_are_those_of_the_whole_model(spark, corpus):
+    training = corpus.where("doc_id % 3 > 0")
+    model = context_tree.ByteModel.of(context_tree.weighted_contexts(spark, context_tree._count(training, "runs")))
+    found = {r.doc_id: r.score for r in context_tree.score_documents(spark, corpus, training).collect()}
+    for row in corpus.collect():
+        want = model.code_lengths(context_tree.runs(pa.array([row.text]))[0]).sum()
+        assert abs(found[row.doc_id] - want) < 1e-6
