@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ from parley.llm.folds import held_out
 UNDETERMINED = "und"
 #: Most documents per language that word and n-gram frequencies are learned from.
 MAX_ROWS = 3_000
-#: Most frequent languages that can be told apart.
-MAX_LANGUAGES = 200
 LONGEST = 4
 #: Entries kept per language: words, and n-grams of each length.
 WORDS, GRAMS = 10_000, 4_000
@@ -45,49 +44,68 @@ def pieces(word: str, length: int) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies by language of words (length 0) and of n-grams (their length)."""
+    """Log frequencies by language of words (length 0) and of n-grams (their length).
 
-    def __init__(self, counts: list[tuple[str, int, str, int]]):
-        self.languages = sorted({lang for lang, *_ in counts})
-        column = {lang: i for i, lang in enumerate(self.languages)}
-        #: For each length, the row of each word or n-gram in `logs`.
+    Only languages in which a word or n-gram was seen have an entry for it; in
+    all others it has the frequency of unseen ones.
+    """
+
+    def __init__(self, counts: pd.DataFrame):
+        """`counts` has lang, length, piece and n, with each piece once per language and length."""
+        languages, column = np.unique(counts["lang"].to_numpy(object), return_inverse=True)
+        self.languages: list[str] = languages.tolist()
+        #: For each length, the row of each word or n-gram.
         self.rows: list[dict[str, int]] = []
-        logs = []
+        #: For each length, the log frequency of an unseen one by language.
+        self.unseen: list[np.ndarray] = []
+        lengths, seen, row = counts["length"].to_numpy(), counts["n"].to_numpy(float), np.zeros(len(counts), dtype=np.int64)
         for length in range(LONGEST + 1):
-            table: dict[str, np.ndarray] = defaultdict(lambda: np.full(len(self.languages), _UNSEEN))
-            for lang, n, piece, count in counts:
-                if n == length:
-                    table[piece][column[lang]] += count
+            here = np.flatnonzero(lengths == length)
+            numbers, names = pd.factorize(counts["piece"].to_numpy(object)[here])
             start = sum(map(len, self.rows))
-            self.rows.append({piece: start + i for i, piece in enumerate(table)})
-            if table:
-                values = np.stack(list(table.values()))
-                logs.append(np.log(values / values.sum(axis=0)))
-        self.logs = np.concatenate(logs) if logs else np.zeros((0, 0))
-
-    def _known_pieces(self, word: str) -> list[int]:
-        """Rows of an unseen word's longest n-grams of which any is known."""
+            row[here] = numbers + start
+            self.rows.append({piece: start + i for i, piece in enumerate(names)})
+            sums = np.bincount(column[here], seen[here], len(languages)) + _UNSEEN * max(1, len(names))
+            self.unseen.append(np.log(_UNSEEN / sums))
+        order = np.argsort(row, kind="stable")
+        #: Entries of row i are those from first[i] to first[i + 1]: a language, and what is added to its unseen frequency.
+        self.first = np.searchsorted(row[order], np.arange(sum(map(len, self.rows)) + 1))
+        self.column, self.more = column[order].astype(np.int32), np.log1p(seen[order] / _UNSEEN)
+
+    def _known_pieces(self, word: str) -> tuple[int, list[int]]:
+        """Length and rows of an unseen word's longest n-grams of which any is known."""
         for length in range(LONGEST, 0, -1):
             rows = self.rows[length]
             if found := [rows[x] for x in pieces(word, length) if x in rows]:
-                return found
-        return []
+                return length, found
+        return 0, []
+
+    def _total(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the weighted rows add to each language."""
+        start, sizes = self.first[rows], self.first[rows + 1] - self.first[rows]
+        at = np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
+        return np.bincount(self.column[at], self.more[at] * np.repeat(weights, sizes), len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Likeliest language and its share of the probability; `und` and 0 for a text without letters."""
         words = words_of(text)
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        known, rows, weights = self.rows[0], [], []
+        known, rows, weights, by_length = self.rows[0], [], [], [0] * (LONGEST + 1)
         for word, n in Counter(words).items():
             row = known.get(word)
             if row is not None:
                 rows.append(row)
                 weights.append(n)
-            elif found := self._known_pieces(word):
+                by_length[0] += n
+                continue
+            length, found = self._known_pieces(word)
+            if found:
                 rows += found
                 weights += [n / len(found)] * len(found)
-        total = np.array(weights, dtype=float) @ self.logs[np.array(rows, dtype=np.int64)]
+                by_length[length] += n
+        total = self._total(np.array(rows, dtype=np.int64), np.array(weights, dtype=float))
+        total += sum(n * unseen for n, unseen in zip(by_length, self.unseen) if n)
         share = np.exp(total - total.max())
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum())
@@ -121,9 +139,9 @@ def train(spark: SparkSession, docs: DataFrame, max_rows: int = MAX_ROWS) -> Lan
     smallest hash of their doc_id are taken, so a rerun takes the same ones.
     """
     docs = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = docs.groupBy("lang").count().collect()
     if not sizes:
-        return LanguageModel([])
+        return LanguageModel(pd.DataFrame({"lang": [], "length": [], "piece": [], "n": []}))
     shares = spark.createDataFrame([(r["lang"], int(min(1.0, max_rows / r["count"]) * (1 << _SAMPLE_BITS))) for r in sizes],
                                    "lang string, below long")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << _SAMPLE_BITS)) < F.col("below")
@@ -133,8 +151,7 @@ def train(spark: SparkSession, docs: DataFrame, max_rows: int = MAX_ROWS) -> Lan
     order = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "piece")
     kept = counts.withColumn("place", F.row_number().over(order)).where(
         F.col("place") <= F.when(F.col("length") == 0, WORDS).otherwise(GRAMS))
-    return LanguageModel([tuple(r) for r in kept.select("lang", "length", "piece", "n").toPandas()
-                         .itertuples(index=False)])
+    return LanguageModel(kept.select("lang", "length", "piece", "n").toPandas())
 
 
 def predict(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -65,6 +65,13 @@ def test_language_on_held_out_rows(spark, corpus, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns and kept.where("doc_id in (3, 4, 5)").count() == 0
 
 
+def test_every_language_is_learned(spark):
+    """Each made-up language has a character of its own."""
+    rows = [(i, chr(0x4E00 + i) * 3, f"l{i}") for i in range(250)]
+    model = language.train(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [model.predict(text)[0] for _, text, _ in rows] == [lang for *_, lang in rows]
+
+
 def test_rows_keep_all_their_columns(odd_docs):
     kept = where_texts(odd_docs, lambda texts: np.array([t.as_py() is not None for t in texts]))
     assert kept.columns == odd_docs.columns and kept.count() == 9
