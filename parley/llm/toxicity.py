@@ -5,7 +5,8 @@ Besides a weight, every term has a short vector; the product of two terms'
 vectors weighs their meeting in one text, so an insult beside the name of a
 group can count for more than both alone. The model is fitted on at most
 `max_rows` labelled documents, on the terms that tell the labels apart by a
-likelihood ratio test, and then scores every document in bulk.
+likelihood ratio test, among all texts or among those with a term that does so,
+and then scores every document in bulk.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ THRESHOLD = 0.5
 MIN_RATIO = 16.0
 
 _SAMPLE_BITS = 30
+#: Pairs of terms that a task counts at once, about.
+_PAIRS = 4_000_000
 
 
 @dataclass
@@ -72,11 +75,12 @@ def _log_likelihood(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return np.nan_to_num(hits * np.log(hits / rows)) + np.nan_to_num((rows - hits) * np.log(1 - hits / rows))
 
 
-def telling_terms(rows: np.ndarray, toxic: np.ndarray, all_rows: int, all_toxic: int) -> np.ndarray:
+def telling_terms(rows: np.ndarray, toxic: np.ndarray, all_rows: int | np.ndarray, all_toxic: int | np.ndarray,
+                  least: float = MIN_RATIO) -> np.ndarray:
     """Which terms, in `rows` texts and `toxic` toxic ones each, occur at clearly different rates by label."""
     ratio = 2 * (_log_likelihood(toxic, rows) + _log_likelihood(all_toxic - toxic, all_rows - rows)
                  - _log_likelihood(np.float64(all_toxic), np.float64(all_rows)))
-    return ratio >= MIN_RATIO
+    return ratio >= least
 
 
 def fit(rows: list[np.ndarray], toxic: np.ndarray, steps: int = 2000, batch: int = 128, step: float = 0.1,
@@ -135,6 +139,62 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      names=["term", "rows", "toxic"])
 
 
+def _least_rows(rows: np.ndarray, toxic: np.ndarray, least: float) -> np.ndarray:
+    """In how many of `rows` texts, `toxic` of them toxic, a term must occur to tell them apart at best; more than `rows` if none can."""
+    low, high = np.zeros_like(rows), rows + 1
+    while (high - low > 1).any():
+        middle = (low + high) // 2
+        bad, good = np.minimum(middle, toxic), np.minimum(middle, rows - toxic)
+        enough = telling_terms(bad, bad, rows, toxic, least) | telling_terms(good, 0 * good, rows, toxic, least)
+        low, high = np.where(enough, low, middle), np.where(enough, middle, high)
+    return high
+
+
+def _telling_beside(rows: DataFrame, counts: pd.DataFrame, telling: np.ndarray) -> np.ndarray:
+    """Further terms of `counts` (term, rows, toxic) that tell the labels apart among the texts with one of the `telling` ones.
+
+    Pairs too rare to pass whatever their labels are not counted. As each chosen term is one more chance to pass by accident, the ratio asked for rises with their number.
+    """
+    size = 1 << TERM_BITS
+    all_rows, all_toxic, need = (np.zeros(size, np.int64) for _ in range(3))
+    all_rows[counts["term"]], all_toxic[counts["term"]] = counts["rows"], counts["toxic"]
+    chosen = counts["term"].to_numpy()[telling]
+    least = MIN_RATIO + 2 * float(np.log(len(chosen)))
+    need[chosen] = _least_rows(all_rows[chosen], all_toxic[chosen], least)
+    others = np.where(need > 0, 0, all_rows)
+    need[need > all_rows] = 0
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in blocks(whole)):
+            terms, text_no = terms_of(batch.column("text"))
+            marks = batch.column("toxic").to_numpy()
+            first = np.searchsorted(text_no, np.arange(batch.num_rows + 1))
+            found = np.flatnonzero(need[terms])
+            sizes = np.diff(first)[text_no[found]]
+            part = np.cumsum(sizes) // _PAIRS
+            for here in np.split(np.arange(len(found)), np.flatnonzero(np.diff(part)) + 1):
+                n, beside = sizes[here], found[here]
+                at = np.arange(n.sum()) + np.repeat(first[text_no[beside]] - np.cumsum(n) + n, n)
+                left = np.repeat(terms[beside], n)
+                often = others[terms[at]] >= need[left]
+                left, at = left[often], at[often]
+                pairs, back = np.unique(left << TERM_BITS | terms[at], return_inverse=True)
+                toxic = np.bincount(back, marks[text_no[at]] == 1, len(pairs)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.bincount(back, minlength=len(pairs))), pa.array(toxic)],
+                                                 names=["pair", "rows", "toxic"])
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, rows, toxic = (batch.column(c).to_numpy() for c in ("pair", "rows", "toxic"))
+            beside = pairs >> TERM_BITS
+            telling = telling_terms(rows, toxic, all_rows[beside], all_toxic[beside], least)
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(pairs[telling] & size - 1))], names=["term"])
+
+    pairs = rows.mapInArrow(count, "pair long, rows long, toxic long").groupBy("pair").agg(
+        F.sum("rows").alias("rows"), F.sum("toxic").alias("toxic"))
+    return pairs.mapInArrow(tell, "term long").distinct().toPandas()["term"].to_numpy(np.int64)
+
+
 def _fit_rows(rows: pd.DataFrame) -> pd.DataFrame:
     terms, toxic = [np.asarray(x, dtype=np.int64) for x in rows["terms"]], rows["toxic"].to_numpy(float)
     order = sorted(range(len(terms)), key=lambda i: (toxic[i], terms[i].tobytes()))  # rows arrive in any order
@@ -161,6 +221,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Facto
     used = np.zeros(1 << TERM_BITS, dtype=bool)
     telling = telling_terms(counts["rows"].to_numpy(), counts["toxic"].to_numpy(), every["rows"], every["toxic"])
     used[counts["term"].to_numpy()[telling]] = True
+    if telling.any():
+        used[_telling_beside(rows, counts, telling)] = True
 
     def term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in blocks(whole)):

@@ -44,6 +44,19 @@ def test_factors_learn_what_only_pairs_tell():
     assert ((model.scores(np.concatenate(rows), no, 1200) >= 0.5) == (np.array(toxic) == 1)).mean() > 0.95
 
 
+def test_training_learns_what_only_pairs_tell(spark):
+    """Made-up texts: one insult is toxic beside a name, the other without it; the name is as common in clean texts."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(1200):
+        insult, named = ("scoundrel", "buffoon", "", "")[i % 4], i // 4 % 2
+        text = [insult, "martians" if named else "", *rng.choices("the house and water with green under bridge".split(), k=6)]
+        rows.append((i, " ".join(text), int(bool(insult) and named == (insult == "scoundrel"))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score(spark, docs, toxicity.train(docs, docs)).join(docs, "doc_id").collect()
+    assert sum((r.toxicity >= 0.5) == (r.toxic == 1) for r in found) > 0.95 * len(found)
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs, no_docs, corpus):
     model = toxicity.train(corpus, corpus)
     found = toxicity.score(spark, odd_docs, model).collect()
