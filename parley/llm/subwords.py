@@ -6,14 +6,14 @@ paths to each position; walking back from the end and choosing each piece in
 proportion to its share then draws a whole segmentation. The draws are a
 function of the row's key, so a rerun gives the same pieces.
 
-Pieces never run on into the next word, so a lattice is built once per distinct
-word of a block, and both passes go over all words of the block together.
+Texts are cut into words where no piece of the vocabulary can run across, so a
+lattice is built once per distinct word of a block, and both passes go over all
+words of the block together.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 
 from parley.llm.flat_text import blocks, mix64, powers
 
-#: Spaces with the letters or the one other ASCII character that follow, spaces alone, or a line break.
-_WORD = re.compile(r" *[^\x00-@\[-`{-\x7f]+| *[^ \n]| +|\n")
 _SPACE = "▁"
 _BYTE = 0xF0000  # stands for the first byte value where a character has no piece
 _FACTOR = 0x9E3779B97F4A7C15
@@ -79,6 +77,20 @@ class Vocabulary:
         self._maybe[hashes >> np.uint64(64 - _FILTER_BITS)] = True
         self.alone = {x for x in self.ids if len(x) == 1 and ord(x) < _BYTE} - {_SPACE} | {" "}
 
+        pairs = {pair for x in self.ids for pair in zip(x.replace(_SPACE, " "), x.replace(_SPACE, " ")[1:])}
+        kinds = {x: i for i, x in enumerate(sorted({x for pair in pairs for x in pair}), 1)}
+        self._kind = np.zeros(0x110000, dtype=np.uint16)  # number of each character that stands beside another in a piece
+        self._kind[[ord(x) for x in kinds]] = list(kinds.values())
+        self._joined = np.zeros((len(kinds) + 1, len(kinds) + 1), dtype=bool)
+        for a, b in pairs:
+            self._joined[kinds[a], kinds[b]] = True
+
+    def words(self, text: str) -> list[str]:
+        """The text, cut between characters that are neighbours in no piece."""
+        kinds = self._kind[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+        cuts = (np.flatnonzero(~self._joined[kinds[:-1], kinds[1:]]) + 1).tolist()
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+
     def units(self, word: str) -> str:
         """The word with a mark for each space, and for each byte of characters that have no piece."""
         if not self.alone.issuperset(word):
@@ -144,7 +156,7 @@ def sample(vocabulary: Vocabulary, texts: list[str], keys: np.ndarray) -> tuple[
     found, bounds = [], [0]
     for text in texts:
         if text:
-            found += [numbers[word] for word in _WORD.findall(" " + text)]
+            found += [numbers[word] for word in vocabulary.words(" " + text)]
         bounds.append(len(found))
     bounds = np.array(bounds)
     if not found:

@@ -96,6 +96,17 @@ def test_segmentations_are_drawn_in_proportion(vocabulary):
     assert all(abs(seen[path] / n - w / total) < 0.02 for path, w in want.items())
 
 
+def test_every_piece_can_be_drawn(vocabulary):
+    pieces = {x: i for x, i in vocabulary.ids.items() if ord(x[0]) < 0xF0000}
+    texts = [x.replace("▁", " ") for x in pieces]
+    assert all(len(vocabulary.words(text)) == 1 for text in texts)
+    _, last, _, ids = subwords.forward(vocabulary, texts)
+    assert all(ids[node, len(x) - 1] == i for node, (x, i) in zip(last, pieces.items()) if x != "▁")
+    for piece in ("...", "->", "==", "),", "</", "----"):
+        drawn, _ = subwords.sample(vocabulary, ["a" + piece] * 5000, np.arange(5000, dtype=np.uint64) * np.uint64(7919))
+        assert vocabulary.ids[piece] in drawn
+
+
 def test_documents_are_stitched_across_blocks(spark, scratch):
     rng = np.random.default_rng(4)
     lengths = [0, 0, 25, 3, *rng.integers(0, 12, 40).tolist(), 7]
