@@ -36,6 +36,8 @@ MIN_RATIO = 16.0
 _SAMPLE_BITS = 30
 #: Pairs of terms that a task counts at once, about.
 _PAIRS = 4_000_000
+#: Pairs are counted for 2 ** _SPAN_BITS terms in one place.
+_SPAN_BITS = 12
 
 
 @dataclass
@@ -163,36 +165,47 @@ def _telling_beside(rows: DataFrame, counts: pd.DataFrame, telling: np.ndarray)
     need[chosen] = _least_rows(all_rows[chosen], all_toxic[chosen], least)
     others = np.where(need > 0, 0, all_rows)
     need[need > all_rows] = 0
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = np.flatnonzero(need)
+    if not len(names):
+        return names
+    often = others >= need[names].min()
+    span = 1 << _SPAN_BITS
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each text with chosen terms and each span of terms: the chosen ones, and the text's terms in the span."""
         for batch in (part for whole in batches for part in blocks(whole)):
             terms, text_no = terms_of(batch.column("text"))
-            marks = batch.column("toxic").to_numpy()
-            first = np.searchsorted(text_no, np.arange(batch.num_rows + 1))
-            found = np.flatnonzero(need[terms])
-            sizes = np.diff(first)[text_no[found]]
-            part = np.cumsum(sizes) // _PAIRS
-            for here in np.split(np.arange(len(found)), np.flatnonzero(np.diff(part)) + 1):
-                n, beside = sizes[here], found[here]
-                at = np.arange(n.sum()) + np.repeat(first[text_no[beside]] - np.cumsum(n) + n, n)
-                left = np.repeat(terms[beside], n)
-                often = others[terms[at]] >= need[left]
-                left, at = left[often], at[often]
-                pairs, back = np.unique(left << TERM_BITS | terms[at], return_inverse=True)
-                toxic = np.bincount(back, marks[text_no[at]] == 1, len(pairs)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.bincount(back, minlength=len(pairs))), pa.array(toxic)],
-                                                 names=["pair", "rows", "toxic"])
-
-    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, rows, toxic = (batch.column(c).to_numpy() for c in ("pair", "rows", "toxic"))
-            beside = pairs >> TERM_BITS
-            telling = telling_terms(rows, toxic, all_rows[beside], all_toxic[beside], least)
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(pairs[telling] & size - 1))], names=["term"])
-
-    pairs = rows.mapInArrow(count, "pair long, rows long, toxic long").groupBy("pair").agg(
-        F.sum("rows").alias("rows"), F.sum("toxic").alias("toxic"))
-    return pairs.mapInArrow(tell, "term long").distinct().toPandas()["term"].to_numpy(np.int64)
+            left = need[terms] > 0
+            bounds = np.searchsorted(text_no[left], np.arange(batch.num_rows + 1))
+            right = often[terms] & (np.diff(bounds) > 0)[text_no]
+            keys, first = np.unique(text_no[right] << TERM_BITS - _SPAN_BITS | terms[right] >> _SPAN_BITS, return_index=True)
+            rows = pa.array(keys >> TERM_BITS - _SPAN_BITS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys & (size >> _SPAN_BITS) - 1), batch.column("toxic").take(rows),
+                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(terms[left], pa.int32())).take(rows),
+                 pa.ListArray.from_arrays(pa.array(np.append(first, right.sum()), pa.int32()), pa.array(terms[right], pa.int32()))],
+                names=["span", "toxic", "chosen", "terms"])
+
+    def tell(texts: pa.Table) -> pa.Table:
+        """The terms of one span that pass beside a chosen one."""
+        chosen, terms = texts["chosen"].combine_chunks(), texts["terms"].combine_chunks()
+        sizes, row = terms.value_lengths().to_numpy(), np.repeat(np.arange(len(texts)), chosen.value_lengths().to_numpy())
+        first, marks = np.cumsum(sizes) - sizes, texts["toxic"].to_numpy()
+        slot, terms = np.searchsorted(names, chosen.flatten().to_numpy()), terms.flatten().to_numpy().astype(np.int64)
+        rows, toxic = (np.zeros(len(names) * span, np.int64) for _ in range(2))
+        for here in np.split(np.arange(len(row)), np.flatnonzero(np.diff(np.cumsum(sizes[row]) // _PAIRS)) + 1):
+            n = sizes[row[here]]
+            at = np.arange(n.sum()) + np.repeat(first[row[here]] - np.cumsum(n) + n, n)
+            pairs = np.repeat(slot[here], n) * span + terms[at] % span
+            rows += np.bincount(pairs, minlength=len(rows))
+            toxic += np.bincount(pairs[np.repeat(marks[row[here]], n) == 1], minlength=len(rows))
+        seen = np.flatnonzero(rows)
+        beside = names[seen // span]
+        telling = telling_terms(rows[seen], toxic[seen], all_rows[beside], all_toxic[beside], least)
+        return pa.table({"term": pa.array(np.unique(seen[telling] % span) + texts["span"][0].as_py() * span, pa.int64())})
+
+    dealt = rows.mapInArrow(deal, "span long, toxic int, chosen array<int>, terms array<int>")
+    return dealt.groupBy("span").applyInArrow(tell, "term long").toPandas()["term"].to_numpy(np.int64)
 
 
 def _fit_rows(rows: pd.DataFrame) -> pd.DataFrame:
