@@ -143,18 +143,22 @@ class OfflineChatModel:
 
     The reply names the model and a digest of every message, so any change of
     prompt, history or parameters changes the reply.  ``rule``, a function of
-    the last message, replies instead where a job needs replies of some form.
+    the last message, or ``talk``, a function of all messages, replies instead
+    where a job needs replies of some form.
     """
 
-    def __init__(self, model: str, fail_marker: str | None = None, rule=None):
+    def __init__(self, model: str, fail_marker: str | None = None, rule=None, talk=None):
         self.model = model
         self.fail_marker = fail_marker
         self.rule = rule
+        self.talk = talk
 
     def complete(self, messages: list[dict], **params) -> str:
         text = json.dumps(messages, ensure_ascii=False, sort_keys=True)
         if self.fail_marker and self.fail_marker in text:
             raise RuntimeError("stand-in model refused the prompt")
+        if self.talk:
+            return self.talk(messages)
         if self.rule:
             return self.rule(messages[-1]["content"])
         digest = hashlib.sha256(
