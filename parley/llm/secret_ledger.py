@@ -137,7 +137,11 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     ledger = new_work_path(spark, "secrets")
     run = update(spark, docs.select(F.col("doc_id").alias("path"), "text"), ledger)
     found = findings(spark, ledger, run)
-    base = F.filter("spans", lambda s: s["place"] < len(BASE_RULES))
-    counts = [F.size(F.filter("spans", lambda s, k=r.kind: s["kind"] == k)).cast("long").alias(f"n_{r.kind}") for r in BASE_RULES]
+
+    def of_rules(first: int, end: int) -> Column:
+        return F.filter("spans", lambda s: s["place"].between(first, end - 1))
+
+    base = of_rules(0, len(BASE_RULES))
+    counts = [F.size(of_rules(i, i + 1)).cast("long").alias(f"n_{r.kind}") for i, r in enumerate(BASE_RULES)]
     return found.select(F.col("path").alias("doc_id"), *counts, F.sha2(span_list(base), 256).alias("base_sha256"),
                         span_list(F.col("spans")).alias("spans"))

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -67,3 +68,14 @@ def test_secrets_of_odd_documents(spark, tmp_path, odd_docs, no_docs):
         found = ledger.document_secrets(spark, f"{tmp_path}/{name}")
         assert found.count() == docs.count()
         assert found.where("n_assign + n_access + n_hex > 0 OR spans <> ''").isEmpty()
+
+
+def test_report_of_documents(spark, tmp_path):
+    texts = {1: "token = abcdef0123456789abcdef0123456789 AKIA" + "Q" * 12, 2: "see ftp://me:hunter22@example.org", 3: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in ledger.document_secrets(spark, str(tmp_path)).collect()}
+    listed = {i: ",".join(f"{kind}:{a}:{b}" for a, _, kind, b in base_spans(t)) for i, t in texts.items()}
+    assert listed[1] == "assign:0:40,hex:8:40,access:41:57"
+    assert {i: r.base_sha256 for i, r in found.items()} == {i: hashlib.sha256(x.encode()).hexdigest() for i, x in listed.items()}
+    assert (found[1].n_assign, found[1].n_access, found[1].n_hex, found[1].spans) == (1, 1, 1, listed[1])
+    assert found[2].spans == "address:7:22" and found[3].spans == ""
