@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.functions.text import bare_sender, utc_date
@@ -24,6 +24,29 @@ def daily_usage(spark: SparkSession, base: str) -> DataFrame:
                  F.avg(F.length("response")).alias("avg_response_chars")))
 
 
+def model_input_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Text sent to the model per day: calls, their messages, repeated history, and the largest input of a call.
+
+    Each exchange is a call that repeats all earlier answered turns of its
+    sender. Only sizes are summed: first per sender and day, then within each
+    day, so no history is listed and a busy sender's days are shared out.
+    """
+    calls = read_table(spark, base, "exchanges").where("sender is not null").select(
+        "sender", "created_at", "id", F.to_date("created_at").alias("day"), F.coalesce(F.length("message"), F.lit(0)).alias("size"),
+        F.when(F.col("response").isNull(), 0).otherwise(F.coalesce(F.length("message"), F.lit(0)) + F.length("response")).alias("adds"))
+
+    def earlier(window):
+        return F.coalesce(F.sum("adds").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    days = calls.groupBy("sender", "day").agg(F.sum("adds").alias("adds")).select(
+        "sender", "day", earlier(Window.partitionBy("sender").orderBy("day")).alias("before"))
+    within = earlier(Window.partitionBy("sender", "day").orderBy("created_at", "id"))
+    sized = calls.withColumn("within", within).join(days, ["sender", "day"]).withColumn(
+        "history", F.col("before") + F.col("within"))
+    return sized.groupBy("day").agg(F.count("*").alias("n_calls"), F.sum("size").alias("message_chars"),
+                                    F.sum("history").alias("history_chars"), F.max(F.col("history") + F.col("size")).alias("largest_input"))
+
+
 def approx_daily_senders(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Deliveries per UTC day (exact) and distinct senders (HyperLogLog++)."""
     msgs = read_table(spark, base, "inbound_messages")
@@ -125,3 +148,14 @@ SELECT day, len(l) AS n,
        CASE WHEN len(l) > 0 THEN l[greatest(1, ceil(0.99 * len(l))::INTEGER)] END::INTEGER AS p99
 FROM r
 """
+
+DAILY_MODEL_INPUT_SQL = """
+WITH calls AS (
+  SELECT created_at::DATE AS day, coalesce(length(message), 0) AS size,
+         coalesce(sum(CASE WHEN response IS NULL THEN 0 ELSE coalesce(length(message), 0) + length(response) END)
+                  OVER (PARTITION BY sender ORDER BY created_at, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS history
+  FROM exchanges WHERE sender IS NOT NULL)
+SELECT day, count(*) AS n_calls, sum(size)::BIGINT AS message_chars, sum(history)::BIGINT AS history_chars,
+       max(history + size)::BIGINT AS largest_input
+FROM calls GROUP BY day
+"""
