@@ -392,16 +392,18 @@ def approx_top_k_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 3
     return approx.join(full, "qid", "left_semi").unionByName(exact)
 
 
-def append_to_cache(new_vectors: DataFrame, cache_path: str, created_at=None) -> DataFrame:
+def append_to_cache(new_vectors: DataFrame, cache_path: str, created_at=None, seed: DataFrame | None = None) -> DataFrame:
     """Append ``(text, model, embedding)`` rows to the cache table at ``cache_path``.
 
     New rows get ``vec_id`` values after the cache's largest and the given
     (or current) time as ``created_at``; texts already cached for the same
-    model are skipped, so appending the same rows twice adds nothing.
-    Returns the appended rows.
+    model are skipped, so appending the same rows twice adds nothing.  While
+    the path holds no table, ids continue after those of ``seed``, the cache
+    that the new table adds to.  Returns the appended rows.
     """
+    from parley.session import path_exists
     spark = new_vectors.sparkSession
-    cache = spark.read.parquet(cache_path)
+    cache = seed if seed is not None and not path_exists(spark, cache_path) else spark.read.parquet(cache_path)
     top = cache.agg(F.max("vec_id").alias("m")).first()["m"] or 0
     fresh = new_vectors.join(cache.select("model", "text"), ["model", "text"], "left_anti")
     stamp = F.lit(created_at).cast("timestamp_ntz") if created_at is not None else \

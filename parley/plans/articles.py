@@ -138,7 +138,8 @@ def article_digest(spark: SparkSession, base: str, model: ModelFactory | None =
 
     The model sees all of the day's summaries, in id order.  A day with more
     than ``context_chars`` characters is digested in parts of about that size,
-    and the parts' digests are then digested into one.
+    and the parts' digests are then digested into one.  If a call for a day
+    fails, the day has no digest but its ``error``.
     """
     model = model or ModelFactory()
     store = read_table(spark, base, "processed_articles").withColumn(
@@ -151,15 +152,16 @@ def article_digest(spark: SparkSession, base: str, model: ModelFactory | None =
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     start = running - F.length("summary") - F.lit(2)
     parts = store.select("day", "article_id", "summary", F.floor(start / context_chars).alias("part"))
-    digests = complete(_digest_prompts(parts, ["day", "part"], "article_id"), "_prompt", model, out_col="summary")
-    digests = cut_lineage(digests.select("day", "part", "summary"))  # read twice; each part is one call
-    whole = _digest_prompts(digests, ["day"], "part").withColumn(
-        "_prompt", F.when(F.size("_texts") > 1, F.col("_prompt")))
+    said = complete(_digest_prompts(parts, ["day", "part"], "article_id"), "_prompt", model, out_col="summary")
+    said = cut_lineage(said.select("day", "part", "summary", "error"))  # read more than once; each part is one call
+    failed = said.groupBy("day").agg(F.max("error").alias("_failed"))
+    whole = _digest_prompts(said, ["day"], "part").join(failed, "day").withColumn(
+        "_prompt", F.when((F.size("_texts") > 1) & F.col("_failed").isNull(), F.col("_prompt")))
     whole = complete(whole, "_prompt", model, out_col="_summary").withColumn(
         "summary", F.when(F.size("_texts") > 1, F.col("_summary")).otherwise(F.element_at("_texts", 1)["summary"]))
-    numbered = deps.join(whole.select("day", "summary"), "day").withColumn(
+    numbered = deps.join(whole.select("day", "summary", F.coalesce("_failed", "error").alias("error")), "day").withColumn(
         "summary_id", F.row_number().over(Window.orderBy("day")).cast("long"))
-    return numbered.select("summary_id", "day", "dependencies", "n_articles", "summary")
+    return numbered.select("summary_id", "day", "dependencies", "n_articles", "summary", "error")
 
 
 def _digest_prompts(texts: DataFrame, keys: list[str], order: str) -> DataFrame:

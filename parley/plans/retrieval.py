@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from parley.functions.text import fill_template, is_blank, source_url as source_url_col
 from parley.operators import retrieval as R
+from parley.operators.keyword_index import index_entries, update_index
 from parley.operators.models import EncoderFactory, ModelFactory, complete, embed_column
 from parley.operators.search import bm25_top_k
 from parley.operators.vectors import (approx_top_k_neighbors, latest_vectors,
                                       top_k_neighbors, with_vectors)
-from parley.session import cut_lineage
+from parley.session import cut_lineage, new_work_path, path_exists
 from parley.sources.tables import read_table
 
 QUESTION_ENCODER = "enc-v2"
 PROMPT_TEMPLATE = "Answer from these passages.\n\n{context}\n\nQuestion: {question}"
+QUESTION_TEMPLATE = "Write one question that this passage answers, in a reader's words:\n\n{passage}"
 RESTATE_TEMPLATE = ("Earlier questions of this chat:\n{earlier}\n\n"
                     "Restate the last question so that it stands alone: {question}")
 
@@ -190,13 +192,56 @@ def search_join(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     return bm25_top_k(questions, docs, k=k, query_id="question_id", doc_id="doc_id")
 
 
+def keyword_index(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Build or update the saved keyword index of the documentation; return its entries."""
+    folder = folder or new_work_path(spark, "keywords")
+    update_index(spark, read_table(spark, base, "doc_files").select("doc_id", "text", "modified_at"), folder)
+    return index_entries(spark, folder)
+
+
+def ask_like_a_reader(prompt: str) -> str:
+    """Stand-in for a model that writes questions: every other word of the passage's beginning."""
+    words = prompt.removeprefix(QUESTION_TEMPLATE.split("{passage}")[0]).split()
+    return "What about " + " ".join(words[:60:2]) + "?"
+
+
+def evaluate_retrieval(spark: SparkSession, base: str, model: ModelFactory | None = None, encoder: EncoderFactory | None = None,
+                       k: int = 10) -> DataFrame:
+    """How well exact and approximate search find the passage that a question was written for.
+
+    A model writes one question for every distinct indexed text; texts and
+    questions are encoded alike. Per method: the questions asked, those whose
+    passage is first, among the first 3 and among the first k (as shares), and
+    the mean of 1 / its rank, 0 when it isn't found. `n_failed` passages got no
+    question and are left out of the shares.
+    """
+    model, encoder = model or ModelFactory(options=(("rule", ask_like_a_reader),)), encoder or EncoderFactory()
+    passages = read_table(spark, base, "chunk_index").where(~is_blank("text")).groupBy("text").agg(F.min("chunk_id").alias("chunk_id"))
+    asked = complete(passages.withColumn("prompt", fill_template(QUESTION_TEMPLATE, {"passage": F.col("text")})), "prompt", model,
+                     out_col="question").select("chunk_id", "text", "question", "error")
+    known = cut_lineage(embed_column(asked, "text", encoder))
+    questions = cut_lineage(embed_column(known.where("question <> ''").select("chunk_id", "question"), "question", encoder))
+    n_failed = known.where("question is null or question = ''").count()
+    out = None
+    for method, search in (("exact", top_k_neighbors), ("approximate", approx_top_k_neighbors)):
+        hits = search(questions, known, k, query_id="chunk_id", cand_id="chunk_id").where("qid = cid")
+        ranked = questions.select("chunk_id").join(hits.select(F.col("qid").alias("chunk_id"), "rank"), "chunk_id", "left")
+        shares = [F.avg(F.coalesce((F.col("rank") <= n).cast("double"), F.lit(0.0))).alias(f"recall_{name}")
+                  for n, name in ((1, "first"), (3, "three"), (k, "all"))]
+        found = ranked.agg(F.count("*").alias("n_questions"), *shares, F.avg(F.coalesce(1 / F.col("rank"), F.lit(0.0))).alias("mean_reciprocal_rank"))
+        found = found.select(F.lit(method).alias("method"), F.lit(k).alias("k"), F.lit(n_failed).alias("n_failed"), "*")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 def embed_text(spark: SparkSession, base: str, encoder: EncoderFactory | None = None,
-               cached_model: str = QUESTION_ENCODER) -> DataFrame:
+               cached_model: str = QUESTION_ENCODER, added: str | None = None) -> DataFrame:
     """Vectors of every needed text that the cache lacks, one call per text.
 
     Needed texts are route utterances, inbound bodies and question texts that
     are not blank.  The result rows are ready to append to the cache with
-    ``parley.operators.vectors.append_to_cache``.
+    ``parley.operators.vectors.append_to_cache``.  ``added`` names a table that
+    such rows went to before; the encoder's texts there aren't encoded again.
     """
     encoder = encoder or EncoderFactory()
     utter = read_table(spark, base, "routes").select(F.explode("utterances").alias("text"))
@@ -206,6 +251,8 @@ def embed_text(spark: SparkSession, base: str, encoder: EncoderFactory | None =
     cached = read_table(spark, base, "embedding_cache").where(
         (F.col("model") == cached_model) & F.col("embedding").isNotNull()).select("text")
     todo = needed.join(cached, "text", "left_anti")
+    if added and path_exists(spark, added):
+        todo = todo.join(spark.read.parquet(added).where(F.col("model") == encoder.name), "text", "left_anti")
     return embed_column(todo, "text", encoder).select(
         "text", F.lit(encoder.name).alias("model"), "embedding")
 
