@@ -4,12 +4,15 @@ descriptions for model context, and named steps with run metadata."""
 from __future__ import annotations
 
 import re
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parley.session import cut_lineage
+
 DEFAULT_ROW_LIMIT = 10  # rows a bounded select returns unless asked for more
 
 _WRITE_WORDS = re.compile(
@@ -89,21 +92,51 @@ def describe_tables(spark: SparkSession, tables: list[str] | None = None) -> Dat
     return spark.createDataFrame(rows, schema)
 
 
-def sample_rows(spark: SparkSession, tables: list[str], n: int = 3) -> DataFrame:
-    """Up to ``n`` rows of each table as JSON text, as model context.
+def table_context(spark: SparkSession, tables: list[str], n: int = 3, longest: int = 200) -> DataFrame:
+    """``(table_name, definition, samples)`` of registered tables, for a model that writes SQL.
 
-    ``limit`` keeps the read bounded whatever the table size.
+    samples holds up to ``n`` rows as JSON with every column.  Texts are cut to
+    ``longest`` characters and arrays to 3 items, since a prompt holds all
+    tables; ``limit`` keeps the read bounded whatever the table size.
     """
-    schema = T.StructType([T.StructField("table_name", T.StringType()),
-                           T.StructField("row_json", T.StringType())])
-    out = spark.createDataFrame([], schema)
+    out = None
     for name in tables:
-        rows = spark.table(name).limit(int(n))
-        out = out.unionByName(rows.select(F.lit(name).alias("table_name"),
-                                          F.to_json(F.struct(*rows.columns)).alias("row_json")))
+        table = spark.table(name)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema.fields)
+        short = [F.left(f.name, F.lit(longest)).alias(f.name) if isinstance(f.dataType, T.StringType)
+                 else F.slice(f.name, 1, 3).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name) for f in table.schema.fields]
+        rows = table.limit(int(n)).agg(F.collect_list(F.to_json(F.struct(*short), {"ignoreNullFields": "false"})).alias("samples"))
+        rows = rows.select(F.lit(name).alias("table_name"), F.lit(f"CREATE TABLE {name} ({columns})").alias("definition"), "samples")
+        out = rows if out is None else out.unionByName(rows)
     return out
 
 
+def run_statements(spark: SparkSession, statements: list[str], n: int = DEFAULT_ROW_LIMIT) -> DataFrame:
+    """``(sql, rows, error)``: the first ``n`` rows of each read-only statement, as JSON texts, or why it failed.
+
+    All statements that Spark accepts run as one job.  Should one of them fail
+    while it runs, each runs by itself, so that the others keep their rows.
+    """
+    schema = "sql string, rows array<string>, error string"
+    accepted, failed = [], []
+    for text in statements:
+        try:
+            rows = bounded_select(spark, text, n).agg(F.collect_list(F.to_json(F.struct("*"))).alias("rows"))
+            accepted.append((text, rows.select(F.lit(text).alias("sql"), "rows", F.lit(None).cast("string").alias("error"))))
+        except Exception as exc:  # a bad statement is reported, not raised
+            failed.append((text, None, f"{type(exc).__name__}: {exc}"))
+    try:
+        found = [cut_lineage(reduce(DataFrame.unionByName, [rows for _, rows in accepted]))] if accepted else []
+    except Exception:
+        found = []
+        for text, rows in accepted:
+            try:
+                found.append(cut_lineage(rows))
+            except Exception as exc:  # as above
+                failed.append((text, None, f"{type(exc).__name__}: {exc}"))
+    return reduce(DataFrame.unionByName, found, spark.createDataFrame(failed, schema))
+
+
 RUN_LOG = T.StructType([T.StructField("step", T.StringType()),
                         T.StructField("row_count", T.LongType()),
                         T.StructField("columns", T.ArrayType(T.StringType())),

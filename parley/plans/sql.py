@@ -53,6 +53,12 @@ def describe_tables(spark: SparkSession, base: str) -> DataFrame:
     return S.describe_tables(spark, SERVICE_TABLES)
 
 
+def table_context(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """Definition and sample rows of each of the chat service's tables, as a model that writes SQL sees them."""
+    register_tables(spark, base, SERVICE_TABLES, declared=False)
+    return S.table_context(spark, SERVICE_TABLES, n)
+
+
 def sql_step(spark: SparkSession, base: str, transform=lambda d: d) -> DataFrame:
     """The ``daily_exchanges`` step: run, transform, write, log metadata."""
     register_tables(spark, base, ["exchanges"])

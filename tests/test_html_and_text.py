@@ -101,15 +101,20 @@ def test_payload_round_trip(spark):
     assert got[4] == ("", "")
 
 
-def test_json_body_and_sample_rows(spark):
+def test_json_body_and_table_context(spark):
     from parley.functions.text import json_body
-    from parley.operators.sql import sample_rows
+    from parley.operators.sql import table_context
     df = spark.createDataFrame([("https://a.example/x?q=1",), (None,)], "u string")
     assert [r[0] for r in df.select(json_body("url", "u")).collect()] == [
         '{"url":"https://a.example/x?q=1"}', '{"url":null}']
-    spark.range(100).createOrReplaceTempView("sample_t")
-    rows = sample_rows(spark, ["sample_t"], 3).collect()
-    assert len(rows) == 3 and all(r.table_name == "sample_t" for r in rows)
+    spark.range(100).selectExpr("id", "repeat('x', 500) as t", "array(id) as a", "cast(null as int) as empty").createOrReplaceTempView("sample_t")
+    df.limit(0).createOrReplaceTempView("empty_t")
+    rows = {r.table_name: r for r in table_context(spark, ["sample_t", "empty_t"], 3).collect()}
+    assert rows["sample_t"].definition == "CREATE TABLE sample_t (id bigint, t string, a array<bigint>, empty int)"
+    samples = [json.loads(s) for s in rows["sample_t"].samples]
+    assert len({s["id"] for s in samples}) == 3
+    assert all(list(s) == ["id", "t", "a", "empty"] and len(s["t"]) == 200 and s["empty"] is None for s in samples)
+    assert rows["empty_t"].samples == []
 
 
 def test_feed_pages_round_trip(spark, sf01, scratch):

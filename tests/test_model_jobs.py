@@ -97,6 +97,26 @@ def test_ask_tables_reports_bad_sql(spark, sf01, scratch):
     assert out and all(r.rows is None and r.error for r in out)
 
 
+def test_a_statement_that_breaks_while_it_runs_spares_the_others(spark):
+    from parley.operators.sql import run_statements
+    good, bad, wrong = "SELECT id, id AS id FROM range(20) ORDER BY 1 DESC", "SELECT 1 / (id - 5) AS x FROM range(9)", "SELECT nope"
+    found = {r.sql: r for r in run_statements(spark, [good, bad, wrong], 2).collect()}
+    assert found[good].rows == ['{"id":19,"id":19}', '{"id":18,"id":18}'] and found[good].error is None
+    assert "DIVIDE_BY_ZERO" in found[bad].error and found[bad].rows is None and found[wrong].error
+    assert run_statements(spark, []).isEmpty()
+
+
+def test_models_that_write_sql_see_definitions_and_rows(spark, sf01):
+    def rule(prompt):
+        assert "CREATE TABLE exchanges (id bigint, sender string" in prompt and '"sender":' in prompt
+        return agents.count_some_table(prompt)
+
+    found = agents.ask_tables(spark, sf01, script(rule), admins=lambda sender: sender.isNotNull()).collect()
+    assert len({r.sql for r in found}) > 3
+    for r in found:
+        assert json.loads(r.rows[0])["n"] == spark.sql(r.sql).first()[0] and r.error is None
+
+
 def entity_rule(prompt):
     words = prompt.split("\n\n", 1)[1].split()[:2]
     return json.dumps([{"entity": w, "type": "WORD"} for w in words])
