@@ -1,37 +1,41 @@
 """Probability of texts under a context-tree weighted model of their bytes.
 
-Every byte is coded as eight binary choices. For each choice, and each context
-of the last 0 to DEPTH bytes, the corpus gives counts of both outcomes and with
-them a Krichevsky-Trofimov estimate. Context-tree weighting mixes the estimates
-of all depths by how well each predicted the corpus.
-
-Counting and weighting are Spark aggregations over all distinct runs of
-DEPTH + 1 bytes. The finished model has one probability for every context and
-choice, so it grows with the corpus. It is split by the last bytes of the
-contexts, and the distinct runs of each chunk of texts are looked up in the
-splits by a join; no task holds the whole model.
+Every byte is coded as eight binary choices, and so is the end of each text,
+which counts as one more byte. For each choice, and each context of the last 0
+to DEPTH bytes, the corpus gives counts of both outcomes and with them a
+Krichevsky-Trofimov estimate. Context-tree weighting mixes the estimates of all
+depths by how well each predicted the corpus.
+
+The distinct runs of DEPTH + 1 bytes are dealt out by the last bytes of their
+contexts. One task has all longer contexts that end alike, so it weights that
+part of the tree by itself; only the roots of the parts meet, in a tree of at
+most 65,536 contexts. To score texts, each part is built again from its counts
+and looks up at once all runs that any text has there. The tree grows with the
+corpus, is never written and never whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm.flat_text import blocks, find_words, flat_bytes, lowered
 from parley.llm.folds import held_out
-from parley.session import cut_lineage
+from parley.session import cut_lineage, new_work_path
 
 #: Bytes of context.
 DEPTH = 5
-#: Contexts of up to so many bytes are sent to every task; longer ones are split by their last SHORT + 1 bytes.
+#: Contexts of up to so many bytes are sent to every task; longer ones are dealt out by their last SHORT + 1 bytes.
 SHORT = 2
-#: Contexts and choices in a split of the model, and bytes of text in a chunk, about; and the fewest of both.
-SPLIT, CHUNK, FEWEST = 500_000, 32 << 20, 16
+#: Bytes of text for each part of the tree, and in a chunk of texts, about; and the fewest parts.
+PART, CHUNK, FEWEST = 16 << 20, 64 << 20, 16
+#: Stands for the end of a text; no UTF-8 text has this byte.
+END = 255
 #: Words whose corpus counts every task gets; other words' counts are joined.
 FREQUENT_WORDS = 100_000
 #: Distinct runs of bytes, or words, that a task gathers before it passes them on.
@@ -41,17 +45,20 @@ _MEMO_BITS = 20
 
 
 def runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the texts, itself (lowest) and the DEPTH bytes before it in one number, and where texts begin.
+    """For each byte of the texts and each text's end, itself (lowest) and the DEPTH bytes before it in one number.
 
-    Bytes before the beginning of a text count as 0.
+    Bytes before the beginning of a text count as 0. Also gives where each text begins among the runs.
     """
     data, bounds = flat_bytes(texts)
-    data = lowered(data).astype(np.int64)
-    out = data.copy()
-    place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+    sizes = np.diff(bounds)
+    starts = bounds + np.arange(len(bounds))
+    out = np.full(starts[-1], END, dtype=np.int64)
+    out[np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes)] = lowered(data)
+    data = out.copy()
+    place = np.arange(len(data)) - np.repeat(starts[:-1], sizes + 1)
     for back in range(1, DEPTH + 1):
         out[back:] |= np.where(place[back:] >= back, data[:-back], 0) << 8 * back
-    return out, bounds
+    return out, starts
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -85,115 +92,155 @@ def _count_batch(part: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(part[0]), pa.array(part[1])], names=["key", "n"])
 
 
-def _count(docs: DataFrame, kind: str) -> DataFrame:
-    return docs.select("text").mapInArrow(_counts(kind), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _partial_counts(docs: DataFrame, kind: str) -> DataFrame:
+    return docs.select("text").mapInArrow(_counts(kind), "key long, n long")
 
 
-def log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for x >= 0.5, right to about ten digits."""
     y = x + 6
-    series = (y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * F.pow(y, F.lit(5.0)))
-    return series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
+    series = (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5)
+    return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
 
 
-def weighted_contexts(spark: SparkSession, counts: DataFrame) -> DataFrame:
-    """(depth, context, choice, chance): probability of a 1 for each context and binary choice.
-
-    `counts` has each run of DEPTH + 1 bytes as key and its number n. A choice
-    is the bits of the byte decided so far behind a leading 1, from 1 to 255.
-    """
-    bits = counts.select((F.shiftright("key", 8)).alias("context"), (F.col("key").bitwiseAND(255)).alias("byte"), "n").select(
-        "context", "n", "byte", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit"))
-    choice = F.expr("shiftleft(1, bit) | shiftright(cast(byte as int), 8 - bit)")
-    one = F.expr("shiftright(cast(byte as int), 7 - bit) & 1")
-    level = (bits.select("context", choice.alias("choice"), one.alias("one"), "n").groupBy("context", "choice")
-             .agg(F.sum(F.col("n") * (1 - F.col("one"))).alias("zeros"), F.sum(F.col("n") * F.col("one")).alias("ones"))
-             .withColumn("below", F.lit(None).cast("double")))
-    levels = []
-    for depth in range(DEPTH, -1, -1):
-        estimate = (log_gamma(F.col("zeros") + 0.5) + log_gamma(F.col("ones") + 0.5)
-                    - log_gamma(F.col("zeros") + F.col("ones") + 1.0) - float(np.log(np.pi)))
-        own = F.col("estimate")
-        larger = F.greatest(own, "below")  # the weighted probability is the mean of the node's own and its children's
-        weighted = F.when(F.col("below").isNull(), own).otherwise(
-            larger + F.log((F.exp(own - larger) + F.exp(F.col("below") - larger)) / 2))
-        level = cut_lineage(level.withColumn("estimate", estimate).withColumn("weighted", weighted))
-        levels.append(level)
-        if depth:
-            mask = (1 << 8 * (depth - 1)) - 1
-            level = (level.groupBy(F.col("context").bitwiseAND(mask).alias("context"), "choice")
-                     .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("below")))
-    above, found = None, []
-    for depth, level in enumerate(reversed(levels)):
-        kt = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-        stop = F.when(F.col("below").isNull(), F.lit(1.0)).otherwise(F.exp(F.col("estimate") - F.log(F.lit(2.0)) - F.col("weighted")))
-        level = level.select("context", "choice", kt.alias("kt"), stop.alias("stop"))
-        if above is None:
-            level = level.withColumn("mixed", F.lit(0.0)).withColumn("rest", F.lit(1.0))
-        else:
-            level = (level.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1))
-                     .join(above, ["shorter", "choice"]))
-        level = cut_lineage(level.select(
-            "context", "choice", (F.col("mixed") + F.col("rest") * F.col("kt")).alias("chance"),
-            (F.col("mixed") + F.col("rest") * F.col("stop") * F.col("kt")).alias("mixed"),
-            (F.col("rest") * (1 - F.col("stop"))).alias("rest")))
-        above = level.select(F.col("context").alias("shorter"), "choice", "mixed", "rest")
-        found.append(level.select(F.lit(depth).alias("depth"), "context", "choice", "chance"))
-    out = found[0]
-    for level in found[1:]:
-        out = out.union(level)
+def _reversed(keys: np.ndarray) -> np.ndarray:
+    """The context of each run with its last byte first, so that contexts which end alike stand together."""
+    out = np.zeros_like(keys)
+    for back in range(1, DEPTH + 1):
+        out = out << 8 | keys >> 8 * back & 255
     return out
 
 
-def _node(depth, context, choice):
-    """One number for a context and choice, of columns or arrays; those of longer contexts are larger."""
-    return context * 256 + choice + depth * (1 << 48)
-
-
-def _split(context, splits: int):
-    """The split of the model that has a context, of columns or arrays."""
-    return context % (1 << 8 * (SHORT + 1)) % splits
+def _choice(keys: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of each run's byte before `bit`, behind a leading 1, and that bit."""
+    byte = keys & 255
+    return (1 << bit) | byte >> 8 - bit, byte >> 7 - bit & 1
 
 
 @dataclass
-class ByteModel:
-    """Contexts and choices as sorted numbers, and the probability of a 1 for each."""
+class Level:
+    """The contexts of one depth: a number of choice and context each, counts, and weights as natural logarithms."""
 
     nodes: np.ndarray
-    chances: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    below: np.ndarray | None  # weights of the next longer contexts, multiplied; None at the full depth
+    estimate: np.ndarray = field(init=False)
+    weight: np.ndarray = field(init=False)
+
+    def __post_init__(self):
+        self.estimate = (_log_gamma(self.zeros + 0.5) + _log_gamma(self.ones + 0.5) - _log_gamma(self.zeros + self.ones + 1.0) - np.log(np.pi))
+        self.weight = self.estimate if self.below is None else np.logaddexp(self.estimate, self.below) - np.log(2)
 
     @classmethod
-    def of(cls, contexts: DataFrame) -> ByteModel:
-        """Gather all of `contexts` (depth, context, choice, chance)."""
-        rows = contexts.select(_node(F.col("depth").cast("long"), F.col("context"), F.col("choice")).alias("node"), "chance").toPandas()
-        return cls(np.zeros(0, np.int64), np.zeros(0)).with_longer(rows["node"].to_numpy(np.int64), rows["chance"].to_numpy(float))
+    def of(cls, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> Level:
+        """Add up the rows of each node; `nodes` are sorted."""
+        first = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]])) if len(nodes) else np.zeros(0, np.int64)
+        sums = [x if x is None or not len(x) else np.add.reduceat(x, first) for x in (zeros, ones, below)]
+        return cls(nodes[first], *sums)
+
+    def shorter(self) -> tuple[np.ndarray, ...]:
+        """Rows for the contexts that are one byte shorter."""
+        return self.nodes >> 8, self.zeros, self.ones, self.weight
+
+    def mix(self, mixed: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Chance of a 1 where no longer context is known, and what shorter contexts and this one pass on to longer ones."""
+        one = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+        stop = 1.0 if self.below is None else np.exp(self.estimate - np.log(2) - self.weight)
+        return mixed + rest * one, mixed + rest * stop * one, rest * (1 - stop)
+
+
+def _levels(keys: np.ndarray, n: np.ndarray, bit: int) -> list[Level]:
+    """The levels of contexts longer than SHORT for one binary choice, longest first."""
+    choice, one = _choice(keys, bit)
+    nodes = choice << 8 * DEPTH | _reversed(keys)
+    order = np.argsort(nodes, kind="stable")
+    levels = [Level.of(nodes[order], (n * (1 - one))[order], (n * one)[order], None)]
+    while len(levels) < DEPTH - SHORT:
+        levels.append(Level.of(*levels[-1].shorter()))
+    return levels
 
-    def with_longer(self, nodes: np.ndarray, chances: np.ndarray) -> ByteModel:
-        """This model and nodes of longer contexts than it has."""
-        order = np.argsort(nodes)
-        return ByteModel(np.concatenate([self.nodes, nodes[order]]), np.concatenate([self.chances, chances[order]]))
 
-    def code_lengths(self, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each run, after the bytes before it."""
-        byte, context = keys & 255, keys >> 8
-        total = np.zeros(len(keys))
+@dataclass
+class ShortContexts:
+    """The top of the tree: per depth the nodes and chances, and at the last what longer contexts start from."""
+
+    nodes: list[np.ndarray]
+    chances: list[np.ndarray]
+    mixed: np.ndarray
+    rest: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> ShortContexts:
+        order = np.argsort(nodes)
+        levels = [Level.of(nodes[order], zeros[order], ones[order], below[order])]
+        while len(levels) <= SHORT:
+            levels.append(Level.of(*levels[-1].shorter()))
+        levels.reverse()
+        mixed, rest, chances = np.zeros(len(levels[0].nodes)), np.ones(len(levels[0].nodes)), []
+        for above, level in zip([None, *levels], levels):
+            if above is not None:
+                parent = np.searchsorted(above.nodes, level.nodes >> 8)
+                mixed, rest = mixed[parent], rest[parent]
+            chance, mixed, rest = level.mix(mixed, rest)
+            chances.append(chance)
+        return cls([x.nodes for x in levels], chances, mixed, rest)
+
+    def code_lengths(self, wanted: np.ndarray, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of each wanted run, by this top and the part of the tree that has `keys`."""
+        total, context = np.zeros(len(wanted)), _reversed(wanted)
         for bit in range(8):
-            choice = (1 << bit) | byte >> 8 - bit
-            one = byte >> 7 - bit & 1
-            chance = np.full(len(keys), 0.5)
-            open_rows = np.arange(len(keys) if len(self.nodes) else 0)
-            for depth in range(DEPTH, -1, -1):
-                node = _node(depth, context[open_rows] & (1 << 8 * depth) - 1, choice[open_rows])
-                at = np.searchsorted(self.nodes, node).clip(max=len(self.nodes) - 1)
-                hit = self.nodes[at] == node
-                chance[open_rows[hit]] = self.chances[at[hit]]
-                open_rows = open_rows[~hit]
-                if not len(open_rows):
+            choice, one = _choice(wanted, bit)
+            node = choice << 8 * DEPTH | context
+            chance, rows = np.full(len(wanted), 0.5), np.arange(len(wanted))
+            longer = _levels(keys, n, bit)[::-1] if len(keys) else []
+            mixed, rest, above = self.mixed, self.rest, self.nodes[-1]
+            for depth in range(DEPTH + 1):
+                if depth <= SHORT:
+                    nodes, chances = self.nodes[depth], self.chances[depth]
+                elif longer:
+                    level = longer[depth - SHORT - 1]
+                    parent = np.searchsorted(above, level.nodes >> 8)
+                    chances, mixed, rest = level.mix(mixed[parent], rest[parent])
+                    nodes = above = level.nodes
+                else:
                     break
+                asked = node[rows] >> 8 * (DEPTH - depth)
+                at = np.searchsorted(nodes, asked).clip(max=max(0, len(nodes) - 1))
+                hit = nodes[at] == asked if len(nodes) else np.zeros(len(rows), bool)
+                rows, at = rows[hit], at[hit]
+                chance[rows] = chances[at]
             total += np.log10(np.where(one == 1, chance, 1 - chance))
         return total
 
 
+def _weigh_part(part: pa.Table) -> pa.Table:
+    """All counts of one part of the tree, and what it adds to each context of SHORT bytes."""
+    keys, n = _summed([(part["key"].to_numpy(), part["n"].to_numpy())])
+    rows = [_levels(keys, n, bit)[-1].shorter() for bit in range(8)]
+    top = Level.of(*[np.concatenate([r[i] for r in rows]) for i in range(4)])
+    row = {"part": part["part"][0].as_py(), "keys": keys, "counts": n, "nodes": top.nodes, "zeros": top.zeros, "ones": top.ones, "below": top.below}
+    return pa.table({k: pa.array([v]) for k, v in row.items()})
+
+
+def _part(context, parts: int):
+    """The part of the tree that has a context, of columns or arrays."""
+    return context % (1 << 8 * (SHORT + 1)) % parts
+
+
+def weigh(spark: SparkSession, training: DataFrame, parts: int) -> tuple[DataFrame, ShortContexts]:
+    """The counts of `training` (text) as (part, keys, counts), one row for each part of the tree, and the top of the tree."""
+    folder = new_work_path(spark, "contexts")
+    counts = _partial_counts(training, "runs").select(_part(F.shiftright("key", 8), parts).alias("part"), "key", "n")
+    counts.groupBy("part").applyInArrow(_weigh_part, "part long, keys array<long>, counts array<long>, nodes array<long>, "
+                                        "zeros array<long>, ones array<long>, below array<double>").write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    roots = stored.select(F.explode(F.arrays_zip("nodes", "zeros", "ones", "below")).alias("r")).select("r.*").groupBy("nodes").agg(
+        *[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toPandas()
+    return stored.select("part", "keys", "counts"), ShortContexts.of(*[roots[c].to_numpy(float if c == "below" else np.int64)
+                                                                    for c in ("nodes", "zeros", "ones", "below")])
+
+
 @dataclass
 class KnownRuns:
     """Runs, sorted, and the log10 probabilities that the model gave them."""
@@ -202,44 +249,52 @@ class KnownRuns:
     values: np.ndarray
 
     def code_lengths(self, keys: np.ndarray) -> np.ndarray:
-        return self.values[np.searchsorted(self.keys, keys)]
-
-
-def _chunk_runs(splits: int):
-    """The distinct runs of a chunk of texts, a row for each split of the model that can tell their probability."""
-    def find(texts: pa.Table) -> pa.Table:
-        keys = np.zeros(0, np.int64)
-        for batch in (part for whole in texts.to_batches() for part in blocks(whole)):
-            keys = np.union1d(keys, runs(batch.column("text"))[0])
-        split = _split(keys >> 8, splits)
-        keys = keys[np.argsort(split, kind="stable")]
-        ends = np.cumsum(np.bincount(split, minlength=splits))
+        at = np.searchsorted(self.keys, keys).clip(max=max(0, len(self.keys) - 1))
+        if len(keys) and not (len(self.keys) and (self.keys[at] == keys).all()):
+            raise ValueError("the texts came in other partitions than before; write them to files first")
+        return self.values[at]
+
+
+def _wanted_runs(parts: int):
+    """The distinct runs of each chunk of texts, a row for each part of the tree that can tell their probability."""
+    def rows(chunk: int, keys: np.ndarray) -> pa.RecordBatch:
+        part = _part(keys >> 8, parts)
+        keys = keys[np.argsort(part, kind="stable")]
+        ends = np.cumsum(np.bincount(part, minlength=parts))
         some = np.flatnonzero(np.diff(ends, prepend=0))
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends[some]]), pa.int32()), pa.array(keys))
-        return pa.table({"split": pa.array(some, pa.int64()), "chunk": pa.array(np.full(len(some), texts["chunk"][0].as_py()), pa.int64()),
-                         "keys": lists})
+        return pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(np.full(len(some), chunk), pa.int64()), lists],
+                                          names=["part", "chunk", "keys"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[np.ndarray]] = {}
+        for batch in (part for whole in batches for part in blocks(whole)):
+            chunks = batch.column("chunk").to_numpy()
+            for chunk in np.unique(chunks):
+                of = held.setdefault(int(chunk), [])
+                of.append(np.unique(runs(batch.filter(pa.array(chunks == chunk)).column("text"))[0]))
+                if sum(map(len, of[1:])) > 4 * GATHERED:
+                    of[:] = [np.unique(np.concatenate(of))]
+        for chunk, of in held.items():
+            yield rows(chunk, np.unique(np.concatenate(of)))
+
     return find
 
 
-def _run_scores(contexts: DataFrame, texts: DataFrame) -> DataFrame:
-    """(chunk, keys, scores): the distinct runs of each chunk of `texts` (chunk, text) and their log10 probabilities."""
-    longer = F.col("depth") > SHORT
-    short = texts.sparkSession.sparkContext.broadcast(ByteModel.of(contexts.where(~longer)))
-    splits = max(FEWEST, contexts.count() // SPLIT) | 1  # odd, so that all bytes of a context count
-    model = contexts.where(longer).select(_split(F.col("context"), splits).cast("long").alias("split"), _node(
-        F.col("depth").cast("long"), F.col("context"), F.col("choice")).alias("node"), "chance")
+def _run_scores(model: DataFrame, top: ShortContexts, chunks: DataFrame, parts: int) -> DataFrame:
+    """(chunk, keys, scores): the distinct runs of each chunk of texts and their log10 probabilities."""
+    short = chunks.sparkSession.sparkContext.broadcast(top)
 
-    def look_up(wanted: pa.Table, nodes: pa.Table) -> pa.Table:
+    def look_up(wanted: pa.Table, counts: pa.Table) -> pa.Table:
         lists = wanted["keys"].combine_chunks()
         keys, back = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        found = short.value.with_longer(nodes["node"].to_numpy(), nodes["chance"].to_numpy()).code_lengths(keys)[back]
+        known, n = (counts[c].combine_chunks().flatten().to_numpy() for c in ("keys", "counts"))
+        found = short.value.code_lengths(keys, known, n)[back].astype(np.float32)
         ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        return pa.table({"chunk": wanted["chunk"], "keys": lists,
-                         "scores": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))})
+        return pa.table({"chunk": wanted["chunk"], "keys": lists, "scores": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))})
 
-    wanted = texts.groupBy("chunk").applyInArrow(_chunk_runs(splits), "split long, chunk long, keys array<long>")
-    return wanted.groupBy("split").cogroup(model.groupBy("split")).applyInArrow(
-        look_up, "chunk long, keys array<long>, scores array<double>")
+    wanted = chunks.select("chunk", "text").mapInArrow(_wanted_runs(parts), "part long, chunk long, keys array<long>")
+    return wanted.groupBy("part").cogroup(model.groupBy("part")).applyInArrow(look_up, "chunk long, keys array<long>, scores array<float>")
 
 
 class Memo:
@@ -266,14 +321,18 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame) -
     """(doc_id, n_bytes, n_tokens, n_known, train_tokens, base_score, score) of every row of `docs`.
 
     `training` has the texts to learn from; both have doc_id and text, other
-    columns are ignored. score is the log10 probability of the text's bytes with
-    A-Z lowered; an empty or null text has 0. base_score is that of its words,
+    columns are ignored. `docs` must come from files or a checkpoint, since its
+    partitions are read twice and must hold the same texts. score is the log10
+    probability of the text's bytes with A-Z lowered, and of its end; an empty
+    or null text has that of its end alone. base_score is that of its words,
     each followed by nothing, and one end mark, under word frequencies with one
     added to every count. n_known counts the tokens that the training texts
     hold. Repeated rows are scored alike.
     """
-    contexts = weighted_contexts(spark, cut_lineage(_count(training, "runs")))
-    words = cut_lineage(_count(training, "words"))
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = max(FEWEST, size // PART) | 1  # odd, so that all bytes of a context count
+    model, top = weigh(spark, training, parts)
+    words = cut_lineage(_partial_counts(training, "words").groupBy("key").agg(F.sum("n").alias("n")))
     texts = training.count()
     sums = words.agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     tokens, kinds = sums["n"] + texts, sums["kinds"] + (texts > 0)
@@ -300,16 +359,17 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame) -
             base = np.bincount(known, np.log10((counts[at[hit]] + 1) / unit), n) if len(known) else np.zeros(n)
             rare, rare_no = hashes[~hit], words.text_no[~hit]
             out.append(pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array(np.diff(words.first) + 1, pa.int64()),
+                [batch.column("doc_id"), pa.array(np.diff(bounds) - 1, pa.int64()), pa.array(np.diff(words.first) + 1, pa.int64()),
                  pa.array(np.bincount(known, minlength=n), pa.int64()), pa.array(base), pa.array(sums[bounds[1:]] - sums[bounds[:-1]]),
                  pa.ListArray.from_arrays(pa.array(np.searchsorted(rare_no, np.arange(n + 1)), pa.int32()), pa.array(rare))],
                 names=["doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score", "rare"]))
         return pa.Table.from_batches(out)
 
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(FEWEST, size // CHUNK)))
-    chunks = docs.select("doc_id", "text", chunk.cast("long").alias("chunk"))
-    scored = cut_lineage(chunks.groupBy("chunk").cogroup(_run_scores(contexts, chunks).groupBy("chunk")).applyInArrow(
+    # A partition of the texts is a chunk, or several if it is large.
+    shares = 1 + size // (CHUNK * max(1, docs.rdd.getNumPartitions()))
+    chunk = F.spark_partition_id().cast("long") * shares + F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares))
+    chunks = docs.select("doc_id", "text", chunk.alias("chunk"))
+    scored = cut_lineage(chunks.groupBy("chunk").cogroup(_run_scores(model, top, chunks, parts).groupBy("chunk")).applyInArrow(
         run, "doc_id long, n_bytes long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row")

@@ -1,7 +1,9 @@
+import functools
+import math
 import random
+from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,32 +92,85 @@ def test_rows_keep_all_their_columns(odd_docs):
     assert kept.columns == odd_docs.columns and kept.count() == 9
 
 
+def plain_context_tree(training):
+    """Chance of a 1 after each context, by the definition: a weighted mean over all ways to cut the tree."""
+    counts = {}
+    for text in training:
+        symbols = [*text.lower().encode(), 255]
+        for i, byte in enumerate(symbols):
+            past = ([0] * 5 + symbols[:i])[-5:][::-1]  # the last byte first
+            for bit in range(8):
+                for depth in range(6):
+                    counts.setdefault(((1 << bit) | byte >> 8 - bit, *past[:depth]), [0, 0])[byte >> 7 - bit & 1] += 1
+    longer = {}
+    for node in counts:
+        longer.setdefault(node[:-1], []).append(node)
+
+    def estimate(node):
+        a, b = counts[node]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @functools.cache
+    def weight(node):
+        if len(node) == 6:
+            return estimate(node)
+        return float(np.logaddexp(estimate(node), sum(map(weight, longer[node])))) - math.log(2)
+
+    def chance(node):
+        """The mean of the estimates on the way to a node, each by the weight of the tree being cut there."""
+        mixed, rest = 0.0, 1.0
+        for depth in range(1, len(node) + 1):
+            at = node[:depth]
+            one = (counts[at][1] + 0.5) / (sum(counts[at]) + 1)
+            stop = 1.0 if depth == 6 else math.exp(estimate(at) - math.log(2) - weight(at))
+            if depth == len(node) or node[:depth + 1] not in counts:
+                return mixed + rest * one
+            mixed, rest = mixed + rest * stop * one, rest * (1 - stop)
+
+    def score(text):
+        total, symbols = 0.0, [*text.lower().encode(), 255]
+        for i, byte in enumerate(symbols):
+            past = ([0] * 5 + symbols[:i])[-5:][::-1]
+            for bit in range(8):
+                node = ((1 << bit) | byte >> 8 - bit, *past)
+                p = chance(node) if node[:1] in counts else 0.5
+                total += math.log10(p if byte >> 7 - bit & 1 else 1 - p)
+        return total
+
+    return score
+
+
+def test_context_tree_matches_its_definition(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choices(["the ", "tea ", "Then ", "é", "x", "\n"], k=rng.randrange(12))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, None, "unseen: ß 42"])), "doc_id long, text string")
+    score, known = plain_context_tree(texts[:40]), Counter()
+    for text in texts[:40]:
+        known.update([*text.lower().split(), None])
+    n, kinds = sum(known.values()), len(known)
+    for r in context_tree.score_documents(spark, docs, docs.where("doc_id < 40")).join(docs, "doc_id").collect():
+        tokens = [*(r.text or "").lower().split(), None]
+        assert abs(r.score - score(r.text or "")) < 1e-5 * (1 + abs(r.score)), r.text
+        assert abs(r.base_score - sum(math.log10((known[t] + 1) / (n + kinds + 1)) for t in tokens)) < 1e-9
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(t in known for t in tokens), n)
+
+
 def test_context_tree_is_a_distribution_and_learns(spark, corpus, odd_docs, no_docs):
-    counts = context_tree._count(corpus.where("doc_id % 3 > 0"), "runs")
-    model = context_tree.ByteModel.of(context_tree.weighted_contexts(spark, counts))
-    context = int.from_bytes(b"house", "big")
-    every = model.code_lengths((np.int64(context) << 8) | np.arange(256, dtype=np.int64))
+    model, top = context_tree.weigh(spark, corpus.where("doc_id % 3 > 0"), 1)
+    row, context = model.first(), int.from_bytes(b"house", "big")
+    every = top.code_lengths((np.int64(context) << 8) | np.arange(256, dtype=np.int64), np.array(row["keys"]), np.array(row["counts"]))
     assert abs((10 ** every).sum() - 1) < 1e-9 and every.argmax() == ord(" ")
     found = context_tree.score_documents(spark, corpus, corpus.where("doc_id % 3 > 0")).join(
         corpus.select("doc_id"), "doc_id").where("doc_id % 3 = 0")
     assert found.agg(F.sum("score") / F.sum("n_bytes")).first()[0] > -0.35  # about one bit per byte
     odd = {r.doc_id: r for r in context_tree.score_documents(spark, odd_docs, odd_docs).collect()}
-    assert odd[3].score == 0 and odd[3].n_tokens == 1 and odd[6].n_tokens == 3 and odd[6].n_known == 3
+    assert odd[3].score == odd[4].score < 0 and odd[3].n_tokens == 1 and odd[6].n_tokens == 3 and odd[6].n_known == 3
     assert context_tree.score_documents(spark, no_docs, no_docs).count() == 0
+    untaught = context_tree.score_documents(spark, odd_docs, no_docs).where("doc_id = 4").first()
+    assert abs(untaught.score - 8 * np.log10(0.5)) < 1e-6
 
 
-def test_context_tree_keeps_every_context(spark):
-    n = 1_000_000
-    contexts = spark.range(n).select(F.lit(5).alias("depth"), F.col("id").alias("context"), F.lit(1).alias("choice"),
-                                     F.lit(1).alias("seen"), F.lit(0.25).alias("chance"))
-    found = context_tree.ByteModel.of(contexts).code_lengths(np.arange(n, dtype=np.int64) << 8)
-    assert np.allclose(found, np.log10(0.75 * 0.5 ** 7))
-
-
-def test_context_tree_scores_are_those_of_the_whole_model(spark, corpus):
-    training = corpus.where("doc_id % 3 > 0")
-    model = context_tree.ByteModel.of(context_tree.weighted_contexts(spark, context_tree._count(training, "runs")))
-    found = {r.doc_id: r.score for r in context_tree.score_documents(spark, corpus, training).collect()}
-    for row in corpus.collect():
-        want = model.code_lengths(context_tree.runs(pa.array([row.text]))[0]).sum()
-        assert abs(found[row.doc_id] - want) < 1e-6
+def test_context_tree_keeps_every_context():
+    contexts = np.arange(1_000_000, dtype=np.int64)
+    levels = context_tree._levels(contexts << 8 | 1, np.ones(len(contexts), np.int64), 7)
+    assert len(levels[0].nodes) == len(contexts) and (levels[0].ones == 1).all()
