@@ -1,7 +1,6 @@
 """Jobs that write tables: what they return, what they count and what a rerun adds; and the saved keyword index."""
 
 import datetime as dt
-import os
 
 import pytest
 
