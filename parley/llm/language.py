@@ -7,33 +7,32 @@ known, by its 3-grams, then pairs, then single characters.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm.flat_text import blocks, where_texts
 from parley.llm.folds import held_out
 
 UNDETERMINED = "und"
-#: Most documents per language that word and n-gram frequencies are learned from.
-MAX_ROWS = 3_000
+#: Most documents that word and n-gram frequencies are learned from: per language, and of all languages together.
+MAX_ROWS, MAX_ALL_ROWS = 3_000, 60_000
 LONGEST = 4
-#: Entries kept per language: words, and n-grams of each length.
-WORDS, GRAMS = 10_000, 4_000
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: A letter, then letters with their combining marks and joiners, which many scripts write within words.
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}\u200C\u200D]*")
 _UNSEEN = 0.5
 _SAMPLE_BITS = 30
 
 
 def words_of(text: str | None) -> list[str]:
-    """The runs of letters of a text, lowered."""
+    """The runs of letters and their marks of a text, lowered."""
     return _WORD.findall(text.lower()) if text else []
 
 
@@ -87,7 +86,10 @@ class LanguageModel:
         return np.bincount(self.column[at], self.more[at] * np.repeat(weights, sizes), len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """Likeliest language and its share of the probability; `und` and 0 for a text without letters."""
+        """Likeliest language and its share of the probability; `und` and 0 for a text without letters.
+
+        Of equally likely languages the first in code-point order is taken.
+        """
         words = words_of(text)
         if not words or not self.languages:
             return UNDETERMINED, 0.0
@@ -132,26 +134,25 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["lang", "length", "piece", "n"])
 
 
-def train(spark: SparkSession, docs: DataFrame, max_rows: int = MAX_ROWS) -> LanguageModel:
-    """Learn from the texts of `docs` (doc_id, text, lang) whose lang isn't null.
+def train(spark: SparkSession, docs: DataFrame, max_rows: int = MAX_ROWS, max_all_rows: int = MAX_ALL_ROWS) -> LanguageModel:
+    """Learn every word and n-gram in the texts of `docs` (doc_id, text, lang) whose lang isn't null.
 
-    Of a language with more than about `max_rows` documents, those with the
-    smallest hash of their doc_id are taken, so a rerun takes the same ones.
+    Of a language with more than about `max_rows` documents, or its even part
+    of `max_all_rows`, those with the smallest hash of their doc_id are taken,
+    so a rerun takes the same ones. Repeated rows count each.
     """
     docs = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     sizes = docs.groupBy("lang").count().collect()
     if not sizes:
         return LanguageModel(pd.DataFrame({"lang": [], "length": [], "piece": [], "n": []}))
-    shares = spark.createDataFrame([(r["lang"], int(min(1.0, max_rows / r["count"]) * (1 << _SAMPLE_BITS))) for r in sizes],
+    most = min(max_rows, max(1, max_all_rows // len(sizes)))
+    shares = spark.createDataFrame([(r["lang"], int(min(1.0, most / r["count"]) * (1 << _SAMPLE_BITS))) for r in sizes],
                                    "lang string, below long")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << _SAMPLE_BITS)) < F.col("below")
     counts = (docs.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text")
               .mapInArrow(_count, "lang string, length int, piece string, n long")
               .groupBy("lang", "length", "piece").agg(F.sum("n").alias("n")))
-    order = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "piece")
-    kept = counts.withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= F.when(F.col("length") == 0, WORDS).otherwise(GRAMS))
-    return LanguageModel(kept.select("lang", "length", "piece", "n").toPandas())
+    return LanguageModel(counts.toPandas())
 
 
 def predict(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -172,7 +173,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(doc_id, held_out, lang_pred, score) of every row of `documents`.
 
     One document in three, chosen by its doc_id, is held out of the training.
-    Null texts and texts without a letter are `und` with score 0.
+    Null texts and texts without a letter are `und` with score 0. Repeated rows
+    are each returned, and each learned from.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     found = predict(spark, docs, train(spark, docs.where(~held_out(3, 1))))

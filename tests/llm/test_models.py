@@ -87,6 +87,60 @@ def test_every_language_is_learned(spark):
     assert [model.predict(text)[0] for _, text, _ in rows] == [lang for *_, lang in rows]
 
 
+def test_words_are_letters_with_their_marks(spark):
+    assert language.words_of("½ ² 12 _ Élan हिन्दी") == ["élan", "हिन्दी"]
+    model = language.train(spark, spark.createDataFrame([(1, "le chat", "fr")], "doc_id long, text string, lang string"))
+    assert model.predict("½ ²") == ("und", 0.0)
+
+
+def test_rare_words_are_known(spark):
+    """Made-up words of two languages of one size; a long list is seen twice, a last word once."""
+    words = ["".join(chr(97 + i // 26 ** k % 26) for k in range(4)) for i in range(12_000)]
+    rows = [(1, " ".join(words * 2 + ["zzyzx"]), "aa"), (2, "zzyz " * 24_001, "bb")]
+    model = language.train(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {"zzyzx", *words} <= model.rows[0].keys() and model.predict("zzyzx")[0] == "aa"
+
+
+def plain_backoff(rows, text):
+    """Language of a text by the definition: one sum of log frequencies per language."""
+    counts = {(lang, length): Counter() for _, _, lang in rows for length in range(5)}
+    for _, learned, lang in rows:
+        for word in learned.split():
+            counts[lang, 0][word] += 1
+            for length in range(1, 5):
+                counts[lang, length].update(language.pieces(word, length))
+    languages = sorted({lang for *_, lang in rows})
+    known = [set().union(*(counts[lang, length] for lang in languages)) for length in range(5)]
+    sums = dict.fromkeys(languages, 0.0)
+    for word in text.split():
+        for length in (0, 4, 3, 2, 1):
+            found = [x for x in ([word] if length == 0 else language.pieces(word, length)) if x in known[length]]
+            if found:
+                for lang in languages:
+                    seen = counts[lang, length]
+                    total = sum(seen.values()) + 0.5 * len(known[length])
+                    sums[lang] += sum(math.log((seen[x] + 0.5) / total) for x in found) / len(found)
+                break
+    chances = {lang: math.exp(x - max(sums.values())) for lang, x in sums.items()}
+    best = max(languages, key=chances.get)
+    return best, chances[best] / sum(chances.values())
+
+
+def test_language_matches_a_plain_backoff(spark):
+    """Made-up words over few letters, so that languages share many words and pieces."""
+    rng = random.Random(4)
+    letters = {"aa": "abcde", "bb": "bcdef", "cc": "cdefg"}
+
+    def text(lang, n):
+        return " ".join("".join(rng.choice(letters[lang]) for _ in range(rng.randrange(1, 6))) for _ in range(n))
+
+    rows = [(i, text(lang, 30), lang) for i, lang in enumerate([*letters] * 5)]
+    model = language.train(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    for asked in [text(lang, n) for lang in letters for n in (1, 2, 5, 12)] + ["abxyz xyz", "xa"]:
+        (lang, score), (want, share) = model.predict(asked), plain_backoff(rows, asked)
+        assert lang == want and abs(score - share) < 1e-9
+
+
 def test_rows_keep_all_their_columns(odd_docs):
     kept = where_texts(odd_docs, lambda texts: np.array([t.as_py() is not None for t in texts]))
     assert kept.columns == odd_docs.columns and kept.count() == 9
