@@ -150,10 +150,11 @@ def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of each piece that probably link different groups; a pair counts in the first band it shares only."""
     for table, cuts in each_piece(batches):
         bands = table.column("band").to_numpy()
+        keys = table.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
         for rows, sets, roots, marks in _members(table, cuts):
             own = np.zeros(len(sets), dtype=bool)
             for i, later, _ in _likely(roots, marks):
-                shared = (marks[later] == marks[i]).reshape(-1, BANDS, ROWS).all(axis=2)
+                shared = keys[rows][later] == keys[rows.start + i]
                 here = later[shared.argmax(axis=1) == bands[rows.start]]
                 own[here] = True
                 own[i] |= len(here) > 0
@@ -224,15 +225,15 @@ def near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
               .select("one.bucket", "one.band", "members"))
     members = cut_lineage(banded.drop("band").join(shared, "bucket"))
 
-    def pieces(rows: DataFrame) -> DataFrame:
-        return in_pieces(rows.join(sets.select("set_id", "sketch"), "set_id"), "set_id", PIECE)
+    def pieces(rows: DataFrame, *more: str) -> DataFrame:
+        return in_pieces(rows.join(sets.select("set_id", "sketch", *more), "set_id"), "set_id", PIECE)
 
     proposed = cut_lineage(pieces(members.withColumn("root", F.col("set_id"))).mapInArrow(_propose, "a long, b long").distinct())
     roots = connected_components(spark, _confirmed(docs, sets, proposed))
     placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
     apart = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    undecided = cut_lineage(pieces(placed.join(apart.select("bucket"), "bucket", "left_semi")).mapInArrow(
+    undecided = cut_lineage(pieces(placed.join(apart.select("bucket"), "bucket", "left_semi"), "bands").mapInArrow(
         _undecided, "bucket long, low int, high int, set_id long, root long"))
     rest = (undecided.join(_shingles_of(docs, sets, undecided.select("set_id")), "set_id")
             .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")

@@ -53,6 +53,20 @@ def test_near_copies_match_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_a_pair_is_compared_in_the_first_band_it_really_shares():
+    """The sketches agree in every band by their last bits; only the keys tell that band 0 isn't shared."""
+    keys = np.arange(2 * minhash.BANDS).reshape(2, -1)
+    keys[:, 3:] = 99
+    sketch = bytes(minhash.BANDS * minhash.ROWS)
+
+    def piece(band):
+        return pa.RecordBatch.from_pydict({"set_id": [1, 2], "root": [1, 2], "sketch": [sketch] * 2, "bands": keys.tolist(),
+                                           "band": [band] * 2, "bucket": [99] * 2, "low": [0] * 2, "high": [0] * 2})
+
+    assert [r for b in minhash._undecided([piece(3)]) for r in b["set_id"].to_pylist()] == [1, 2]
+    assert not list(minhash._undecided([piece(4)]))
+
+
 def test_near_copies_of_odd_rows(spark, odd_docs, no_docs):
     found = minhash.near_copies(spark, odd_docs).collect()
     assert len(found) == 10
