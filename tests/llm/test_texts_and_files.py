@@ -34,15 +34,38 @@ def test_main_text_of_pages(spark):
     "<div class=widget><article>{}</article></div><div class=related><article>Another one</article></div>",
 ])
 def test_wrappers_of_the_article_are_not_set_aside(page):
-    assert main_text.Page(page.format("<h1>Title</h1><p>All of the article's text")).text(None) == "Title\nAll of the article's text"
+    assert main_text.Page(page.format("<h1>Title</h1><p>All of the article's text")).text() == "Title\nAll of the article's text"
 
 
 def test_no_part_of_the_article_is_left_out():
     body = "<p>" + "The body of the article. " * 9
     page = main_text.Page(f"<div><a href=/>Home</a></div><div class=post><h1>Title</h1><p>Intro</p><div class=body>{body}</div></div>")
-    assert page.text(None).startswith("Title\nIntro\nThe body")
+    assert page.text().startswith("Title\nIntro\nThe body")
     other = main_text.Page(f"<div class=teaser>Read on</div><article>{body}</article>")
-    assert other.text(">div.teaser").startswith("The body")  # the path that other pages of the host use
+    assert other.text(main_text.path_number(">div.teaser")).startswith("The body")  # the path that other pages of the host use
+
+
+def test_other_pages_of_a_host_tell_what_is_a_box(spark):
+    """Made-up pages with a box that no tag or name marks; one page has another template, and one host only copies."""
+    def page(i):
+        story = " ".join(f"word{i}x{j}" for j in range(40))
+        return f"<body><div class=top>All prices include tax and delivery.</div><div class=post><h1>Story {i}</h1><p>{story}</div>"
+
+    other = "<body><div class=top><h2>About us</h2><p>We have sold tea since 1850.</div>"
+    rows = ([(i, f"http://a.example/{i}", page(i)) for i in range(12)] + [(12, "http://a.example/about", other)]
+            + [(20 + i, f"http://b.example/{i}", page(0)) for i in range(4)] + [(30, None, page(0))])
+    found = {r.page_id: r.text for r in main_text.main_texts(
+        spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i].startswith(f"Story {i}\nword{i}x0 ") for i in range(12))
+    assert found[12] == "About us\nWe have sold tea since 1850."
+    assert "word0x39" in found[20] and found[30].startswith("All prices")  # nothing tells the box from the story
+
+
+def test_pages_take_time_in_proportion_to_their_length():
+    cells = main_text.Page("<table><tr>" + "<td>cell" * 100_000)
+    assert cells.text().count("cell") == 100_000 and set(cells.parents) == {0, 1}
+    nested = main_text.Page("<div class=related>" * 20_000 + "<article>text" + "</p></section>" * 20_000)
+    assert nested.text() == "text"
 
 
 def test_targets_fill_up_by_weight(spark):
