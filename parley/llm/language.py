@@ -152,7 +152,7 @@ def train(spark: SparkSession, docs: DataFrame, max_rows: int = MAX_ROWS, max_al
     counts = (docs.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text")
               .mapInArrow(_count, "lang string, length int, piece string, n long")
               .groupBy("lang", "length", "piece").agg(F.sum("n").alias("n")))
-    return LanguageModel(counts.toPandas())
+    return LanguageModel(counts.toArrow().to_pandas())  # as Arrow in any session: rows would take many times the memory
 
 
 def predict(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:
