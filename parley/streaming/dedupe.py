@@ -12,7 +12,7 @@ within the lateness of a delivery that is not late, and is dropped.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,9 +128,20 @@ COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()),
                        T.StructField("n", T.LongType())])
 
 
+def _closed(top, lateness_seconds: int) -> Column:
+    """Whether no delivery behind the latest time ``top`` can still count in a window."""
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    closed = end <= F.lit(top).cast("timestamp") - F.expr(f"INTERVAL {lateness_seconds} SECONDS")
+    return F.coalesce(closed, F.lit(False))
+
+
 def traffic_batch(batch: DataFrame, batch_id: int, clock: BatchState, counts: BatchState,
                   emitted: str, route_fn, lateness_seconds: int = TRAFFIC_LATENESS) -> None:
-    """One micro-batch of the hourly traffic counts; closed windows are emitted."""
+    """One micro-batch of the hourly traffic counts.
+
+    The state holds the windows that were open when the batch began; those
+    that it closes are emitted and not carried on.
+    """
     carried = _carried_max(clock, batch_id)
     marked = mark_late(batch, "delivery_id", "received_at",
                        F.lit(carried).cast("timestamp"), lateness_seconds)
@@ -138,20 +149,14 @@ def traffic_batch(batch: DataFrame, batch_id: int, clock: BatchState, counts: Ba
     hourly = counted.groupBy(F.window("received_at", "1 hour").start.alias("window_start"),
                              F.coalesce(F.col("route"), F.lit("none")).alias("route")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    total = counts.before(batch_id).unionByName(hourly).groupBy("window_start", "route") \
+    still_open = counts.before(batch_id).where(~_closed(carried, lateness_seconds))
+    total = still_open.unionByName(hourly).groupBy("window_start", "route") \
         .agg(F.sum("n").cast("long").alias("n"))
     new_max = batch.agg(F.max("received_at").alias("m")).first()["m"]
     top = max([t for t in (carried, new_max) if t is not None], default=None)
     counts.write(total, batch_id)
     clock.write(batch.sparkSession.createDataFrame([(top,)], CLOCK), batch_id)
-    if top is not None:
-        lateness = F.expr(f"INTERVAL {lateness_seconds} SECONDS")
-        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-        closed_now = end <= F.lit(top).cast("timestamp") - lateness
-        closed_before = (end <= F.lit(carried).cast("timestamp") - lateness) \
-            if carried is not None else F.lit(False)
-        final = counts.latest().where(closed_now & ~closed_before)
-        write_batch_output(final, emitted, batch_id)
+    write_batch_output(counts.latest().where(_closed(top, lateness_seconds)), emitted, batch_id)
 
 
 def route_traffic_hourly(spark: SparkSession, base: str, work: str | None = None,
@@ -180,7 +185,9 @@ def route_traffic_hourly(spark: SparkSession, base: str, work: str | None = None
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: traffic_batch(df, bid, clock, counts, f"{work}/emitted", route_fn))
     run_until_caught_up(writer, f"{work}/checkpoint")
-    return counts.latest()
+    top = clock.latest().first()
+    still_open = counts.latest().where(~_closed(top["max_ts"] if top else None, TRAFFIC_LATENESS))
+    return read_batch_outputs(spark, f"{work}/emitted", COUNTS).unionByName(still_open)
 
 
 def _traffic_sql() -> str:
