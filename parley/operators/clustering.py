@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 from parley.functions.vectors import squared_distances, to_matrix
 from parley.session import cut_lineage
 
-MAX_K = 10_000
-
 
 def _nearest(qmat: np.ndarray, centres: np.ndarray):
     d = squared_distances(qmat, centres)
@@ -41,8 +39,6 @@ def kmeans_fixed_start(points: DataFrame, key: str, vec_col: str, k: int = 8,
     cluster keeps its centre.  Rounds stop when no assignment changes, or
     after ``max_rounds``.
     """
-    if k > MAX_K:
-        raise ValueError(f"k={k} exceeds {MAX_K}")
     # The points are materialised once: every round rereads them instead of
     # recomputing whatever produced them.
     pts = cut_lineage(points.where(F.col(vec_col).isNotNull()).select(key, vec_col))
@@ -106,14 +102,14 @@ def _round(spark, pts: DataFrame, vec_col: str, centres: np.ndarray, previous):
 
     assigned = pts.mapInPandas(assign, schema)
     # Decimal sums are exact in any order, so the centres (and with them the
-    # assignments) do not depend on how the points are partitioned.
-    per_dim = (assigned.select("cluster", F.posexplode("vec").alias("d", "x"))
-               .groupBy("cluster", "d").agg(F.sum(F.col("x").cast("decimal(38,18)")).alias("s")))
-    counts = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"),
-                                            F.sum("changed").alias("changed"))
-    sums = (per_dim.groupBy("cluster")
-            .agg(F.array_sort(F.collect_list(F.struct("d", "s"))).alias("sums")))
-    rows = counts.join(sums, "cluster").collect()
+    # assignments) do not depend on how the points are partitioned.  Counts come
+    # with the sums, so the points are assigned once per round.
+    per_dim = (assigned.select("cluster", "changed", F.posexplode("vec").alias("d", "x"))
+               .groupBy("cluster", "d").agg(F.sum(F.col("x").cast("decimal(38,18)")).alias("s"),
+                                            F.count(F.lit(1)).alias("n"), F.sum("changed").alias("changed")))
+    rows = (per_dim.groupBy("cluster")
+            .agg(F.max("n").alias("n"), F.max("changed").alias("changed"),
+                 F.array_sort(F.collect_list(F.struct("d", "s"))).alias("sums"))).collect()
     stats = [(r["cluster"], r["n"], [float(x["s"]) for x in r["sums"]]) for r in rows]
     changed = sum(int(r["changed"]) for r in rows)
     shared.unpersist()
