@@ -138,6 +138,16 @@ def embed_column(df: DataFrame, text_col: str, encoder: EncoderFactory,
 
 
 # ------------------------------------------------------------ chat models
+class Conversation(list):
+    """The messages of a conversation that goes on.
+
+    The first ``settled`` ones never change again, so a client may keep what
+    it has worked out for them.  Later ones are only there for one call.
+    """
+
+    settled = 0
+
+
 class OfflineChatModel:
     """Deterministic stand-in for a chat model (no network, not a real model).
 
@@ -152,17 +162,34 @@ class OfflineChatModel:
         self.fail_marker = fail_marker
         self.rule = rule
         self.talk = talk
+        self._conversation, self._n_read, self._read = None, 0, None
+
+    def _digest(self, messages: list[dict], params: dict) -> str:
+        """Digest of the messages' and parameters' JSON text; settled messages are read once."""
+        settled = getattr(messages, "settled", 0)
+        if messages is not self._conversation or settled < self._n_read:
+            self._conversation, self._n_read, self._read = messages, 0, hashlib.sha256(b"[")
+
+        def read(digest, first: int, last: int) -> None:
+            for i in range(first, last):
+                text = json.dumps(messages[i], ensure_ascii=False, sort_keys=True)
+                digest.update(((", " if i else "") + text).encode("utf-8"))
+
+        read(self._read, self._n_read, settled)
+        self._n_read = settled
+        digest = self._read.copy()
+        read(digest, settled, len(messages))
+        digest.update(("]" + json.dumps(params, sort_keys=True)).encode("utf-8"))
+        return digest.hexdigest()[:16]
 
     def complete(self, messages: list[dict], **params) -> str:
-        text = json.dumps(messages, ensure_ascii=False, sort_keys=True)
-        if self.fail_marker and self.fail_marker in text:
+        if self.fail_marker and self.fail_marker in json.dumps(messages, ensure_ascii=False, sort_keys=True):
             raise RuntimeError("stand-in model refused the prompt")
         if self.talk:
             return self.talk(messages)
         if self.rule:
             return self.rule(messages[-1]["content"])
-        digest = hashlib.sha256(
-            (text + json.dumps(params, sort_keys=True)).encode("utf-8")).hexdigest()[:16]
+        digest = self._digest(messages, params)
         last = messages[-1]["content"] if messages else ""
         words = len((last or "").split())
         return f"[{self.model} reply {digest}; {words} words in]"
