@@ -1,12 +1,15 @@
 """Searches and histories on tables whose rows can't all meet."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from parley.functions.vectors import nearest_rows, squared_distances
 from parley.operators import history as H
 from parley.operators import search
 from parley.plans import conversations
+from parley.sources.tables import read_table
 
 
 @pytest.mark.parametrize("spread", [0.01, 1.0, 1000.0])
@@ -45,3 +48,12 @@ def test_a_busy_senders_messages_are_dealt_over_tasks(spark, monkeypatch):
 def test_histories_join_the_annotated_messages_last(spark, sf01):
     plan = conversations.assemble_messages(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
     assert "_share" in next(line for line in plan.splitlines() if "Join " in line)
+
+
+def test_long_texts_reach_python_in_small_batches(spark, sf01):
+    @F.pandas_udf("int")
+    def batch_rows(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    pages = read_table(spark, sf01, "page_fetches").limit(40).select(F.repeat(F.lit("x"), 1_000_000).alias("html"))
+    assert pages.select(F.max(batch_rows("html"))).first()[0] < 10
