@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from parley.functions import vectors as V
 from parley.functions.vectors import nearest_rows, squared_distances
 from parley.operators import history as H
 from parley.operators import search
@@ -24,6 +25,18 @@ def test_nearest_rows_are_those_of_all_pairs(spread):
     assert list(zip(*nearest_rows(asked, rows, ks))) == want
 
 
+def test_cells_that_are_too_far_away_are_not_compared():
+    rng = np.random.default_rng(5)
+    middles = 10 * rng.normal(size=(20, 8))
+    rows = (middles[rng.integers(0, 20, 4000)] + rng.normal(size=(4000, 8)) / 10).astype(np.float32)
+    asked, ks, cells = rows[:1].astype(np.float64), np.full(1, 3), V.group_rows(rows)
+    want = [list(x) for x in nearest_rows(asked, cells, ks)]
+    far = np.flatnonzero(np.linalg.norm(asked - cells.centres, axis=1) > cells.radii + 5)
+    for i in far:  # would be hits if they were read
+        cells.rows[cells.starts[i]:cells.starts[i + 1]] = asked
+    assert len(far) > len(cells.labels) / 2 and [list(x) for x in nearest_rows(asked, cells, ks)] == want
+
+
 def test_keyword_search_is_the_same_in_any_number_of_blocks(spark, monkeypatch):
     docs = spark.sql("SELECT id AS doc_id, concat_ws(' ', 'all', 'w' || id % 7, 'w' || id % 11, 'v' || id % 3) AS text FROM range(90)")
     asked = spark.sql("SELECT id AS qid, concat_ws(' ', 'all', 'w' || id, 'v' || id % 3) AS text FROM range(12)")
