@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parley.functions import vectors as V
 from parley.functions.vectors import nearest_rows, squared_distances
 from parley.operators import history as H
-from parley.operators import search
+from parley.operators import search, vectors
 from parley.plans import conversations
 from parley.sources.tables import read_table
 
@@ -37,6 +37,14 @@ def test_cells_that_are_too_far_away_are_not_compared():
     assert len(far) > len(cells.labels) / 2 and [list(x) for x in nearest_rows(asked, cells, ks)] == want
 
 
+def test_approximate_search_sends_no_query_to_each_of_its_lists(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    rows = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(300, 4)))], "id long, embedding array<float>")
+    monkeypatch.setattr(vectors, "merge_local_hits", None)  # needed only when lists answer apart from each other
+    found = vectors.approx_top_k_neighbors(rows, rows, 2, query_id="id", cand_id="id")
+    assert sorted(r.qid for r in found.where("rank = 1 and qid = cid").collect()) == list(range(300)) and found.count() == 600
+
+
 def test_keyword_search_is_the_same_in_any_number_of_blocks(spark, monkeypatch):
     docs = spark.sql("SELECT id AS doc_id, concat_ws(' ', 'all', 'w' || id % 7, 'w' || id % 11, 'v' || id % 3) AS text FROM range(90)")
     asked = spark.sql("SELECT id AS qid, concat_ws(' ', 'all', 'w' || id, 'v' || id % 3) AS text FROM range(12)")
