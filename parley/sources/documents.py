@@ -15,7 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from parley.session import bound_batches
+
 READ_TASKS = 64
+# Characters of text that a reading task holds before it passes them on.
+READ_CHARS = 4 << 20
 
 
 def _fs_and_path(uri: str):
@@ -70,24 +74,26 @@ def read_documents(spark: SparkSession, root: str, suffix: str = ".md",
     ``path`` is ``path_prefix`` plus the file's path relative to ``root``.
     Files are decoded as UTF-8; empty files give empty text.
     """
-    # Spread the files over tasks by path; without an explicit count adaptive
-    # execution sizes the spread to the number of files found.
-    listed = list_files(spark, root, suffix)
-    files = listed.repartition(read_tasks, "rel_path") if read_tasks else \
-        listed.repartition("rel_path")
+    bound_batches(spark)
+    # Spread the files over tasks by path. The count is explicit, since adaptive
+    # execution sees only the short paths and would read all files in one task.
+    files = list_files(spark, root, suffix).repartition(read_tasks or READ_TASKS, "rel_path")
     schema = T.StructType([T.StructField("path", T.StringType()),
                            T.StructField("text", T.StringType())])
 
     def read(batches):
         filesystem, _ = _fs_and_path(root)
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            texts = []
-            for path in pdf["path"].tolist():
+            paths, texts, n_chars = [], [], 0
+            for path, rel_path in zip(pdf["path"], pdf["rel_path"]):
                 with filesystem.open_input_stream(path) as stream:
                     texts.append(stream.read().decode("utf-8"))
-            yield pd.DataFrame({"path": [path_prefix + p for p in pdf["rel_path"].tolist()],
-                                "text": texts})
+                paths.append(path_prefix + rel_path)
+                n_chars += len(texts[-1])
+                if n_chars >= READ_CHARS:
+                    yield pd.DataFrame({"path": paths, "text": texts})
+                    paths, texts, n_chars = [], [], 0
+            if paths:
+                yield pd.DataFrame({"path": paths, "text": texts})
 
     return files.mapInPandas(read, schema)

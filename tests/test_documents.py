@@ -5,9 +5,12 @@ The files and their contents are made up for the tests.
 
 import os
 
+from pyspark.sql import functions as F
+
 from parley.operators.index_store import load_index, save_index
 from parley.operators.models import EncoderFactory
 from parley.operators.retrieval import build_index
+from parley.sources import documents
 from parley.sources.documents import read_documents
 
 
@@ -23,6 +26,17 @@ def test_folder_reader_keeps_every_markdown_file_whole(spark, scratch):
     assert got == {"../../../" + k: v for k, v in files.items() if k.endswith(".md")}
 
 
+def test_many_files_are_read_by_several_tasks_in_small_frames(spark, scratch, monkeypatch):
+    monkeypatch.setattr(documents, "READ_CHARS", 100)
+    os.makedirs(os.path.join(scratch, "many"))
+    for i in range(60):
+        with open(os.path.join(scratch, "many", f"{i}.md"), "w", encoding="utf-8") as fh:
+            fh.write(f"{i} " * 30)
+    rows = read_documents(spark, scratch).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.path: r.text for r in rows} == {f"../../../many/{i}.md": f"{i} " * 30 for i in range(60)}
+    assert len({r.task for r in rows}) > 10
+
+
 def test_index_round_trip_and_encoder_check(spark, scratch):
     import pytest
     docs = spark.createDataFrame([(1, "../../../a.md", "alpha beta " * 200), (2, "../../../b.md", "")],
