@@ -27,6 +27,7 @@ import re
 import time
 import urllib.request
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,8 @@ DEFAULT_MAX_TOKENS = 8096
 
 # ---------------------------------------------------------------- encoders
 _WORD = re.compile(r"\w+", re.UNICODE)
+# Words and trigrams whose places an encoder remembers.
+KNOWN_TOKENS = 100_000
 
 
 class HashingEncoder:
@@ -49,23 +52,25 @@ class HashingEncoder:
     def __init__(self, dim: int = 32):
         self.dim = dim
 
-    def _bucket(self, token: str) -> tuple[int, float]:
+        self._places = lru_cache(maxsize=KNOWN_TOKENS)(self._place)
+
+    def _place(self, token: str) -> int:
+        """The token's dimension, plus ``dim`` if it counts as negative."""
         digest = hashlib.blake2b(token.encode("utf-8"), digest_size=8).digest()
         value = int.from_bytes(digest, "little")
-        return value % self.dim, (1.0 if (value >> 63) & 1 else -1.0)
+        return value % self.dim + (0 if (value >> 63) & 1 else self.dim)
+
+    def _sums(self, tokens: list[str]) -> np.ndarray:
+        counts = np.bincount(np.fromiter(map(self._places, tokens), np.int64, len(tokens)), minlength=2 * self.dim)
+        return (counts[:self.dim] - counts[self.dim:]).astype(np.float64)
 
     def embed(self, texts: list[str]) -> list[list[float]]:
         out = []
         for text in texts:
-            vec = np.zeros(self.dim, dtype=np.float64)
             lowered = text.lower()
-            for word in _WORD.findall(lowered):
-                b, s = self._bucket("w:" + word)
-                vec[b] += s
             padded = f"  {lowered}  "
-            for i in range(len(padded) - 2):
-                b, s = self._bucket("c:" + padded[i:i + 3])
-                vec[b] += 0.5 * s
+            vec = self._sums(["w:" + word for word in _WORD.findall(lowered)]) + 0.5 * self._sums(
+                ["c:" + padded[i:i + 3] for i in range(len(padded) - 2)])
             n = float(np.sqrt(np.sum(vec * vec)))
             if n > 0:
                 vec = vec / n

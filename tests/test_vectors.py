@@ -156,3 +156,13 @@ def test_salted_lists_give_the_same_hits(spark, sf01):
             cand_block_rows=block).collect())
     # One task per list, then lists cut into blocks of at most 5 chunks.
     assert run(10_000) == run(5)
+
+
+def test_hashing_encoder_hashes_a_repeated_token_once(monkeypatch):
+    from parley.operators import models
+    hashed, blake2b = [], models.hashlib.blake2b
+    monkeypatch.setattr(models.hashlib, "blake2b", lambda data, **size: hashed.append(data) or blake2b(data, **size))
+    encoder = models.HashingEncoder()
+    once, again = encoder.embed(["see here see here", "see here see here"])
+    assert once == again and len(hashed) == len(set(hashed))
+    assert abs(sum(x * x for x in once) - 1) < 1e-6
