@@ -166,3 +166,19 @@ def test_hashing_encoder_hashes_a_repeated_token_once(monkeypatch):
     once, again = encoder.embed(["see here see here", "see here see here"])
     assert once == again and len(hashed) == len(set(hashed))
     assert abs(sum(x * x for x in once) - 1) < 1e-6
+
+
+def test_answers_store_hits_without_the_chunks_texts(spark, monkeypatch, scratch):
+    from parley.plans import retrieval
+    rows = {"chunk_index": ("chunk_id long, doc_id long, chunk_no int, source string, text string, encoder string, embedding array<float>",
+                            [(1, 1, 0, "../../../docs/a.md", "near", "enc-v2", [1.0, 0.0]), (2, 1, 1, "../../../docs/a.md", "far", "enc-v2", [0.0, 1.0])]),
+            "rag_questions": ("question_id long, session_id string, asked_at timestamp_ntz, text string, k int", [(7, "s", None, "which?", 1)]),
+            "embedding_cache": ("vec_id long, model string, text string, embedding array<float>, created_at timestamp_ntz",
+                                [(1, "enc-v2", "which?", [0.9, 0.1], None)])}
+    for name, (schema, values) in rows.items():
+        spark.createDataFrame(values, schema).write.parquet(f"{scratch}/{name}.parquet")
+    stored, cut = [], retrieval.cut_lineage
+    monkeypatch.setattr(retrieval, "cut_lineage", lambda df: stored.append(df.columns) or cut(df))
+    answer, = retrieval.rag_answer(spark, scratch).collect()
+    assert len(answer.urls) == 1 and answer.cited.endswith("\nSources: Ref. 0")
+    assert stored and not any("text" in columns for columns in stored)
