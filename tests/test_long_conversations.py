@@ -3,6 +3,9 @@
 import hashlib
 import json
 
+from pyspark.sql import functions as F
+
+from parley.operators import history as H
 from parley.operators.models import Conversation, ModelFactory, OfflineChatModel
 from parley.streaming.history import reply_in_order
 
@@ -31,3 +34,24 @@ def test_a_history_is_one_row_ahead_of_its_messages(spark):
     assert len(seen) == 40
     for r in seen:
         assert int(r.reply) == 2 + (2 if r.sender == "s0" else 0) + 2 * (r.delivery_id // 2)
+
+
+def test_a_busy_senders_earlier_turns_are_put_together_by_several_tasks(spark, monkeypatch):
+    # Exchanges are made up for the test; every fifth has no reply.
+    monkeypatch.setattr(H, "EXCHANGES_PER_SHARE", 7)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    exchanges = spark.sql("""SELECT id, if(id % 10 = 0, 'rare', 'busy') AS sender, 'm' || id AS message, if(id % 5 = 3, null, 'r' || id) AS response,
+                             timestamp_ntz'2026-01-01' + make_interval(0, 0, 0, CAST(id / 3 AS int)) AS created_at FROM range(100)""")
+    found = H.prior_history(exchanges)
+    rows = {r.id: [t.content for t in r.prior] for r in found.collect()}
+    assert len(rows) == 100
+    for n, contents in rows.items():
+        earlier = [i for i in range(n) if (i % 10 == 0) == (n % 10 == 0) and i % 5 != 3]
+        assert contents == [text for i in earlier for text in (f"m{i}", f"r{i}")]
+    spark.conf.set(coalesce, "false")  # so few rows would be put into one task
+    try:
+        tasks = H.prior_history(exchanges).select("sender", F.size("prior"), F.spark_partition_id().alias("task")).where("sender = 'busy'").collect()
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert len({r.task for r in tasks}) > 1
+    assert spark.conf.get("parquet.page.size.row.check.min") == "1"
